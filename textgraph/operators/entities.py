@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from textgraph.functions.text import word_tokens
 from textgraph.operators.ordering import rank_in_order, running_sum
+from textgraph.sources.sinks import materialize
 
 # Lines per block of the running sums over a book (line numbers divided by 2^16).
 LINE_BLOCK_BITS = 16
@@ -38,8 +39,12 @@ def _ordered_join(sort_fields: list[str], value: str, sep: str = " ") -> Column:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(book_id, line_no)``; repeated reads of a line are copies."""
-    return lines.dropDuplicates(["book_id", "line_no"])
+    """One row per ``(book_id, line_no)``; repeated reads of a line are copies.
+
+    Because copies are identical rows, a plain ``distinct`` (a hash aggregate on the
+    three columns) removes them.
+    """
+    return lines.select("book_id", "line_no", "line").distinct()
 
 
 def book_sizes(lines: DataFrame) -> DataFrame:
@@ -164,8 +169,10 @@ def tag_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     No letter or digit: ``.``; only digits: ``CD``; lexicon word (lower-cased): its tag;
     capitalised and seen capitalised at a position after a sentence's first token
     anywhere in the corpus: ``NNP``; suffix ``ing``/``ed``/``ly``: ``VBG``/``VBD``/``RB``;
-    otherwise ``NN``.
+    otherwise ``NN``. The tokens are checkpointed first: the capitalisation
+    statistics and the tagging both read them.
     """
+    tokens = materialize(tokens)
     lex = lexicon.groupBy(F.lower("word").alias("_lw")).agg(F.min("tag").alias("_lt"))
     capitalised = F.col("token").rlike(r"^\p{Lu}")
     seen_inside = (
@@ -195,9 +202,12 @@ def chunk_entities(tagged: DataFrame) -> DataFrame:
 
     A proper noun starts a chunk unless the token right before it in the same sentence
     is a proper noun too; that check is a join on the unique ``(book_id, g)``. Chunk
-    numbers are a running count of starts over the book.
+    numbers are a running count of starts over the book. The proper nouns, a small
+    share of all tokens, are checkpointed first because three branches read them.
     """
-    nnp = tagged.where(F.col("tag") == "NNP").select("book_id", "sent_no", "pos", "token", "g")
+    nnp = materialize(
+        tagged.where(F.col("tag") == "NNP").select("book_id", "sent_no", "pos", "token", "g")
+    )
     followers = nnp.select("book_id", (F.col("g") + 1).alias("g"), F.lit(True).alias("_after"))
     marked = nnp.join(followers, ["book_id", "g"], "left").withColumn(
         "_start", (F.col("pos") == 0) | F.col("_after").isNull()
@@ -209,6 +219,7 @@ def chunk_entities(tagged: DataFrame) -> DataFrame:
         [F.col("g")],
         {"_chunks": F.col("_start").cast("long")},
         inclusive=True,
+        freeze_input=False,
     )
     return numbered.select(
         "book_id",

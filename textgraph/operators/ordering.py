@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textgraph.sources.sinks import materialize
+
 _LOCAL_BITS = 33
 
 
@@ -39,6 +41,7 @@ def running_sum(
     order_by: Sequence[Column],
     values: Mapping[str, Column],
     inclusive: bool = False,
+    freeze_input: bool = True,
 ) -> DataFrame:
     """Add, for each named value, its running sum within ``partition_by`` in order.
 
@@ -46,15 +49,20 @@ def running_sum(
     by a block length). Sums run inside each ``(partition, block)`` group, and the totals
     of earlier blocks, a table with one row per block, are added as an offset. The
     sum excludes the current row unless ``inclusive``.
+
+    The rows feed two branches (the windowed sums and the block totals). Unless the
+    caller passes an input that is already stored (``freeze_input=False``), the staged
+    rows are checkpointed so that the input is computed once.
     """
     blk, names = "_block", list(values)
     staged = df.withColumn(blk, block)
     for name, value in values.items():
         staged = staged.withColumn(f"_v_{name}", value)
+    if freeze_input:
+        staged = materialize(staged)
     end = 0 if inclusive else -1
-    within = Window.partitionBy(*partition_by, blk).orderBy(*order_by).rowsBetween(
-        Window.unboundedPreceding, end
-    )
+    group = Window.partitionBy(*partition_by, blk)
+    within = group.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, end)
     summed = staged.select(
         "*",
         *[
@@ -62,7 +70,7 @@ def running_sum(
             for n in names
         ],
     )
-    totals = staged.groupBy(*partition_by, blk).agg(
+    totals = summed.groupBy(*partition_by, blk).agg(
         *[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names]
     )
     earlier = Window.partitionBy(*partition_by).orderBy(blk).rowsBetween(
@@ -101,7 +109,9 @@ def rank_in_order(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_mark", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    )
+    tagged = (
+        materialize(tagged)
         .withColumn("_range", F.shiftright("_mark", _LOCAL_BITS))
         .withColumn("_local", F.col("_mark").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     )

@@ -193,3 +193,7 @@ listing AS (
 SELECT q.query_id, q.query, r.route,
        coalesce(l.listing, 'No matches could be found for query: ' || q.query) AS report
 FROM search_queries q JOIN routes r USING (query_id) LEFT JOIN listing l USING (query_id)"""
+
+DOCUMENT_VECTORS_SQL = f"""WITH {_CORPUS}
+SELECT movie_id, list({{'term': term, 'unit_weight': unit_weight}} ORDER BY term) AS vector
+FROM idx GROUP BY movie_id"""

@@ -54,3 +54,13 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder now and return the frozen copy.
+
+    Used where one intermediate result feeds several branches of a plan, so that it
+    is computed once, and where later steps need a fixed row layout.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
