@@ -316,6 +316,23 @@ def top_class_terms(model: DataFrame, k: int = 20) -> DataFrame:
     ).select("label_idx", F.col("rank").cast("int").alias("rank"), "term", "log_ratio", "n")
 
 
+def score_messages(
+    terms: DataFrame, model: DataFrame, priors: DataFrame, labels: DataFrame
+) -> DataFrame:
+    """``(msg_id, score_0, score_1, prediction, label)`` for messages with a terms list.
+
+    ``label`` names the predicted class from the label index (at most one row per
+    class, so it is broadcast).
+    """
+    preds = predict(score(terms, model, priors))
+    names = labels.where(F.col("label_idx") < len(CLASSES)).select(
+        F.col("label_idx").alias("prediction"), "label"
+    )
+    return preds.join(F.broadcast(names), "prediction", "left").select(
+        "msg_id", "score_0", "score_1", "prediction", "label"
+    )
+
+
 def scoring_terms(messages: DataFrame) -> DataFrame:
     """Every message with text, labelled or not, with its classifier terms."""
     return messages.where(F.col("message").isNotNull()).select(

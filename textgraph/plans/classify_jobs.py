@@ -172,13 +172,17 @@ def score_sms_with_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every message with text using the persisted model; write the predictions."""
     model, priors, labels = _persisted_model(spark, data_dir)
     messages = tables.sms_messages(spark, data_dir)
-    preds = score_with_model(C.scoring_terms(messages), model, priors, labels)
+    preds = C.score_messages(C.scoring_terms(messages), model, priors, labels)
     folder = run_folder(spark, "sms_predictions")
     return write_table(preds, f"{folder}/predictions")
 
 
 def _persisted_model(spark: SparkSession, data_dir: str):
-    messages = tables.sms_messages(spark, data_dir)
+    return train_and_persist(spark, tables.sms_messages(spark, data_dir))
+
+
+def train_and_persist(spark: SparkSession, messages: DataFrame):
+    """Train the standard model on ``messages`` and return its persisted tables."""
     split = C.assign_split(C.prepare_examples(messages))
     train = split.where(F.col("split") == "train")
     folder = run_folder(spark, "nb_model")
@@ -187,17 +191,6 @@ def _persisted_model(spark: SparkSession, data_dir: str):
     )
 
 
-def score_with_model(
-    terms: DataFrame, model: DataFrame, priors: DataFrame, labels: DataFrame
-) -> DataFrame:
-    """``(msg_id, score_0, score_1, prediction, label)`` for messages with terms lists."""
-    preds = C.predict(C.score(terms, model, priors))
-    names = labels.select(F.col("label_idx").alias("prediction"), "label")
-    return preds.join(F.broadcast(names.where(F.col("prediction") < len(C.CLASSES))), "prediction", "left").select(
-        "msg_id", "score_0", "score_1", "prediction", "label"
-    )
-
-
 def nb_alpha_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy for each smoothing strength, all models scored in one pass."""
     train, test = _train_test(spark, data_dir)

@@ -8,6 +8,11 @@ from __future__ import annotations
 
 from textgraph.plans.sql_common import index_terms_sql
 
+def corpus_ctes(source: str) -> str:
+    """The index CTEs over any table shaped like ``plot_summaries``."""
+    return _CORPUS.replace("plot_summaries", source)
+
+
 _CORPUS = f"""
 docs AS (
   SELECT DISTINCT movie_id, summary FROM plot_summaries WHERE summary IS NOT NULL
