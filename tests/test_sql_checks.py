@@ -52,6 +52,7 @@ CHECKS = [
     (ej.chunk_entities_job, eq.ENTITY_CHUNKS_SQL),
     (ej.extract_entities_job, eq.ENTITY_MENTIONS_SQL),
     (ej.entity_counts_per_book_job, eq.ENTITIES_PER_BOOK_SQL),
+    (ej.approx_entity_counts_job, eq.FREQUENT_ENTITIES_SQL),
     (gj.recommend_friends_all_job, gq.RECOMMENDATIONS_SQL),
     (gj.recommend_friends_sampled_job, gq.SAMPLED_RECOMMENDATION_LISTS_SQL),
     (gj.recommendation_lists_job, gq.RECOMMENDATION_LISTS_SQL),
@@ -64,6 +65,7 @@ CHECKS = [
     (gj.exclude_friends_job, gq.OPEN_MUTUAL_COUNTS_SQL),
     (gj.mutual_friend_lists_job, gq.MUTUAL_FRIEND_LISTS_SQL),
     (gj.most_listed_users_job, gq.MOST_LISTED_SQL),
+    (gj.validate_friend_lists_job, gq.FRIEND_LIST_ISSUES_SQL),
     (cj.classify_sms_job, cq.CLASSIFIED_MESSAGES_SQL),
     (cj.prepare_sms_examples_job, cq.PREPARED_EXAMPLES_SQL),
     (cj.train_nb_model_job, cq.NB_MODEL_SQL),
@@ -86,6 +88,8 @@ CHECKS = [
     (cj.classify_sms_textbook_job, cq.TEXTBOOK_CLASSIFIED_MESSAGES_SQL),
     (cj.top_class_terms_job, cq.TOP_CLASS_TERMS_SQL),
     (cj.score_sms_with_model_job, cq.SCORED_MESSAGES_SQL),
+    (cj.nb_alpha_sweep_job, cq.SMOOTHING_SWEEP_SQL),
+    (cj.nb_cross_validation_job, cq.CROSS_VALIDATION_SQL),
 ]
 
 # Jobs whose results depend most on dirty rows: repeated keys, nulls, odd labels.
@@ -97,6 +101,7 @@ DIRTY = {
     ej.load_book_lines_job,
     gj.recommend_friends_all_job,
     gj.parse_friend_lists_job,
+    gj.validate_friend_lists_job,
     cj.classify_sms_job,
     cj.filter_examples_job,
     cj.load_sms_messages_job,

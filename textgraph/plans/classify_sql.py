@@ -185,3 +185,74 @@ all_preds AS (
 )
 SELECT p.msg_id, p.score_0, p.score_1, p.prediction, l.label
 FROM all_preds p LEFT JOIN labels l ON l.label_idx = p.prediction"""
+
+SMOOTHING_SWEEP_SQL = f"""WITH {_PREP},
+alphas AS (SELECT * FROM (VALUES (0.1), (0.5), (1.0), (2.0), (5.0)) a(alpha)),
+swept AS (
+  SELECT a.alpha, g.label_idx, g.term,
+         (coalesce(ct.n, 0) + a.alpha) / (coalesce(p.n_docs, 0) + a.alpha * (SELECT v FROM v)) AS prob
+  FROM grid g CROSS JOIN alphas a
+  LEFT JOIN class_terms ct ON ct.label_idx = g.label_idx AND ct.term = g.term
+  LEFT JOIN priors p ON p.label_idx = g.label_idx
+),
+swept_sums AS (
+  SELECT m.alpha, t.msg_id,
+         sum(CASE WHEN m.label_idx = 0 THEN ln(m.prob) END) AS s0,
+         sum(CASE WHEN m.label_idx = 1 THEN ln(m.prob) END) AS s1
+  FROM test_terms t JOIN swept m ON m.term = t.term GROUP BY m.alpha, t.msg_id
+),
+swept_preds AS (
+  SELECT a.alpha, t.msg_id, t.label_idx,
+         CASE WHEN round(lp.p0 + coalesce(s.s0, 0.0), 9) > round(lp.p1 + coalesce(s.s1, 0.0), 9)
+              THEN 0 ELSE 1 END AS prediction
+  FROM test t CROSS JOIN alphas a CROSS JOIN lp
+  LEFT JOIN swept_sums s ON s.alpha = a.alpha AND s.msg_id = t.msg_id
+)
+SELECT CAST(alpha AS DOUBLE) AS alpha, count(*) AS n,
+       count(*) FILTER (WHERE prediction = label_idx) AS n_correct,
+       count(*) FILTER (WHERE prediction = label_idx) / count(*) AS accuracy
+FROM swept_preds GROUP BY alpha"""
+
+CROSS_VALIDATION_SQL = f"""WITH {_PREP},
+folded AS (SELECT *, CAST(floor(5 * {unit_hash_sql('msg_id')}) AS INTEGER) AS fold FROM examples),
+folds AS (SELECT * FROM (VALUES (0), (1), (2), (3), (4)) f(f)),
+cv_train AS (SELECT f.f, x.* FROM folded x JOIN folds f ON x.fold <> f.f),
+cv_terms AS (SELECT f, label_idx, unnest(terms) AS term FROM cv_train),
+cv_counts AS (SELECT f, label_idx, term, count(*) AS n FROM cv_terms GROUP BY ALL),
+cv_vocab AS (SELECT DISTINCT f, term FROM cv_terms),
+cv_v AS (SELECT f, count(*) AS v FROM cv_vocab GROUP BY f),
+cv_docs AS (SELECT f, label_idx, count(*) AS n_docs FROM cv_train GROUP BY ALL),
+cv_total AS (SELECT f, count(*) AS total FROM cv_train GROUP BY f),
+cv_model AS (
+  SELECT g.f, c.c AS label_idx, g.term,
+         (coalesce(ct.n, 0) + 1) / (coalesce(d.n_docs, 0) + vv.v) AS prob
+  FROM cv_vocab g CROSS JOIN (VALUES (0), (1)) c(c)
+  JOIN cv_v vv ON vv.f = g.f
+  LEFT JOIN cv_counts ct ON ct.f = g.f AND ct.label_idx = c.c AND ct.term = g.term
+  LEFT JOIN cv_docs d ON d.f = g.f AND d.label_idx = c.c
+),
+cv_lp AS (
+  SELECT t.f,
+         max(CASE WHEN d.label_idx = 0 THEN ln(d.n_docs / t.total) END) AS p0,
+         max(CASE WHEN d.label_idx = 1 THEN ln(d.n_docs / t.total) END) AS p1
+  FROM cv_total t JOIN cv_docs d ON d.f = t.f GROUP BY t.f
+),
+cv_test_terms AS (SELECT fold AS f, msg_id, unnest(terms) AS term FROM folded),
+cv_sums AS (
+  SELECT t.f, t.msg_id,
+         sum(CASE WHEN m.label_idx = 0 THEN ln(m.prob) END) AS s0,
+         sum(CASE WHEN m.label_idx = 1 THEN ln(m.prob) END) AS s1
+  FROM cv_test_terms t JOIN cv_model m ON m.f = t.f AND m.term = t.term GROUP BY t.f, t.msg_id
+),
+cv_preds AS (
+  SELECT x.fold, x.label_idx,
+         CASE WHEN round(lp.p0 + coalesce(s.s0, 0.0), 9) > round(lp.p1 + coalesce(s.s1, 0.0), 9)
+              THEN 0 ELSE 1 END AS prediction
+  FROM folded x JOIN cv_lp lp ON lp.f = x.fold
+  LEFT JOIN cv_sums s ON s.f = x.fold AND s.msg_id = x.msg_id
+)
+SELECT f.f AS fold, count(p.fold) AS n,
+       count(p.fold) FILTER (WHERE p.prediction = p.label_idx) AS n_correct,
+       CASE WHEN count(p.fold) = 0 THEN NULL
+            ELSE count(p.fold) FILTER (WHERE p.prediction = p.label_idx) / count(p.fold) END AS accuracy
+FROM folds f LEFT JOIN cv_preds p ON p.fold = f.f GROUP BY f.f"""

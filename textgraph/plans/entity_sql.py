@@ -123,3 +123,8 @@ ENTITIES_PER_BOOK_SQL = f"""WITH {_TOKENS}
 SELECT book_id, entity, n,
        row_number() OVER (PARTITION BY book_id ORDER BY n DESC, entity) AS rank
 FROM (SELECT book_id, entity, count(*) AS n FROM mentions GROUP BY book_id, entity)"""
+
+FREQUENT_ENTITIES_SQL = f"""WITH {_TOKENS},
+counts AS (SELECT entity, count(*) AS est_n FROM mentions GROUP BY entity)
+SELECT entity, est_n FROM counts
+WHERE est_n >= 0.00075 * (SELECT count(*) FROM mentions)"""

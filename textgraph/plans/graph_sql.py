@@ -96,3 +96,38 @@ deg AS (
 SELECT t.rank, t.user_id, t.n_listed_by, d.user_id IS NOT NULL AS has_row,
        coalesce(d.n, 0) AS n_friends
 FROM top t LEFT JOIN deg d USING (user_id)"""
+
+FRIEND_LIST_ISSUES_SQL = """
+WITH rows AS (
+  SELECT user_id, friends, string_split(friends, ',') AS pieces FROM friend_lists
+),
+checked AS (
+  SELECT user_id, friends, pieces,
+         list_transform(
+           list_filter(pieces, lambda p: regexp_full_match(trim(p), '[0-9]+')),
+           lambda p: TRY_CAST(trim(p) AS BIGINT)) AS ids
+  FROM rows
+),
+unknown AS (
+  SELECT DISTINCT c.user_id
+  FROM (SELECT user_id, unnest(ids) AS f FROM checked) c
+  WHERE c.f NOT IN (SELECT user_id FROM friend_lists)
+)
+SELECT c.user_id,
+       CAST(coalesce(len(list_filter(list_distinct(ids), lambda i: i <> c.user_id)), 0) AS BIGINT)
+         AS n_friends,
+       list_sort(list_filter([
+         CASE WHEN friends IS NULL THEN 'no_list' END,
+         CASE WHEN friends IS NOT NULL AND len(list_filter(pieces, lambda p: p <> '')) = 0
+              THEN 'empty' END,
+         CASE WHEN len(list_filter(pieces, lambda p: p <> trim(p))) > 0 THEN 'spaces' END,
+         CASE WHEN len(pieces) > 1 AND len(list_filter(pieces, lambda p: p = '')) > 0
+              THEN 'blank_piece' END,
+         CASE WHEN len(list_filter(pieces, lambda p: trim(p) <> ''
+                   AND NOT regexp_full_match(trim(p), '[0-9]+'))) > 0 THEN 'bad_id' END,
+         CASE WHEN list_contains(ids, c.user_id) THEN 'self' END,
+         CASE WHEN len(ids) > len(list_distinct(ids)) THEN 'repeat' END,
+         CASE WHEN u.user_id IS NOT NULL THEN 'unknown_friend' END
+       ], lambda x: x IS NOT NULL)) AS issues
+FROM checked c LEFT JOIN unknown u USING (user_id)
+"""
