@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from textgraph.functions.text import word_tokens
 from textgraph.operators.ordering import rank_in_order, running_sum
-from textgraph.sources.sinks import materialize
+from textgraph.sources.sinks import materialize, spread
 
 # Lines per block of the running sums over a book (line numbers divided by 2^16).
 LINE_BLOCK_BITS = 16
@@ -44,7 +44,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     Because copies are identical rows, a plain ``distinct`` (a hash aggregate on the
     three columns) removes them.
     """
-    return lines.select("book_id", "line_no", "line").distinct()
+    return spread(lines.select("book_id", "line_no", "line"), "book_id", "line_no").distinct()
 
 
 def book_sizes(lines: DataFrame) -> DataFrame:

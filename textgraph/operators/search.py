@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from textgraph.functions.text import index_terms as index_terms_expr
 from textgraph.operators.ordering import top_k
+from textgraph.sources.sinks import materialize, spread
 
 NO_MATCH_PREFIX = "No matches could be found for query: "
 
@@ -30,7 +31,7 @@ def _rounded(col: str) -> Column:
 
 def summary_terms(summaries: DataFrame) -> DataFrame:
     """One row per distinct ``(movie_id, summary)`` with its index terms, in order."""
-    return summaries.select("movie_id", "summary").distinct().select(
+    return spread(summaries.select("movie_id", "summary"), "movie_id").distinct().select(
         "movie_id", "summary", index_terms_expr("summary").alias("terms")
     )
 
@@ -49,7 +50,8 @@ def document_count(summaries: DataFrame) -> Column:
 
 def term_frequency(summaries: DataFrame) -> DataFrame:
     """``(movie_id, term, tf)`` over each document's distinct non-null texts."""
-    docs = summaries.where(F.col("summary").isNotNull()).select("movie_id", "summary").distinct()
+    texts = summaries.where(F.col("summary").isNotNull()).select("movie_id", "summary")
+    docs = spread(texts, "movie_id").distinct()
     return (
         docs.select("movie_id", F.explode(index_terms_expr("summary")).alias("term"))
         .groupBy("movie_id", "term")
@@ -90,8 +92,12 @@ def normalize_vectors(weights: DataFrame, key: str = "movie_id") -> DataFrame:
 
 
 def build_index(summaries: DataFrame) -> DataFrame:
-    """The full term index: ``(movie_id, term, tf, df, idf, weight, unit_weight)``."""
-    tf = term_frequency(summaries)
+    """The full term index: ``(movie_id, term, tf, df, idf, weight, unit_weight)``.
+
+    The term counts are the costly, text-analysing part and feed both the document
+    frequencies and the weights, so they are checkpointed once.
+    """
+    tf = materialize(term_frequency(summaries))
     idf = inverse_document_frequency(document_frequency(tf), document_count(summaries))
     return normalize_vectors(tfidf_weights(tf, idf))
 

@@ -24,10 +24,8 @@ def _index(spark: SparkSession, data_dir: str) -> DataFrame:
 def _query_side(spark: SparkSession, data_dir: str):
     summaries = tables.plot_summaries(spark, data_dir)
     queries = tables.search_queries(spark, data_dir)
-    tf = S.term_frequency(summaries)
-    idf = S.inverse_document_frequency(S.document_frequency(tf), S.document_count(summaries))
-    index = S.normalize_vectors(S.tfidf_weights(tf, idf))
-    qvec = S.query_vectors(queries, idf)
+    index = S.build_index(summaries)
+    qvec = S.query_vectors(queries, index.select("term", "idf").distinct())
     routes = S.route_queries(queries, qvec)
     return queries, index, qvec, routes
 
@@ -70,10 +68,7 @@ def inverse_document_frequency_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def tfidf_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    summaries = tables.plot_summaries(spark, data_dir)
-    tf = S.term_frequency(summaries)
-    idf = S.inverse_document_frequency(S.document_frequency(tf), S.document_count(summaries))
-    return S.tfidf_weights(tf, idf).select("movie_id", "term", "weight")
+    return _index(spark, data_dir).select("movie_id", "term", "weight")
 
 
 def normalize_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,3 +64,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition ``df`` on ``cols`` into the session's shuffle partition count.
+
+    Used before CPU-heavy text analysis that follows a de-duplication: the explicit
+    count keeps adaptive execution from merging a small but costly input into a few
+    tasks, and the de-duplication then reuses this partitioning without a new shuffle.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)
