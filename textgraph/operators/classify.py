@@ -85,10 +85,33 @@ def filter_reasons(labelled: DataFrame, n_classes: int = 2) -> DataFrame:
     return labelled.select("msg_id", "label_idx", reason.isNull().alias("kept"), reason.alias("reason"))
 
 
+def top_labels(messages: DataFrame, n_classes: int = 2) -> DataFrame:
+    """``(label, label_idx)`` of the ``n_classes`` most frequent labels (ties by label).
+
+    A distributed top-n: at most ``n_classes`` rows, so it can be broadcast.
+    """
+    counts = usable_messages(messages).groupBy(F.col("category").alias("label")).agg(
+        F.count("*").alias("n")
+    )
+    picked = counts.orderBy(F.col("n").desc(), F.col("label")).limit(n_classes)
+    ranked = top_k(picked, [], [F.col("n").desc(), F.col("label")], n_classes)
+    return ranked.select("label", (F.col("rank") - 1).cast("int").alias("label_idx"))
+
+
 def prepare_examples(messages: DataFrame, n_classes: int = 2) -> DataFrame:
-    """``(msg_id, label, label_idx, terms)`` for the ``n_classes`` most frequent labels."""
-    labelled = labelled_terms(messages)
-    return labelled.where((F.col("label_idx") < n_classes) & (F.size("terms") > 0))
+    """``(msg_id, label, label_idx, terms)`` for the ``n_classes`` most frequent labels.
+
+    Same rows as filtering ``labelled_terms`` on ``label_idx < n_classes``, but only the
+    kept labels are ranked.
+    """
+    labels = top_labels(messages, n_classes).select(F.col("label").alias("category"), "label_idx")
+    kept = usable_messages(messages).join(F.broadcast(labels), "category").select(
+        "msg_id",
+        F.col("category").alias("label"),
+        "label_idx",
+        message_terms("message").alias("terms"),
+    )
+    return kept.where(F.size("terms") > 0)
 
 
 def assign_split(examples: DataFrame, train_fraction: float = 0.7, seed: int = 1) -> DataFrame:

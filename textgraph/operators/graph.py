@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from textgraph.functions.hashing import unit_hash
 from textgraph.operators.ordering import top_k
+from textgraph.sources.sinks import spread
 
 DECIMAL_ID = r"^[0-9]+$"
 
@@ -62,7 +63,9 @@ def two_hop_paths(edges: DataFrame, users: DataFrame | None = None) -> DataFrame
     first = edges
     if users is not None:
         first = edges.join(users.select(F.col("user_id").alias("src")), "src", "left_semi")
-    a = first.select(F.col("src").alias("user_id"), F.col("dst").alias("via_id"))
+    # Spread the first hop by its source, not by the middle user: the edges into a hub
+    # then stay spread over many tasks whichever join Spark picks.
+    a = spread(first, "src").select(F.col("src").alias("user_id"), F.col("dst").alias("via_id"))
     b = edges.select(F.col("src").alias("via_id"), F.col("dst").alias("candidate_id"))
     return a.join(b, "via_id").where(F.col("user_id") != F.col("candidate_id")).select(
         "user_id", "via_id", "candidate_id"

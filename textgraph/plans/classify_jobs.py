@@ -13,14 +13,23 @@ from pyspark.sql import functions as F
 from textgraph.operators import classify as C
 from textgraph.operators.ordering import rank_in_order
 from textgraph.sources import tables
-from textgraph.sources.sinks import run_folder, write_table
+from textgraph.sources.sinks import materialize, run_folder, write_table
 
 ALPHAS = (0.1, 0.5, 1.0, 2.0, 5.0)
 N_FOLDS = 5
 
 
+def split_examples(messages: DataFrame) -> DataFrame:
+    """Prepared examples with their hashed split, checkpointed once.
+
+    Priors, term counts, the vocabulary and scoring all read the examples, so they are
+    tokenised a single time.
+    """
+    return materialize(C.assign_split(C.prepare_examples(messages)))
+
+
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.assign_split(C.prepare_examples(tables.sms_messages(spark, data_dir)))
+    return split_examples(tables.sms_messages(spark, data_dir))
 
 
 def _train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -112,7 +121,7 @@ def inverted_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_nb_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit priors and likelihoods and write them where scoring jobs can load them."""
     messages = tables.sms_messages(spark, data_dir)
-    split = C.assign_split(C.prepare_examples(messages))
+    split = split_examples(messages)
     train = split.where(F.col("split") == "train")
     folder = run_folder(spark, "nb_model")
     model, _, _ = persist_model(
@@ -135,7 +144,7 @@ def nb_predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_sms_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, persist the model, write predictions and the hold-out accuracy."""
     messages = tables.sms_messages(spark, data_dir)
-    split = C.assign_split(C.prepare_examples(messages))
+    split = split_examples(messages)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     folder = run_folder(spark, "classify_sms")
@@ -183,7 +192,7 @@ def _persisted_model(spark: SparkSession, data_dir: str):
 
 def train_and_persist(spark: SparkSession, messages: DataFrame):
     """Train the standard model on ``messages`` and return its persisted tables."""
-    split = C.assign_split(C.prepare_examples(messages))
+    split = split_examples(messages)
     train = split.where(F.col("split") == "train")
     folder = run_folder(spark, "nb_model")
     return persist_model(
@@ -206,7 +215,9 @@ def nb_alpha_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nb_cross_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold accuracy; every fold's model is trained and scored in the same pass."""
-    examples = C.assign_folds(C.prepare_examples(tables.sms_messages(spark, data_dir)), N_FOLDS)
+    examples = materialize(
+        C.assign_folds(C.prepare_examples(tables.sms_messages(spark, data_dir)), N_FOLDS)
+    )
     folds = F.array(*[F.lit(f) for f in range(N_FOLDS)])
     train = examples.withColumn(
         "model_fold", F.explode(F.filter(folds, lambda f: f != F.col("fold")))
