@@ -37,6 +37,20 @@ def _drop_single(df: DataFrame) -> DataFrame:
     return df.drop(_SINGLE)
 
 
+def _attach(df: DataFrame, per_model: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Add the columns of a one-row-per-model table to ``df``.
+
+    With model keys this is a broadcast join on them. A single model's table has one
+    row, so its columns become scalar subqueries instead of a join on a constant.
+    """
+    if keys:
+        return df.join(F.broadcast(per_model), list(keys), how)
+    for c in per_model.columns:
+        if c != _SINGLE:
+            df = df.withColumn(c, per_model.agg(F.first(c)).scalar())
+    return df
+
+
 # ---------------------------------------------------------------- preparation
 
 
@@ -148,13 +162,11 @@ def inverted_index(examples: DataFrame) -> DataFrame:
 
 def class_priors(train: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``(keys, label_idx, n_docs, prior)`` over the training rows of each model."""
-    t, k = _keyed(train, keys)
-    counts = t.groupBy(*k, "label_idx").agg(F.count("*").alias("n_docs"))
-    totals = t.groupBy(*k).agg(F.count("*").alias("_total"))
-    priors = counts.join(F.broadcast(totals), k).select(
-        *k, "label_idx", "n_docs", (F.col("n_docs") / F.col("_total")).alias("prior")
+    counts = train.groupBy(*keys, "label_idx").agg(F.count("*").alias("n_docs"))
+    totals = train.groupBy(*keys).agg(F.count("*").alias("_total"))
+    return _attach(counts, totals, keys).select(
+        *keys, "label_idx", "n_docs", (F.col("n_docs") / F.col("_total")).alias("prior")
     )
-    return priors if keys else _drop_single(priors)
 
 
 def class_term_counts(train: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -169,10 +181,8 @@ def class_term_counts(train: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def vocabulary(class_terms: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``(keys, term, v)``: distinct training terms and their number per model."""
     terms = class_terms.select(*keys, "term").distinct()
-    t, k = _keyed(terms, keys)
-    sizes = t.groupBy(*k).agg(F.count("*").alias("v"))
-    vocab = t.join(F.broadcast(sizes), k)
-    return vocab if keys else _drop_single(vocab)
+    sizes = terms.groupBy(*keys).agg(F.count("*").alias("v"))
+    return _attach(terms, sizes, keys)
 
 
 def likelihoods(
@@ -240,9 +250,8 @@ def score(
     ln p(t|c)``. Term counts per message are joined with one row per term holding
     both classes' log likelihoods, so each occurrence is looked up once.
     """
-    ex, k = _keyed(examples, keys)
-    md, _ = _keyed(model, keys)
-    pr, _ = _keyed(priors, keys)
+    k = list(keys)
+    ex, md, pr = examples, model, priors
     wide = md.groupBy(*k, "term").agg(
         *[F.max(F.when(F.col("label_idx") == c, F.ln("prob"))).alias(f"_lp{c}") for c in CLASSES]
     )
@@ -257,10 +266,8 @@ def score(
     log_priors = pr.groupBy(*k).agg(
         *[F.max(F.when(F.col("label_idx") == c, F.ln("prior"))).alias(f"_lprior{c}") for c in CLASSES]
     )
-    base = ex.select(*k, "msg_id").join(sums, [*k, "msg_id"], "left").join(
-        F.broadcast(log_priors), k, "left"
-    )
-    out = base.select(
+    base = _attach(ex.select(*k, "msg_id").join(sums, [*k, "msg_id"], "left"), log_priors, k, "left")
+    return base.select(
         *k,
         "msg_id",
         *[
@@ -268,7 +275,6 @@ def score(
             for c in CLASSES
         ],
     )
-    return out if keys else _drop_single(out)
 
 
 def predict(scores: DataFrame) -> DataFrame:

@@ -181,8 +181,13 @@ def tag_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("_inside", F.lit(True))
     )
-    joined = tokens.join(lex, F.lower("token") == F.col("_lw"), "left").join(
-        seen_inside, "token", "left"
+    with_lex = tokens.join(lex, F.lower("token") == F.col("_lw"), "left")
+    # Only capitalised tokens outside the lexicon can become proper nouns, so only they
+    # meet the capitalisation table; frequent tokens such as punctuation never enter
+    # that shuffle join.
+    candidate = capitalised & F.col("_lt").isNull()
+    joined = with_lex.where(candidate).join(seen_inside, "token", "left").unionByName(
+        with_lex.where(~candidate).withColumn("_inside", F.lit(None).cast("boolean"))
     )
     tag = (
         F.when(~F.col("token").rlike(r"[\p{L}\p{N}]"), ".")
