@@ -59,7 +59,8 @@ def read_index(spark: SparkSession, root: str) -> DataFrame:
 
 def build_versioned_index(spark: SparkSession, summaries: DataFrame, root: str) -> DataFrame:
     """Index a corpus from scratch as the next version under ``root``."""
-    version = (current_version(spark, root) or -1) + 1
+    current = current_version(spark, root)
+    version = 0 if current is None else current + 1
     docs = summaries.select("movie_id").distinct()
     return _write_version(spark, root, version, S.term_frequency(summaries), docs)
 
