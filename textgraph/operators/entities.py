@@ -99,9 +99,10 @@ def numbered_words(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Words with their sentence number and token offset within the book.
 
     Adds ``sent_no`` (sentence ends before the word), ``tok_start`` (tokens before
-    the word), ``n_tok`` and ``is_end``. A word ends a sentence when it matches
-    ``SENTENCE_END_PATTERN`` unless it is an abbreviation of the lexicon followed by
-    a period (``Mr.``).
+    the word), the word's tokens ``toks`` with their number ``n_tok``, and ``is_end``.
+    Each word is tokenised once; the tokens travel with the stored word rows. A word
+    ends a sentence when it matches ``SENTENCE_END_PATTERN`` unless it is an
+    abbreviation of the lexicon followed by a period (``Mr.``).
     """
     words = split_words(distinct_lines(lines))
     abbreviations = (
@@ -119,8 +120,8 @@ def numbered_words(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
         "pos",
         "word",
         (F.col("word").rlike(SENTENCE_END_PATTERN) & F.col("_abbr").isNull()).alias("is_end"),
-        F.size(word_tokens("word")).cast("long").alias("n_tok"),
-    )
+        word_tokens("word").alias("toks"),
+    ).withColumn("n_tok", F.size("toks").cast("long"))
     return running_sum(
         flagged,
         ["book_id"],
@@ -147,7 +148,7 @@ def tokenize_words(words: DataFrame) -> DataFrame:
         "book_id",
         "sent_no",
         "tok_start",
-        F.posexplode(word_tokens("word")).alias("_i", "token"),
+        F.posexplode("toks").alias("_i", "token"),
     ).withColumn("g", F.col("tok_start") + F.col("_i"))
     starts = words.where(F.col("is_end")).select(
         "book_id",
