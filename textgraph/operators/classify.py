@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textgraph.functions.hashing import unit_hash
@@ -23,18 +23,6 @@ from textgraph.functions.text import message_terms, message_tokens
 from textgraph.operators.ordering import rank_in_order, top_k
 
 CLASSES = (0, 1)
-_SINGLE = "_model"
-
-
-def _keyed(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Give a single model a constant key so that per-model joins stay equi-joins."""
-    if keys:
-        return df, list(keys)
-    return df.withColumn(_SINGLE, F.lit(0)), [_SINGLE]
-
-
-def _drop_single(df: DataFrame) -> DataFrame:
-    return df.drop(_SINGLE)
 
 
 def _attach(df: DataFrame, per_model: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,8 +34,7 @@ def _attach(df: DataFrame, per_model: DataFrame, keys: Sequence[str], how: str =
     if keys:
         return df.join(F.broadcast(per_model), list(keys), how)
     for c in per_model.columns:
-        if c != _SINGLE:
-            df = df.withColumn(c, per_model.agg(F.first(c)).scalar())
+        df = df.withColumn(c, per_model.agg(F.first(c)).scalar())
     return df
 
 
@@ -209,19 +196,17 @@ def likelihoods(
     if alphas:
         grid = grid.withColumn("alpha", F.explode(F.array(*[F.lit(float(x)) for x in alphas])))
     tokens = counts.groupBy(*keys, "label_idx").agg(F.sum("n").alias("_tokens"))
-    g, k = _keyed(grid, keys)
-    pr, _ = _keyed(priors, keys)
-    tk, _ = _keyed(tokens, keys)
+    k = list(keys)
     model = (
-        g.join(_keyed(counts, keys)[0], [*k, "label_idx", "term"], "left")
-        .join(F.broadcast(pr), [*k, "label_idx"], "left")
-        .join(F.broadcast(tk), [*k, "label_idx"], "left")
+        grid.join(counts, [*k, "label_idx", "term"], "left")
+        .join(F.broadcast(priors), [*k, "label_idx"], "left")
+        .join(F.broadcast(tokens), [*k, "label_idx"], "left")
     )
     n = F.coalesce(F.col("n"), F.lit(0).cast("long"))
     n_docs = F.coalesce(F.col("n_docs"), F.lit(0).cast("long"))
     base = n_docs if denominator == "documents" else F.coalesce(F.col("_tokens"), F.lit(0))
     a = F.col("alpha") if alphas else F.lit(float(alpha))
-    out = model.select(
+    return model.select(
         *k,
         *(["alpha"] if alphas else []),
         "label_idx",
@@ -231,7 +216,6 @@ def likelihoods(
         F.coalesce(F.col("prior"), F.lit(0.0)).alias("prior"),
         ((n + a) / (base + a * F.col("v"))).alias("prob"),
     )
-    return out if keys else _drop_single(out)
 
 
 # ---------------------------------------------------------------- scoring
