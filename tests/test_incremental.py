@@ -32,16 +32,16 @@ def test_query_stream_resumes_without_repeats(spark):
     folder = tempfile.mkdtemp(prefix="textgraph-stream-")
     summaries = spark.createDataFrame(SUMMARIES, "movie_id long, summary string")
     metadata = spark.createDataFrame([(1, "Tin Heart"), (9, "Orbit")], "movie_id long, title string")
-    index, titles = fixed_index(spark, summaries, metadata, folder)
+    index, titles, stats = fixed_index(spark, summaries, metadata, folder)
     schema = "query_id long, query string, submitted_at timestamp"
     first = spark.createDataFrame([(0, "robot", None), (1, "robot dog", None)], schema)
     # The second file repeats query 1, as a replayed delivery would.
     second = spark.createDataFrame([(1, "robot dog", None), (2, "space", None), (3, "zzz", None)], schema)
     source = f"{folder}/arrivals"
     first.write.mode("append").parquet(source)
-    drain_query_stream(spark, index, titles, source, folder)
+    drain_query_stream(spark, index, titles, source, folder, stats)
     second.write.mode("append").parquet(source)
-    answers = drain_query_stream(spark, index, titles, source, folder)
+    answers = drain_query_stream(spark, index, titles, source, folder, stats)
     expected, _ = S.answer_queries(index, first.unionByName(second).distinct(), titles)
     assert _rows(answers) == _rows(expected)
     assert answers.groupBy("query_id", "rank").count().where("count > 1").count() == 0

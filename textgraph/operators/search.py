@@ -12,7 +12,7 @@ order cannot reorder ties.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textgraph.functions.text import index_terms as index_terms_expr
@@ -259,25 +259,59 @@ def unmatched_queries(queries: DataFrame, qvec: DataFrame) -> DataFrame:
     return queries.select("query_id", "query").join(qvec, "query_id", "left_anti")
 
 
+def term_statistics(index: DataFrame) -> DataFrame:
+    """``(term, df, idf)``: one row per indexed term."""
+    return index.select("term", "df", "idf").distinct()
+
+
 def answer_queries(
-    index: DataFrame, queries: DataFrame, titles: DataFrame, k: int = 10
+    index: DataFrame,
+    queries: DataFrame,
+    titles: DataFrame,
+    k: int = 10,
+    term_stats: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Route and answer a query batch against an index.
 
+    Both routes are answered in one pass over the postings: each matched query term
+    meets its postings once, and one aggregate per (query, document) yields both the
+    raw weight (single-term queries have one term) and the cosine sum. ``term_stats``,
+    when the index was persisted with them, spares a scan of all postings for the idf.
+
     Returns ``(hits, routes)`` where hits are
     ``(query_id, query, route, rank, movie_id, title, score)``.
     """
-    idf = index.select("term", "idf").distinct()
-    qvec = query_vectors(queries, idf)
+    stats = term_stats if term_stats is not None else index.select("term", "idf").distinct()
+    qvec = query_vectors(queries, stats)
     routes = route_queries(queries, qvec)
-    single = top_term_hits(single_term_scores(index, qvec, routes), k).withColumn(
-        "route", F.lit("single")
+    per_query = Window.partitionBy("query_id")
+    matched = qvec.select(
+        "query_id",
+        "term",
+        F.col("unit_weight").alias("_q_unit"),
+        F.when(F.count("*").over(per_query) == 1, "single").otherwise("multi").alias("route"),
     )
-    multi = top_cosine_hits(cosine_scores(index, qvec, routes), k).withColumn(
-        "route", F.lit("multi")
+    postings = index.select("movie_id", "term", "weight", "unit_weight").join(matched, "term")
+    scored = postings.groupBy("query_id", "route", "movie_id").agg(
+        F.max("weight").alias("_weight"),
+        F.sum(F.col("_q_unit") * F.col("unit_weight")).alias("_cosine"),
     )
-    hits = attach_titles(single.unionByName(multi).drop("route"), titles, queries).join(
-        routes.select("query_id", "route"), "query_id"
+    single = F.col("route") == "single"
+    scored = scored.withColumn(
+        "score", F.when(single, F.col("_weight")).otherwise(F.col("_cosine"))
+    )
+    ranked = top_k(
+        scored,
+        ["query_id"],
+        [
+            _rounded("score").desc(),
+            F.when(single, F.col("movie_id").cast("string")).desc(),
+            F.when(~single, F.col("movie_id")).asc(),
+        ],
+        k,
+    ).select("query_id", "route", F.col("rank").cast("int").alias("rank"), "movie_id", "score")
+    hits = ranked.join(titles.select("movie_id", "title"), "movie_id", "left").join(
+        queries.select("query_id", "query"), "query_id", "left"
     )
     return (
         hits.select("query_id", "query", "route", "rank", "movie_id", "title", "score"),

@@ -41,9 +41,15 @@ def persist_index(index: DataFrame, n_docs: DataFrame, folder: str) -> DataFrame
     )
     written = write_table(bucketed.repartition("term_bucket"), f"{folder}/index", ["term_bucket"])
     write_table(n_docs, f"{folder}/corpus_stats")
+    write_table(S.term_statistics(written), f"{folder}/term_stats")
     return written.select(*INDEX_COLUMNS)
 
 
+def read_term_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``(term, df, idf)`` table written beside a persisted index."""
+    return spark.read.parquet(f"{folder}/term_stats")
+
+
 def index_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.summary_terms(tables.plot_summaries(spark, data_dir))
 
@@ -185,7 +191,8 @@ def _answered(spark: SparkSession, data_dir: str, job: str):
     titles = S.title_lookup(tables.movie_metadata(spark, data_dir))
     folder = run_folder(spark, job)
     index = persist_index(S.build_index(summaries), S.corpus_size(summaries), folder)
-    hits, routes = S.answer_queries(index, queries, titles)
+    stats = read_term_stats(spark, folder)
+    hits, routes = S.answer_queries(index, queries, titles, term_stats=stats)
     return folder, queries, hits, routes
 
 

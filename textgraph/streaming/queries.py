@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textgraph.operators import search as S
-from textgraph.plans.search_jobs import persist_index
+from textgraph.plans.search_jobs import persist_index, read_term_stats
 from textgraph.sources.tables import SEARCH_QUERIES
 
 
@@ -32,6 +32,7 @@ def start_query_stream(
     k: int = 10,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    term_stats: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start answering the query files arriving in ``source_dir``."""
     reader = spark.readStream.schema(SEARCH_QUERIES)
@@ -40,7 +41,7 @@ def start_query_stream(
     arriving = reader.parquet(source_dir).dropDuplicates(["query_id"])
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        hits, _ = S.answer_queries(index, batch, titles, k)
+        hits, _ = S.answer_queries(index, batch, titles, k, term_stats=term_stats)
         hits.write.mode("overwrite").parquet(f"{results_dir}/batch={batch_id}")
 
     writer = arriving.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint_dir)
@@ -56,14 +57,23 @@ def read_answers(spark: SparkSession, results_dir: str) -> DataFrame:
 
 
 def fixed_index(spark: SparkSession, summaries: DataFrame, metadata: DataFrame, folder: str):
-    """Build and persist the index and title lookup the stream answers against."""
+    """Build and persist the index, its term statistics and the title lookup.
+
+    Returns ``(index, titles, term_stats)``, all read back from ``folder``.
+    """
     index = persist_index(S.build_index(summaries), S.corpus_size(summaries), f"{folder}/index")
     S.title_lookup(metadata).write.mode("overwrite").parquet(f"{folder}/titles")
-    return index, spark.read.parquet(f"{folder}/titles")
+    stats = read_term_stats(spark, f"{folder}/index")
+    return index, spark.read.parquet(f"{folder}/titles"), stats
 
 
 def drain_query_stream(
-    spark: SparkSession, index: DataFrame, titles: DataFrame, source_dir: str, folder: str
+    spark: SparkSession,
+    index: DataFrame,
+    titles: DataFrame,
+    source_dir: str,
+    folder: str,
+    term_stats: DataFrame | None = None,
 ) -> DataFrame:
     """Answer every query file present now, resuming from the folder's checkpoint.
 
@@ -71,7 +81,7 @@ def drain_query_stream(
     """
     query = start_query_stream(
         spark, index, titles, source_dir, f"{folder}/answers", f"{folder}/checkpoint",
-        max_files_per_trigger=1,
+        max_files_per_trigger=1, term_stats=term_stats,
     )
     query.awaitTermination()
     return read_answers(spark, f"{folder}/answers")
