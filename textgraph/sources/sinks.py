@@ -14,21 +14,29 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session, or None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output, set up if local and unset."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
+    sc = _context(spark)
     if not root:
-        current = sc.getCheckpointDir()
+        current = sc.getCheckpointDir() if sc is not None else None
         if current:
             return current.rstrip("/")
-        if not sc.master.startswith("local"):
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
             )
         root = tempfile.mkdtemp(prefix="textgraph-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if not sc.getCheckpointDir():
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
