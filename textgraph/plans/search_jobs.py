@@ -30,16 +30,28 @@ def _query_side(spark: SparkSession, data_dir: str):
     return queries, index, qvec, routes
 
 
-def persist_index(index: DataFrame, n_docs: DataFrame, folder: str) -> DataFrame:
-    """Write the index partitioned by a hash bucket of the term, and N beside it.
-
-    Bucketing by term keeps every posting of a term in one folder, so term lookups
-    and joins on term can prune to the buckets they need.
+def persist_index(
+    index: DataFrame, n_docs: DataFrame, folder: str, buckets: int = INDEX_BUCKETS
+) -> DataFrame:
+    """Write the index partitioned by a hash bucket of the term, and N and term stats beside it.
+
+    Bucketing by term keeps every posting of a term in one folder, so term lookups can
+    prune to the buckets they need. Each bucket is spread over several writer tasks
+    (a salt from the term), so no task writes a whole bucket, and files are sorted by
+    term so that Parquet statistics narrow a lookup to few row groups.
     """
+    spark = index.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_bucket = max(1, n // buckets)
     bucketed = index.withColumn(
-        "term_bucket", F.pmod(F.xxhash64("term"), F.lit(INDEX_BUCKETS)).cast("int")
+        "term_bucket", F.pmod(F.xxhash64("term"), F.lit(buckets)).cast("int")
+    ).withColumn("_salt", F.pmod(F.xxhash64("term", F.lit(1)), F.lit(per_bucket)))
+    laid_out = (
+        bucketed.repartition(n, "term_bucket", "_salt")
+        .sortWithinPartitions("term_bucket", "term")
+        .drop("_salt")
     )
-    written = write_table(bucketed.repartition("term_bucket"), f"{folder}/index", ["term_bucket"])
+    written = write_table(laid_out, f"{folder}/index", ["term_bucket"])
     write_table(n_docs, f"{folder}/corpus_stats")
     write_table(S.term_statistics(written), f"{folder}/term_stats")
     return written.select(*INDEX_COLUMNS)
