@@ -243,3 +243,32 @@ def test_raw_file_sources(spark):
         f.write('Category,Message\na,"say ""hi"", ok"\nb,"two\nlines"\n')
     csv = files.read_labeled_csv(spark, os.path.join(folder, "msgs.csv"), multiline=True).collect()
     assert [(r.label, r.text) for r in csv] == [("a", 'say "hi", ok'), ("b", "two\nlines")]
+
+
+def test_line_numbers_survive_many_file_splits(spark):
+    folder = tempfile.mkdtemp(prefix="textgraph-lines-")
+    path = os.path.join(folder, "long.txt")
+    lines = [f"line {i} " + "x" * (i % 7) if i % 5 else "" for i in range(400)]
+    with open(path, "w") as f:
+        f.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        df = files.read_text_lines(spark, path)
+        assert df.rdd.getNumPartitions() > 5
+        got = [(r.line_no, r.line) for r in df.orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == list(enumerate(lines))
+
+
+def test_title_and_query_readers(spark):
+    folder = tempfile.mkdtemp(prefix="textgraph-meta-")
+    with open(os.path.join(folder, "meta.tsv"), "w") as f:
+        f.write("1\t/m/0aaaa\tTin Heart\t2001\n2\t/m/0bbbb\n")
+    titles = files.read_title_lookup(spark, os.path.join(folder, "meta.tsv")).collect()
+    assert sorted((r.doc_id, r.title) for r in titles) == [("1", "Tin Heart"), ("2", None)]
+    with open(os.path.join(folder, "queries.txt"), "w") as f:
+        f.write("robot\n\nspace pirate\n")
+    batch = files.read_query_batch(spark, os.path.join(folder, "queries.txt")).collect()
+    assert sorted((r.query_id, r.query) for r in batch) == [(0, "robot"), (1, ""), (2, "space pirate")]
