@@ -1,6 +1,6 @@
 """Readers for the Parquet tables the jobs consume, each with an explicit schema.
 
-An explicit schema means no inference pass over the data and a stable contract for
+An explicit schema means no inference pass over the data and a stable shape for
 downstream operators; Parquet column pruning still reads only the columns a job uses.
 """
 
