@@ -272,3 +272,17 @@ def test_title_and_query_readers(spark):
         f.write("robot\n\nspace pirate\n")
     batch = files.read_query_batch(spark, os.path.join(folder, "queries.txt")).collect()
     assert sorted((r.query_id, r.query) for r in batch) == [(0, "robot"), (1, ""), (2, "space pirate")]
+
+
+def test_sparse_line_numbers_give_full_blocks(spark, monkeypatch):
+    lines, lexicon = _book(spark)
+    expected = sorted(E.book_mentions(lines, lexicon).drop("book_id").collect())
+    monkeypatch.setattr(E, "LINE_BLOCK_BITS", 1)
+    sparse = lines.withColumn("line_no", F.col("line_no") * 1_000_003 + 17)
+    blocked = E.blocked_lines(E.distinct_lines(sparse))
+    sizes = [r["count"] for r in blocked.groupBy("_line_block").count().collect()]
+    assert max(sizes) <= 2 and len(sizes) >= 3
+    got = sorted(E.book_mentions(sparse, lexicon).drop("book_id").collect())
+    assert [(r.chunk_no, r.sent_no, r.entity) for r in got] == [
+        (r.chunk_no, r.sent_no, r.entity) for r in expected
+    ]

@@ -67,9 +67,29 @@ def _line_words(line: Column) -> Column:
 
 
 def split_words(lines: DataFrame) -> DataFrame:
-    """``(book_id, line_no, pos, word)``: space-split words, empty pieces dropped."""
-    return lines.select(
-        "book_id", "line_no", F.posexplode(_line_words(F.col("line"))).alias("pos", "word")
+    """``(book_id, line_no, pos, word)``: space-split words, empty pieces dropped.
+
+    Other columns of ``lines`` except the text are carried along.
+    """
+    keep = [c for c in lines.columns if c != "line"]
+    return lines.select(*keep, F.posexplode(_line_words(F.col("line"))).alias("pos", "word"))
+
+
+def blocked_lines(lines: DataFrame) -> DataFrame:
+    """Add ``_line_block``: consecutive ranges of a book's line numbers, about
+    ``2^LINE_BLOCK_BITS`` lines each, whatever the spacing of the numbers.
+
+    The width of a book's blocks comes from its number span and line count (one small
+    row per book), so sparse numbering such as byte offsets still gives full blocks
+    and a short per-book block table.
+    """
+    span = lines.groupBy("book_id").agg(
+        F.min("line_no").alias("_lo"), F.max("line_no").alias("_hi"), F.count("*").alias("_n")
+    )
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(float(1 << LINE_BLOCK_BITS))))
+    width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / blocks)).cast("long")
+    return lines.join(span, "book_id").select(
+        *lines.columns, ((F.col("line_no") - F.col("_lo")) / width).cast("long").alias("_line_block")
     )
 
 
@@ -104,7 +124,7 @@ def numbered_words(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     ends a sentence when it matches ``SENTENCE_END_PATTERN`` unless it is an
     abbreviation of the lexicon followed by a period (``Mr.``).
     """
-    words = split_words(distinct_lines(lines))
+    words = split_words(blocked_lines(distinct_lines(lines)))
     abbreviations = (
         lexicon.where(F.col("abbreviation")).select(F.lower("word").alias("_abbr")).distinct()
     )
@@ -117,6 +137,7 @@ def numbered_words(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     flagged = flagged.select(
         "book_id",
         "line_no",
+        "_line_block",
         "pos",
         "word",
         (F.col("word").rlike(SENTENCE_END_PATTERN) & F.col("_abbr").isNull()).alias("is_end"),
@@ -125,10 +146,10 @@ def numbered_words(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     return running_sum(
         flagged,
         ["book_id"],
-        F.shiftright("line_no", LINE_BLOCK_BITS),
+        F.col("_line_block"),
         [F.col("line_no"), F.col("pos")],
         {"sent_no": F.col("is_end").cast("long"), "tok_start": F.col("n_tok")},
-    )
+    ).drop("_line_block")
 
 
 def split_sentences(words: DataFrame) -> DataFrame:
