@@ -279,7 +279,7 @@ def test_sparse_line_numbers_give_full_blocks(spark, monkeypatch):
     expected = sorted(E.book_mentions(lines, lexicon).drop("book_id").collect())
     monkeypatch.setattr(E, "LINE_BLOCK_BITS", 1)
     sparse = lines.withColumn("line_no", F.col("line_no") * 1_000_003 + 17)
-    blocked = E.blocked_lines(E.distinct_lines(sparse))
+    blocked = E.blocked_lines(sparse)
     sizes = [r["count"] for r in blocked.groupBy("_line_block").count().collect()]
     assert max(sizes) <= 2 and len(sizes) >= 3
     got = sorted(E.book_mentions(sparse, lexicon).drop("book_id").collect())

@@ -76,20 +76,23 @@ def split_words(lines: DataFrame) -> DataFrame:
 
 
 def blocked_lines(lines: DataFrame) -> DataFrame:
-    """Add ``_line_block``: consecutive ranges of a book's line numbers, about
-    ``2^LINE_BLOCK_BITS`` lines each, whatever the spacing of the numbers.
+    """De-duplicated lines with ``_line_block``: consecutive ranges of a book's line
+    numbers, about ``2^LINE_BLOCK_BITS`` lines each, whatever the spacing of the numbers.
 
-    The width of a book's blocks comes from its number span and line count (one small
-    row per book), so sparse numbering such as byte offsets still gives full blocks
-    and a short per-book block table.
+    The width of a book's blocks comes from its number span and row count (one small row
+    per book, taken from the raw rows so that the lines are shuffled only once; repeated
+    copies merely widen the estimate), so sparse numbering such as byte offsets still
+    gives full blocks and a short per-book block table.
     """
     span = lines.groupBy("book_id").agg(
         F.min("line_no").alias("_lo"), F.max("line_no").alias("_hi"), F.count("*").alias("_n")
     )
     blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(float(1 << LINE_BLOCK_BITS))))
     width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / blocks)).cast("long")
-    return lines.join(span, "book_id").select(
-        *lines.columns, ((F.col("line_no") - F.col("_lo")) / width).cast("long").alias("_line_block")
+    distinct = distinct_lines(lines)
+    return distinct.join(span, "book_id").select(
+        *distinct.columns,
+        ((F.col("line_no") - F.col("_lo")) / width).cast("long").alias("_line_block"),
     )
 
 
@@ -124,7 +127,7 @@ def numbered_words(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     ends a sentence when it matches ``SENTENCE_END_PATTERN`` unless it is an
     abbreviation of the lexicon followed by a period (``Mr.``).
     """
-    words = split_words(blocked_lines(distinct_lines(lines)))
+    words = split_words(blocked_lines(lines))
     abbreviations = (
         lexicon.where(F.col("abbreviation")).select(F.lower("word").alias("_abbr")).distinct()
     )
