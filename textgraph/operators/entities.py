@@ -99,14 +99,15 @@ def blocked_lines(lines: DataFrame) -> DataFrame:
 def reassemble_text(lines: DataFrame) -> DataFrame:
     """Each book's words in order, joined by single spaces: ``(book_id, n_words, text)``.
 
-    Lines are joined inside blocks of line numbers first and the block texts are then
-    joined per book, so no single aggregation buffers all lines of a book.
+    Repeated lines count once. Lines are joined inside blocks of line numbers first and
+    the block texts are then joined per book, so no single aggregation buffers all lines
+    of a book.
     """
     words = _line_words(F.col("line"))
-    per_line = lines.select(
+    per_line = blocked_lines(lines).select(
         "book_id",
         "line_no",
-        F.shiftright("line_no", LINE_BLOCK_BITS).alias("block"),
+        F.col("_line_block").alias("block"),
         F.array_join(words, " ").alias("text"),
         F.size(words).alias("n"),
     ).where(F.col("n") > 0)

@@ -119,8 +119,11 @@ def document_keywords(index: DataFrame, k: int = 10) -> DataFrame:
     ).select("movie_id", "rank", "term", "weight")
 
 
-def vocabulary_size_by_band(terms: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct terms overall and per summary length band."""
+def vocabulary_size_by_band(terms: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """HyperLogLog estimate of distinct terms overall and per summary length band.
+
+    A relative standard deviation of 0.5% keeps a 2% error four deviations away.
+    """
     n = F.size("terms")
     banded = terms.select(
         F.when(n < 100, "short").when(n < 1000, "medium").otherwise("long").alias("band"),

@@ -31,7 +31,7 @@ def split_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reassemble_book_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.reassemble_text(E.distinct_lines(tables.book_lines(spark, data_dir)))
+    return E.reassemble_text(tables.book_lines(spark, data_dir))
 
 
 def split_sentences_job(spark: SparkSession, data_dir: str) -> DataFrame:
