@@ -55,6 +55,13 @@ def persist_model(model: DataFrame, priors: DataFrame, labels: DataFrame, folder
     )
 
 
+def load_model(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(likelihoods, priors, labels)`` of a model written by ``persist_model``."""
+    names = ("likelihoods", "priors", "labels")
+    model, priors, labels = (spark.read.parquet(f"{folder}/{name}") for name in names)
+    return model, priors, labels
+
+
 def load_sms_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each row's status and write rows that are not ok to a quarantine table."""
     status = C.message_status(tables.sms_messages(spark, data_dir))
@@ -179,25 +186,20 @@ def top_class_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_sms_with_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every message with text using the persisted model; write the predictions."""
-    model, priors, labels = _persisted_model(spark, data_dir)
     messages = tables.sms_messages(spark, data_dir)
+    model, priors, labels = load_model(spark, train_and_persist(spark, messages))
     preds = C.score_messages(C.scoring_terms(messages), model, priors, labels)
     folder = run_folder(spark, "sms_predictions")
     return write_table(preds, f"{folder}/predictions")
 
 
-def _persisted_model(spark: SparkSession, data_dir: str):
-    return train_and_persist(spark, tables.sms_messages(spark, data_dir))
-
-
-def train_and_persist(spark: SparkSession, messages: DataFrame):
-    """Train the standard model on ``messages`` and return its persisted tables."""
+def train_and_persist(spark: SparkSession, messages: DataFrame) -> str:
+    """Train the standard model on ``messages``, write it, and return its folder."""
     split = split_examples(messages)
     train = split.where(F.col("split") == "train")
     folder = run_folder(spark, "nb_model")
-    return persist_model(
-        C.likelihoods(train), C.class_priors(train), C.index_labels(messages), folder
-    )
+    persist_model(C.likelihoods(train), C.class_priors(train), C.index_labels(messages), folder)
+    return folder
 
 
 def nb_alpha_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
