@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: entities, search, graph, classification, ordering."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: answering arriving queries and scoring arriving messages."""
