@@ -286,3 +286,16 @@ def test_sparse_line_numbers_give_full_blocks(spark, monkeypatch):
     assert [(r.chunk_no, r.sent_no, r.entity) for r in got] == [
         (r.chunk_no, r.sent_no, r.entity) for r in expected
     ]
+
+
+def test_each_text_file_is_numbered_on_its_own(spark):
+    folder = tempfile.mkdtemp(prefix="textgraph-books-")
+    for name, body in [("a.txt", "one\ntwo\nthree\n"), ("b.txt", "alpha\n\nbeta\n")]:
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(body)
+    rows = files.read_text_lines(spark, folder).collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(os.path.basename(r.doc_id), []).append((r.line_no, r.line))
+    assert sorted(by_file["a.txt"]) == [(0, "one"), (1, "two"), (2, "three")]
+    assert sorted(by_file["b.txt"]) == [(0, "alpha"), (1, ""), (2, "beta")]
