@@ -29,6 +29,12 @@ def _rounded(col: str) -> Column:
 # ---------------------------------------------------------------- corpus analysis
 
 
+def term_bucket(term: Column | str, buckets: int) -> Column:
+    """The hash bucket of a term in a persisted index with ``buckets`` buckets."""
+    t = F.col(term) if isinstance(term, str) else term
+    return F.pmod(F.xxhash64(t), F.lit(buckets)).cast("int")
+
+
 def summary_terms(summaries: DataFrame) -> DataFrame:
     """One row per distinct ``(movie_id, summary)`` with its index terms, in order."""
     return spread(summaries.select("movie_id", "summary"), "movie_id").distinct().select(

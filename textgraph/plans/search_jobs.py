@@ -43,9 +43,9 @@ def persist_index(
     spark = index.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_bucket = max(1, n // buckets)
-    bucketed = index.withColumn(
-        "term_bucket", F.pmod(F.xxhash64("term"), F.lit(buckets)).cast("int")
-    ).withColumn("_salt", F.pmod(F.xxhash64("term", F.lit(1)), F.lit(per_bucket)))
+    bucketed = index.withColumn("term_bucket", S.term_bucket("term", buckets)).withColumn(
+        "_salt", F.pmod(F.xxhash64("term", F.lit(1)), F.lit(per_bucket))
+    )
     laid_out = (
         bucketed.repartition(n, "term_bucket", "_salt")
         .sortWithinPartitions("term_bucket", "term")
@@ -57,6 +57,11 @@ def persist_index(
     return written.select(*INDEX_COLUMNS)
 
 
+def read_bucketed_index(spark: SparkSession, folder: str) -> DataFrame:
+    """A persisted index with its ``term_bucket`` partition column, for pruned lookups."""
+    return spark.read.parquet(f"{folder}/index")
+
+
 def read_term_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The ``(term, df, idf)`` table written beside a persisted index."""
     return spark.read.parquet(f"{folder}/term_stats")

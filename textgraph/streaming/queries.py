@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textgraph.operators import search as S
-from textgraph.plans.search_jobs import persist_index, read_term_stats
+from textgraph.plans.search_jobs import (
+    INDEX_BUCKETS,
+    persist_index,
+    read_bucketed_index,
+    read_term_stats,
+)
 from textgraph.sources.tables import SEARCH_QUERIES
 
 
@@ -33,15 +38,32 @@ def start_query_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     term_stats: DataFrame | None = None,
+    buckets: int = INDEX_BUCKETS,
 ) -> StreamingQuery:
-    """Start answering the query files arriving in ``source_dir``."""
+    """Start answering the query files arriving in ``source_dir``.
+
+    When ``index`` carries the ``term_bucket`` partition column (see
+    ``read_bucketed_index``), each micro-batch reads only the buckets of its terms.
+    """
     reader = spark.readStream.schema(SEARCH_QUERIES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     arriving = reader.parquet(source_dir).dropDuplicates(["query_id"])
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        hits, _ = S.answer_queries(index, batch, titles, k, term_stats=term_stats)
+        postings = index
+        if "term_bucket" in index.columns:
+            # At most one value per bucket reaches the driver; the scan then reads only
+            # the buckets that hold this batch's terms.
+            wanted = (
+                S.query_terms(batch)
+                .select(F.explode("terms").alias("t"))
+                .select(S.term_bucket("t", buckets).alias("b"))
+                .distinct()
+                .collect()
+            )
+            postings = index.where(F.col("term_bucket").isin([r.b for r in wanted]))
+        hits, _ = S.answer_queries(postings, batch, titles, k, term_stats=term_stats)
         hits.write.mode("overwrite").parquet(f"{results_dir}/batch={batch_id}")
 
     writer = arriving.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint_dir)
@@ -61,8 +83,9 @@ def fixed_index(spark: SparkSession, summaries: DataFrame, metadata: DataFrame,
 
     Returns ``(index, titles, term_stats)``, all read back from ``folder``.
     """
-    index = persist_index(S.build_index(summaries), S.corpus_size(summaries), f"{folder}/index")
+    persist_index(S.build_index(summaries), S.corpus_size(summaries), f"{folder}/index")
     S.title_lookup(metadata).write.mode("overwrite").parquet(f"{folder}/titles")
+    index = read_bucketed_index(spark, f"{folder}/index")
     stats = read_term_stats(spark, f"{folder}/index")
     return index, spark.read.parquet(f"{folder}/titles"), stats
 
