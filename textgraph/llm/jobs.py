@@ -10,7 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textgraph.llm import bpe, quality, simhash, toxicity
+from textgraph.llm import (
+    bpe,
+    licenses,
+    near_vectors,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    simhash,
+    toxicity,
+    url_rules,
+)
 from textgraph.llm.training import held_out
 
 
@@ -58,3 +69,37 @@ def group_near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFr
     found = simhash.near_duplicates(table(spark, data_dir, "documents"))
     hexadecimal = F.lower(F.lpad(F.hex("fp"), 16, "0"))
     return found.select("doc_id", hexadecimal.alias("fingerprint"), "component_id")
+
+
+def group_near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of every vector: ``(vec_id, n_links, component_id, kept)``."""
+    return near_vectors.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
+
+
+def search_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one: ``(query_id, rank, vec_id, score)``."""
+    vectors = table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0)
+
+
+def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on the URL of every page: ``(page_id, host, path, rule, verdict)``."""
+    return url_rules.judge_urls(table(spark, data_dir, "pages"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, digest and places of the personal data in every document."""
+    docs = table(spark, data_dir, "documents")
+    return pii.personal_data(pii.train_tagger(docs), docs)
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training batches of all documents, by length in tokens."""
+    encoder = bpe.load_encoder(spark, word_tokenizer_file())
+    docs = table(spark, data_dir, "documents")
+    return packing.pack(docs, bpe.token_count(encoder, F.col("text")))
+
+
+def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence passages of every document: ``(doc_id, licenses, passages)``."""
+    return licenses.scan_licenses(table(spark, data_dir, "documents"))
