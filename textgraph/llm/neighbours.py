@@ -52,7 +52,8 @@ def scan(query: np.ndarray, turned: np.ndarray, k: int, first: np.ndarray) -> np
     dims = turned.shape[1]
     if len(turned) <= k or len(first) < k:
         return np.arange(len(turned))
-    bound = np.partition(first, k - 1)[k - 1] * (1 + 1e-9)
+    # rotated copies of one vector differ by rounding, so a bound of zero needs some room
+    bound = np.partition(first, k - 1)[k - 1] * (1 + 1e-9) + 1e-12 * (query @ query)
     alive, partial = np.arange(len(turned)), np.zeros(len(turned))
     for start in range(0, dims, COLUMN_BLOCK):
         end = min(dims, start + COLUMN_BLOCK)

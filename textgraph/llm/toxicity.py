@@ -111,7 +111,7 @@ class ToxicityModel:
             for start, end in excused:
                 for at in [h for h in hits if start <= h <= end]:
                     del hits[at]
-        return sum(hits.values()) / (1 + np.log10(1 + len(folded) / 1000))
+        return float(sum(hits.values()) / (1 + np.log10(1 + len(folded) / 1000)))
 
     def score(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.weight(text) + self.offset, -30, 30))))
