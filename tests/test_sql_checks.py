@@ -15,8 +15,11 @@ from textgraph.plans import graph_jobs as gj
 from textgraph.plans import graph_sql as gq
 from textgraph.plans import search_jobs as sj
 from textgraph.plans import search_sql as sq
+from textgraph.plans import stored_search as ss
 
 CHECKS = [
+    (ss.search_stored_index_job, ss.CHANGED_CORPUS_HITS_SQL),
+    (sj.query_term_coverage_job, sq.QUERY_TERM_COVERAGE_SQL),
     (sj.search_movie_plots_job, sq.SEARCH_HITS_SQL),
     (sj.build_search_index_job, sq.SEARCH_INDEX_SQL),
     (sj.search_report_job, sq.SEARCH_REPORT_SQL),

@@ -78,8 +78,14 @@ def labelled_terms(messages: DataFrame) -> DataFrame:
     )
 
 
+def _check_classes(n_classes: int) -> None:
+    if not 1 <= n_classes <= len(CLASSES):
+        raise ValueError(f"the classifier has {len(CLASSES)} classes, not {n_classes}")
+
+
 def filter_reasons(labelled: DataFrame, n_classes: int = 2) -> DataFrame:
     """Why each usable row is kept or not: ``rare_label`` first, then ``no_terms``."""
+    _check_classes(n_classes)
     reason = F.when(F.col("label_idx") >= n_classes, "rare_label").when(
         F.size("terms") == 0, "no_terms"
     )
@@ -91,6 +97,7 @@ def top_labels(messages: DataFrame, n_classes: int = 2) -> DataFrame:
 
     A distributed top-n: at most ``n_classes`` rows, so it can be broadcast.
     """
+    _check_classes(n_classes)
     counts = usable_messages(messages).groupBy(F.col("category").alias("label")).agg(
         F.count("*").alias("n")
     )
@@ -232,7 +239,8 @@ def score(
 
     ``score_c = ln(prior_c) + sum over term occurrences in the vocabulary of
     ln p(t|c)``. Term counts per message are joined with one row per term holding
-    both classes' log likelihoods, so each occurrence is looked up once.
+    both classes' log likelihoods, so each occurrence is looked up once. A class without
+    training rows scores minus infinity.
     """
     k = list(keys)
     ex, md, pr = examples, model, priors
@@ -255,7 +263,9 @@ def score(
         *k,
         "msg_id",
         *[
-            (F.col(f"_lprior{c}") + F.coalesce(F.col(f"_s{c}"), F.lit(0.0))).alias(f"score_{c}")
+            F.coalesce(
+                F.col(f"_lprior{c}") + F.coalesce(F.col(f"_s{c}"), F.lit(0.0)), F.lit(float("-inf"))
+            ).alias(f"score_{c}")
             for c in CLASSES
         ],
     )

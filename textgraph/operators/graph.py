@@ -164,7 +164,8 @@ def validate_friend_lists(adj: DataFrame) -> DataFrame:
     """
     pieces = _pieces(F.col("friends"))
     trimmed = F.transform(pieces, lambda p: F.trim(p))
-    ids = F.transform(F.filter(trimmed, lambda p: p.rlike(DECIMAL_ID)), lambda p: p.try_cast("bigint"))
+    is_id = lambda p: p.rlike(DECIMAL_ID) & p.try_cast("bigint").isNotNull()
+    ids = F.transform(F.filter(trimmed, is_id), lambda p: p.cast("bigint"))
     has_list = F.col("friends").isNotNull()
     checks = adj.select(
         "user_id",
@@ -178,7 +179,7 @@ def validate_friend_lists(adj: DataFrame) -> DataFrame:
                     (F.size(pieces) > 1) & F.exists(pieces, lambda p: p == ""), F.lit("blank_piece")
                 ),
                 F.when(
-                    F.exists(trimmed, lambda p: (p != "") & ~p.rlike(DECIMAL_ID)), F.lit("bad_id")
+                    F.exists(trimmed, lambda p: (p != "") & ~is_id(p)), F.lit("bad_id")
                 ),
                 F.when(F.array_contains(ids, F.col("user_id")), F.lit("self")),
                 F.when(F.size(ids) > F.size(F.array_distinct(ids)), F.lit("repeat")),

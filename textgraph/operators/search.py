@@ -87,13 +87,12 @@ def tfidf_weights(tf: DataFrame, idf: DataFrame) -> DataFrame:
 def normalize_vectors(weights: DataFrame, key: str = "movie_id") -> DataFrame:
     """Add ``unit_weight`` = weight / L2 norm of the key's weights (0 when the norm is 0).
 
-    The norm is a keyed aggregate joined back rather than a window, so a very long
-    document is summed by partial aggregation and not held in one task.
+    The norm is a window over one key's distinct terms, which are no more than its own text
+    gave, so the weights are computed once and shuffled once.
     """
-    norms = weights.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("_norm"))
-    return weights.join(norms, key).withColumn(
-        "unit_weight",
-        F.when(F.col("_norm") > 0, F.col("weight") / F.col("_norm")).otherwise(F.lit(0.0)),
+    weight, own = F.col("weight"), Window.partitionBy(key)
+    return weights.withColumn("_norm", F.sqrt(F.sum(weight * weight).over(own))).withColumn(
+        "unit_weight", F.when(F.col("_norm") > 0, weight / F.col("_norm")).otherwise(F.lit(0.0))
     ).drop("_norm")
 
 
@@ -184,6 +183,38 @@ def route_queries(queries: DataFrame, qvec: DataFrame) -> DataFrame:
     )
 
 
+def query_term_coverage(queries: DataFrame, df_table: DataFrame) -> DataFrame:
+    """``(query_id, route, known_terms, unknown_terms)``: which query terms the corpus has.
+
+    Both lists are sorted by term and empty, not null, if nothing belongs there. Known terms
+    carry their document frequency.
+    """
+    terms = queries.select(
+        "query_id", F.explode(F.array_distinct(index_terms_expr("query"))).alias("term")
+    ).join(df_table.select("term", "df"), "term", "left")
+    known = F.when(F.col("df").isNotNull(), F.struct("term", "df"))
+    lists = terms.groupBy("query_id").agg(
+        F.array_sort(F.collect_list(known)).alias("known"),
+        F.array_sort(F.collect_list(F.when(F.col("df").isNull(), F.col("term")))).alias("unknown"),
+    )
+    n = F.size("known_terms")
+    return (
+        queries.select("query_id")
+        .join(lists, "query_id", "left")
+        .select(
+            "query_id",
+            F.coalesce("known", F.array().cast("array<struct<term:string,df:bigint>>")).alias("known_terms"),
+            F.coalesce("unknown", F.array().cast("array<string>")).alias("unknown_terms"),
+        )
+        .select(
+            "query_id",
+            F.when(n == 0, "unmatched").when(n == 1, "single").otherwise("multi").alias("route"),
+            "known_terms",
+            "unknown_terms",
+        )
+    )
+
+
 def _routed(qvec: DataFrame, routes: DataFrame, route: str) -> DataFrame:
     return qvec.join(routes.where(F.col("route") == route).select("query_id"), "query_id", "left_semi")
 

@@ -212,7 +212,11 @@ def nb_alpha_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     test_rep = test.withColumn("alpha", F.explode(F.array(*[F.lit(a) for a in ALPHAS])))
     scores = C.score(test_rep, model, priors, keys=["alpha"])
     preds = C.predict(scores.join(test_rep.select("alpha", "msg_id", "label_idx"), ["alpha", "msg_id"]))
-    return C.accuracy(preds, keys=["alpha"])
+    zero = F.lit(0).cast("long")
+    every = spark.createDataFrame([(a,) for a in ALPHAS], "alpha double")
+    return every.join(C.accuracy(preds, keys=["alpha"]), "alpha", "left").select(
+        "alpha", F.coalesce("n", zero).alias("n"), F.coalesce("n_correct", zero).alias("n_correct"), "accuracy"
+    )
 
 
 def nb_cross_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,18 +16,31 @@ the current version untouched, and rerunning it overwrites the partial folder.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textgraph.operators import search as S
-from textgraph.plans.search_jobs import INDEX_COLUMNS, persist_index
+from textgraph.operators.ordering import top_k
+from textgraph.plans.search_jobs import (
+    INDEX_COLUMNS,
+    persist_index,
+    read_bucketed_index,
+    read_term_stats,
+)
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
-    """The newest committed version under ``root``, or None if there is none."""
+    """The newest committed version under ``root``, or None if there is none.
+
+    Only a missing manifest means that there is no index yet. Any other error is raised, so
+    that a store which can't be read for the moment is never taken for an empty one.
+    """
     try:
-        manifest = spark.read.parquet(f"{root}/manifest")
-    except Exception:
+        manifest = spark.read.schema("version int").parquet(f"{root}/manifest")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = manifest.agg(F.max("version").alias("v")).first()
     return None if row is None or row["v"] is None else int(row["v"])
@@ -49,12 +62,19 @@ def _write_version(spark: SparkSession, root: str, version: int, tf: DataFrame,
     return written
 
 
-def read_index(spark: SparkSession, root: str) -> DataFrame:
-    """The index rows of the current version."""
+def read_index(spark: SparkSession, root: str, with_buckets: bool = False) -> DataFrame:
+    """The index rows of the current version; ``with_buckets`` adds what lookups prune by."""
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed index under {root}")
-    return spark.read.parquet(f"{root}/v={version}/index").select(*INDEX_COLUMNS)
+    return read_bucketed_index(spark, f"{root}/v={version}").select(
+        *INDEX_COLUMNS, *(["term_bucket"] if with_buckets else [])
+    )
+
+
+def read_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """``(term, df, idf)`` of the current version."""
+    return read_term_stats(spark, f"{root}/v={current_version(spark, root)}")
 
 
 def build_versioned_index(spark: SparkSession, summaries: DataFrame, root: str) -> DataFrame:
@@ -74,10 +94,33 @@ def refresh_index(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame
     version = current_version(spark, root)
     if version is None:
         return build_versioned_index(spark, batch, root)
+    return _replace(spark, root, version, batch.select("movie_id").distinct(), batch)
+
+
+def apply_updates(spark: SparkSession, updates: DataFrame, root: str) -> DataFrame:
+    """Apply a change feed to the current version; return the ignored updates.
+
+    ``updates`` has ``update_id``, ``movie_id``, ``action`` and ``summary``. Of a movie's valid
+    updates only the one with the highest id counts: ``upsert`` makes its summary the movie's
+    only text, ``delete`` removes the movie. Applying a feed again changes nothing.
+    """
+    version = current_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no committed index under {root}")
+    valid = F.col("action").isin("upsert", "delete")
+    last = top_k(updates.where(valid), ["movie_id"], [F.col("update_id").desc()], 1)
+    upserts = last.where(F.col("action") == "upsert").select("movie_id", "summary")
+    _replace(spark, root, version, last.select("movie_id"), upserts)
+    return updates.where(~valid).dropDuplicates(["update_id"])
+
+
+def _replace(
+    spark: SparkSession, root: str, version: int, changed: DataFrame, batch: DataFrame
+) -> DataFrame:
+    """The next version: ``changed`` movies leave, then the movies of ``batch`` join."""
     folder = f"{root}/v={version}"
-    changed = batch.select("movie_id").distinct()
     kept_tf = spark.read.parquet(f"{folder}/tf").join(changed, "movie_id", "left_anti")
     kept_docs = spark.read.parquet(f"{folder}/docs").join(changed, "movie_id", "left_anti")
     tf = kept_tf.unionByName(S.term_frequency(batch))
-    docs = kept_docs.unionByName(changed)
+    docs = kept_docs.unionByName(batch.select("movie_id").distinct())
     return _write_version(spark, root, version + 1, tf, docs)

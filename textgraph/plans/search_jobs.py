@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from textgraph.operators import search as S
 from textgraph.sources import tables
-from textgraph.sources.sinks import run_folder, write_table
+from textgraph.sources.sinks import materialize, run_folder, write_table
 
 INDEX_COLUMNS = ["movie_id", "term", "tf", "df", "idf", "weight", "unit_weight"]
 INDEX_BUCKETS = 32
@@ -21,13 +21,24 @@ def _index(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.build_index(tables.plot_summaries(spark, data_dir))
 
 
-def _query_side(spark: SparkSession, data_dir: str):
+def _term_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Term counts per document, analysed once, and the idf table they give."""
     summaries = tables.plot_summaries(spark, data_dir)
+    tf = materialize(S.term_frequency(summaries))
+    idf = S.inverse_document_frequency(S.document_frequency(tf), S.document_count(summaries))
+    return tf, idf
+
+
+def _query_side(spark: SparkSession, data_dir: str):
+    """Queries, their vectors and routes, and the index rows of the corpus.
+
+    Vectors and routes need the idf only. The index is a plan until a job uses it, so jobs
+    about queries alone compute no document weights.
+    """
     queries = tables.search_queries(spark, data_dir)
-    index = S.build_index(summaries)
-    qvec = S.query_vectors(queries, index.select("term", "idf").distinct())
-    routes = S.route_queries(queries, qvec)
-    return queries, index, qvec, routes
+    tf, idf = _term_counts(spark, data_dir)
+    qvec = materialize(S.query_vectors(queries, idf))
+    return queries, S.normalize_vectors(S.tfidf_weights(tf, idf)), qvec, S.route_queries(queries, qvec)
 
 
 def persist_index(
@@ -36,20 +47,13 @@ def persist_index(
     """Write the index partitioned by a hash bucket of the term, and N and term stats beside it.
 
     Bucketing by term keeps every posting of a term in one folder, so term lookups can
-    prune to the buckets they need. Each bucket is spread over several writer tasks
-    (a salt from the term), so no task writes a whole bucket, and files are sorted by
-    term so that Parquet statistics narrow a lookup to few row groups.
+    prune to the buckets they need. The rebalancing shuffle lets adaptive execution split
+    large buckets over several tasks, also one that a single common term fills, and files are
+    sorted by term so that Parquet statistics narrow a lookup to few row groups.
     """
-    spark = index.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    per_bucket = max(1, n // buckets)
-    bucketed = index.withColumn("term_bucket", S.term_bucket("term", buckets)).withColumn(
-        "_salt", F.pmod(F.xxhash64("term", F.lit(1)), F.lit(per_bucket))
-    )
-    laid_out = (
-        bucketed.repartition(n, "term_bucket", "_salt")
-        .sortWithinPartitions("term_bucket", "term")
-        .drop("_salt")
+    bucketed = index.withColumn("term_bucket", S.term_bucket("term", buckets))
+    laid_out = bucketed.hint("rebalance", F.col("term_bucket")).sortWithinPartitions(
+        "term_bucket", "term"
     )
     written = write_table(laid_out, f"{folder}/index", ["term_bucket"])
     write_table(n_docs, f"{folder}/corpus_stats")
@@ -91,7 +95,7 @@ def inverse_document_frequency_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def tfidf_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _index(spark, data_dir).select("movie_id", "term", "weight")
+    return S.tfidf_weights(*_term_counts(spark, data_dir)).select("movie_id", "term", "weight")
 
 
 def normalize_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,6 +206,13 @@ def unmatched_queries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.unmatched_queries(queries, qvec)
 
 
+def query_term_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which terms of each query the corpus knows, to explain the query's route."""
+    summaries = tables.plot_summaries(spark, data_dir)
+    df_table = S.document_frequency(S.term_frequency(summaries))
+    return S.query_term_coverage(tables.search_queries(spark, data_dir), df_table)
+
+
 def _answered(spark: SparkSession, data_dir: str, job: str):
     summaries = tables.plot_summaries(spark, data_dir)
     queries = tables.search_queries(spark, data_dir)

@@ -202,3 +202,17 @@ FROM search_queries q JOIN routes r USING (query_id) LEFT JOIN listing l USING (
 DOCUMENT_VECTORS_SQL = f"""WITH {_CORPUS}
 SELECT movie_id, list({{'term': term, 'unit_weight': unit_weight}} ORDER BY term) AS vector
 FROM idx GROUP BY movie_id"""
+
+QUERY_TERM_COVERAGE_SQL = f"""WITH {_QUERIES},
+asked AS (SELECT DISTINCT query_id, term FROM q_terms),
+known AS (
+  SELECT query_id, list({{'term': term, 'df': df}} ORDER BY term) AS terms
+  FROM asked JOIN dfs USING (term) GROUP BY query_id
+),
+unknown AS (
+  SELECT query_id, list(term ORDER BY term) AS terms
+  FROM asked WHERE term NOT IN (SELECT term FROM dfs) GROUP BY query_id
+)
+SELECT q.query_id, r.route, coalesce(k.terms, []) AS known_terms, coalesce(u.terms, []) AS unknown_terms
+FROM search_queries q JOIN routes r USING (query_id)
+LEFT JOIN known k USING (query_id) LEFT JOIN unknown u USING (query_id)"""

@@ -72,20 +72,30 @@ def read_title_lookup(
 
 
 def read_query_batch(spark: SparkSession, path: str) -> DataFrame:
-    """One query per line; ``query_id`` is the 0-based line number, blank lines included."""
-    return read_text_lines(spark, path).select(
-        F.col("line_no").alias("query_id"), F.col("line").alias("query")
+    """One query per line; ``query_id`` is the 0-based line number, blank lines included.
+
+    Of several files the numbers run on from one to the next, in path order.
+    """
+    lines = read_text_lines(spark, path)
+    earlier = Window.orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = lines.groupBy("doc_id").agg(F.count("*").alias("n")).select(
+        "doc_id", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
+    )
+    return lines.join(offsets, "doc_id").select(
+        (F.col("before") + F.col("line_no")).alias("query_id"), F.col("line").alias("query")
     )
 
 
 def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
     """``user<TAB>f1,f2,...`` lines as ``(user_id, friends)`` with the list kept raw.
 
-    A line without a tab gives a null list; ``parse_friend_lists`` cleans the list.
+    A line without a tab gives a null list; ``parse_friend_lists`` cleans the list. Lines
+    without a valid id, blank ones too, are dropped.
     """
-    return _fields(spark.read.text(path)).select(
-        F.get("f", 0).cast(T.LongType()).alias("user_id"), F.get("f", 1).alias("friends")
+    rows = _fields(spark.read.text(path)).select(
+        F.get("f", 0).try_cast(T.LongType()).alias("user_id"), F.get("f", 1).alias("friends")
     )
+    return rows.where(F.col("user_id").isNotNull())
 
 
 def read_labeled_csv(

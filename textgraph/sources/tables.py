@@ -69,6 +69,15 @@ TAG_LEXICON = T.StructType(
     ]
 )
 
+PLOT_UPDATES = T.StructType(
+    [
+        T.StructField("update_id", T.LongType()),
+        T.StructField("movie_id", T.LongType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("summary", T.StringType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "book_lines": BOOK_LINES,
     "plot_summaries": PLOT_SUMMARIES,
@@ -77,6 +86,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "friend_lists": FRIEND_LISTS,
     "sms_messages": SMS_MESSAGES,
     "tag_lexicon": TAG_LEXICON,
+    "plot_updates": PLOT_UPDATES,
 }
 
 
@@ -109,5 +119,9 @@ def sms_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sms_messages")
 
 
+def plot_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "plot_updates")
+
+
 def tag_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tag_lexicon")
