@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 FOLDS = 5
 LONGEST_TRAINING_TEXT = 50_000
+_SLICES = 1_000_000
 
 
 def held_out(doc_id: Column) -> Column:
@@ -26,11 +27,16 @@ def labelled_sample(
     table. Held-out rows, null labels and texts over ``LONGEST_TRAINING_TEXT`` characters
     are left out. This bound is for learning only: every document is scored whole.
     """
+    known = labels.where(F.col(target).isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", target)
+    likely = F.lit(False)
+    for row in known.groupBy(target).count().collect():
+        # half as many again as needed, so that the ordering below sees a bounded number of rows
+        share = int(_SLICES * min(1.0, 1.5 * per_class / row["count"])) + 1
+        slice_ = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(_SLICES))
+        likely = likely | ((F.col(target) == row[target]) & (slice_ < share))
     order = Window.partitionBy(target).orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
-        labels.where(F.col(target).isin(0, 1) & ~held_out(F.col("doc_id")))
-        .select("doc_id", F.col(target).alias("label"))
-        .withColumnRenamed("label", target)
+        known.where(likely)
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= per_class)
     )
