@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from textgraph.operators import classify as C
+from textgraph.operators import entities as E
 from textgraph.operators import graph as G
 from textgraph.operators import search as S
 from textgraph.plans import classify_jobs
@@ -126,3 +127,21 @@ def test_query_term_coverage_by_hand(spark):
     assert (rows[0].route, rows[0].unknown_terms) == ("multi", ["zebra"])
     assert (rows[1].route, rows[1].known_terms, rows[1].unknown_terms) == ("unmatched", [], [])
     assert rows[2].route == "single"
+
+
+def test_frequent_entities_with_more_names_than_are_tracked(spark):
+    n, tracked = 60_000, 1024
+    name = F.when(F.col("id") % 20 == 0, "Often").when(F.col("id") % 25 == 1, "Also").otherwise(F.concat(F.lit("Rare"), "id"))
+    mentions = spark.range(n).select(name.alias("entity"))
+    true = {r.entity: r["count"] for r in mentions.groupBy("entity").count().where("count > 1").collect()}
+    found = {r.entity: r.est_n for r in E.frequent_entities(mentions, 0.02, tracked).collect()}
+    assert set(found) == set(true) == {"Often", "Also"}
+    assert all(true[e] <= est <= true[e] + 3.5 / tracked * n for e, est in found.items())
+
+
+def test_vocabulary_estimate_reads_the_terms_once(spark):
+    terms = spark.createDataFrame([(["a", "b"],), (["b"] * 100 + ["c"],), ([],)], "terms array<string>")
+    estimates = S.vocabulary_size_by_band(terms)
+    assert {r.band: r.est_terms for r in estimates.collect()} == {"short": 2, "medium": 2, "all": 3}
+    plan = estimates._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LocalRelation") + plan.count("LogicalRDD") == 1

@@ -291,13 +291,20 @@ def rank_entities_per_book(mentions: DataFrame) -> DataFrame:
     return ranked.select("book_id", "entity", "n", "rank")
 
 
-def frequent_entities(mentions: DataFrame, threshold: float = 0.00075) -> DataFrame:
-    """Entities whose mention count is at least ``threshold`` of all mentions.
-
-    Counting is an exact distributed aggregate, so each estimate equals the true
-    count and the cut at a fraction between 0.0005 and 0.001 of all mentions keeps
-    every heavy hitter and nothing rare.
+def frequent_entities(
+    mentions: DataFrame, threshold: float = 0.00075, tracked: int = 32_768
+) -> DataFrame:
+    """Entities with about ``threshold`` of all mentions or more, in bounded memory.
+
+    A frequent-items sketch follows at most ``tracked`` entities per task. An estimate is never
+    below the true count, and above it by at most 3.5 / ``tracked`` of all mentions: about
+    0.0001 as set, so the cut keeps every entity with 0.001 and none with under 0.0005.
     """
-    total = mentions.agg(F.count("*")).scalar()
-    counts = mentions.groupBy("entity").agg(F.count("*").alias("est_n"))
-    return counts.where(F.col("est_n") >= total * F.lit(threshold))
+    most = int(1 / threshold) + 1
+    sketch = mentions.agg(
+        F.expr(f"approx_top_k(entity, {most}, {tracked})").alias("top"), F.count("*").alias("total")
+    )
+    found = sketch.select(F.explode("top").alias("top"), "total")
+    return found.where(F.col("top.count") >= F.col("total") * F.lit(threshold)).select(
+        F.col("top.item").alias("entity"), F.col("top.count").alias("est_n")
+    )

@@ -124,20 +124,26 @@ def document_keywords(index: DataFrame, k: int = 10) -> DataFrame:
     ).select("movie_id", "rank", "term", "weight")
 
 
-def vocabulary_size_by_band(terms: DataFrame, rsd: float = 0.005) -> DataFrame:
+def vocabulary_size_by_band(terms: DataFrame, precision: int = 17) -> DataFrame:
     """HyperLogLog estimate of distinct terms overall and per summary length band.
 
-    A relative standard deviation of 0.5% keeps a 2% error four deviations away.
+    The bands' sketches are merged for the overall figure, so texts are read once. A sketch of
+    two to the 17 registers errs by about 0.3%.
     """
     n = F.size("terms")
     banded = terms.select(
         F.when(n < 100, "short").when(n < 1000, "medium").otherwise("long").alias("band"),
         F.explode("terms").alias("term"),
     )
-    est = F.approx_count_distinct("term", rsd)
-    per_band = banded.groupBy("band").agg(est.alias("est_terms"))
-    overall = banded.agg(F.lit("all").alias("band"), est.alias("est_terms"))
-    return per_band.unionByName(overall)
+    per_band = banded.groupBy("band").agg(F.hll_sketch_agg("term", precision).alias("sketch"))
+    merged = per_band.agg(
+        F.collect_list(F.struct("band", "sketch")).alias("bands"),
+        F.hll_union_agg("sketch").alias("sketch"),
+    )
+    overall = F.struct(F.lit("all").alias("band"), F.col("sketch"))
+    rows = merged.select(F.explode(F.array_append("bands", overall)).alias("b"))
+    estimate = F.coalesce(F.hll_sketch_estimate("b.sketch"), F.lit(0).cast("long"))
+    return rows.select("b.band", estimate.alias("est_terms"))
 
 
 def widest_terms(df_table: DataFrame, k: int = 100) -> DataFrame:
