@@ -109,13 +109,13 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
         "support",
     )
     shorter = rules.select(
-        F.col("needs").alias("fewer"), F.col("verdict").alias("same"), F.col("confidence").alias("sure")
+        F.col("needs").alias("fewer"), "verdict", F.col("confidence").alias("sure")
     )
     # a rule is dropped if one token less is as sure
     fewer = F.transform("needs", lambda x: F.array_remove("needs", x))
     beaten = (
         rules.select("needs", "verdict", "confidence", F.explode(fewer).alias("fewer"))
-        .join(shorter.withColumnRenamed("same", "verdict"), ["fewer", "verdict"])
+        .join(shorter, ["fewer", "verdict"])
         .where(F.col("sure") >= F.col("confidence"))
         .select("needs", "verdict")
     )
