@@ -37,8 +37,8 @@ def _book(spark):
 
 def test_entities_golden(spark):
     lines, lexicon = _book(spark)
-    words = E.numbered_words(lines, lexicon)
-    sentences = E.split_sentences(words).orderBy("sent_no").collect()
+    parts = E.sentence_parts(lines, lexicon)
+    sentences = E.split_sentences(parts).orderBy("sent_no").collect()
     assert [r.sentence for r in sentences] == [
         "Ada Stone met Ben Vale in Port Royal.",
         "Then Ada Stone sailed to Lisbon.",
@@ -61,7 +61,6 @@ def test_entities_with_tiny_blocks_match(spark, monkeypatch):
     lines, lexicon = _book(spark)
     expected = sorted(E.book_mentions(lines, lexicon).collect())
     monkeypatch.setattr(E, "LINE_BLOCK_BITS", 0)
-    monkeypatch.setattr(E, "TOKEN_BLOCK_BITS", 1)
     assert sorted(E.book_mentions(lines, lexicon).collect()) == expected
 
 

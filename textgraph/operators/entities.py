@@ -1,11 +1,10 @@
 """Named-entity extraction from books, as corpus-wide Spark jobs.
 
-The pipeline never rebuilds a book as one string. It works on a word table: each
-space-separated word knows its book, line and position. Sentence numbers and token
-offsets are running sums over the book, computed block by block (see
-``operators.ordering.running_sum``), so a book holding a large share of all lines is
-still spread over many tasks. Tokenising per word gives the same tokens as
-tokenising the sentence, because no token spans white space.
+The pipeline never rebuilds a book as one string. Each line is cut at its sentence ends,
+and only the lines are numbered: sentence numbers and token positions are running figures
+over a book's lines, computed block by block, so a book holding a large share of all lines
+is still spread over many tasks. Tokenising parts of a sentence gives the same tokens as
+tokenising it whole, because no token spans white space.
 
 Tagging is rule-based: a closed-class lexicon, corpus capitalisation statistics and
 suffix rules. A proper noun (``NNP``) is a capitalised token that also occurs
@@ -15,17 +14,17 @@ are the entity chunks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textgraph.functions.text import word_tokens
 from textgraph.operators.ordering import rank_in_order, running_sum
-from textgraph.sources.sinks import materialize, spread
+from textgraph.sources.sinks import spread, store
 
 # Lines per block of the running sums over a book (line numbers divided by 2^16).
 LINE_BLOCK_BITS = 16
-# Tokens per block of the running sums over a book's tokens (2^20).
-TOKEN_BLOCK_BITS = 20
 
 # A word ends a sentence if it ends in . ! or ?, optionally followed by closing quotes
 # or brackets.
@@ -119,73 +118,150 @@ def reassemble_text(lines: DataFrame) -> DataFrame:
     )
 
 
-def numbered_words(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Words with their sentence number and token offset within the book.
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _cut_after(words: Column, ends: Callable[[Column], Column]) -> Column:
+    """Cut an array of words after each word that ``ends`` accepts.
+
+    The last part holds the words after the last cut and may be empty.
+    """
+
+    def parts(ws: Column) -> Column:
+        ending = F.array_compact(F.transform(ws, lambda w, i: F.when(ends(w), i + 1)))
+        cuts = F.concat(F.array(F.lit(0)), ending, F.array(F.size(ws)))
+        return _with(
+            cuts,
+            lambda c: F.transform(
+                F.slice(c, F.lit(2), F.size(c) - 1),
+                lambda end, i: F.slice(ws, c[i] + 1, end - c[i]),
+            ),
+        )
+
+    return _with(words, parts)
+
+
+def sentence_parts(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``(book_id, line_no, _line_block, parts)``: each line's words, cut at sentence ends.
 
-    Adds ``sent_no`` (sentence ends before the word), ``tok_start`` (tokens before
-    the word), the word's tokens ``toks`` with their number ``n_tok``, and ``is_end``.
-    Each word is tokenised once; the tokens travel with the stored word rows. A word
-    ends a sentence when it matches ``SENTENCE_END_PATTERN`` unless it is an
-    abbreviation of the lexicon followed by a period (``Mr.``).
+    A word ends a sentence when it matches ``SENTENCE_END_PATTERN`` unless it is an
+    abbreviation of the lexicon followed by a period (``Mr.``). The last part of a line is the
+    start of a sentence that a later line continues; it may be empty. Lines without words have
+    no row. The abbreviations, a closed list of the language, enter as one scalar.
     """
-    words = split_words(blocked_lines(lines))
     abbreviations = (
-        lexicon.where(F.col("abbreviation")).select(F.lower("word").alias("_abbr")).distinct()
+        lexicon.where(F.col("abbreviation")).agg(F.collect_set(F.lower("word"))).scalar()
     )
-    stem = F.when(
-        F.col("word").endswith("."), F.lower(F.expr("substring(word, 1, length(word) - 1)"))
-    )
-    flagged = words.withColumn("_stem", stem).join(
-        abbreviations, F.col("_stem") == F.col("_abbr"), "left"
-    )
-    flagged = flagged.select(
-        "book_id",
-        "line_no",
-        "_line_block",
-        "pos",
-        "word",
-        (F.col("word").rlike(SENTENCE_END_PATTERN) & F.col("_abbr").isNull()).alias("is_end"),
-        word_tokens("word").alias("toks"),
-    ).withColumn("n_tok", F.size("toks").cast("long"))
-    return running_sum(
-        flagged,
-        ["book_id"],
-        F.col("_line_block"),
-        [F.col("line_no"), F.col("pos")],
-        {"sent_no": F.col("is_end").cast("long"), "tok_start": F.col("n_tok")},
-    ).drop("_line_block")
 
+    def ends(word: Column) -> Column:
+        stem = F.lower(word.substr(F.lit(1), F.length(word) - 1))
+        short = word.endswith(".") & F.array_contains("_abbreviations", stem)
+        return word.rlike(SENTENCE_END_PATTERN) & ~short
 
-def split_sentences(words: DataFrame) -> DataFrame:
-    """``(book_id, sent_no, sentence)`` from numbered words."""
-    return words.groupBy("book_id", "sent_no").agg(
-        _ordered_join(["line_no", "pos"], "word").alias("sentence")
+    written = blocked_lines(lines.where(F.col("line").rlike("[^ ]")))
+    return written.withColumn("_abbreviations", abbreviations).select(
+        "book_id", "line_no", "_line_block", _cut_after(_line_words(F.col("line")), ends).alias("parts")
     )
 
 
-def tokenize_words(words: DataFrame) -> DataFrame:
-    """``(book_id, sent_no, pos, token, g)``: tokens numbered within their sentence.
+def number_parts(parts: DataFrame) -> DataFrame:
+    """Add each line's place in its book: ``sent_no`` and ``carried``.
 
-    ``g`` is the token's position in the whole book. A sentence starts after the
-    tokens of the words before it, taken from the previous sentence's last word.
+    ``sent_no`` counts the sentences that ended before the line, and ``carried`` the items
+    (words or tokens) that the sentence open at its start already has. Both are running
+    figures over lines, not words: they run inside each block of lines first, and a table
+    with one row per block carries them on. The analysed lines are stored once.
     """
-    tokens = words.select(
-        "book_id",
-        "sent_no",
-        "tok_start",
-        F.posexplode("toks").alias("_i", "token"),
-    ).withColumn("g", F.col("tok_start") + F.col("_i"))
-    starts = words.where(F.col("is_end")).select(
-        "book_id",
-        (F.col("sent_no") + 1).alias("sent_no"),
-        (F.col("tok_start") + F.col("n_tok")).alias("_sent_start"),
+    staged = store(
+        parts.select(
+            "*",
+            (F.size("parts") - 1).cast("long").alias("_ends"),
+            F.size(F.flatten("parts")).cast("long").alias("_items"),
+            F.size(F.element_at("parts", -1)).alias("_open"),
+        ),
+        "sentence_parts",
+    )
+    block = Window.partitionBy("book_id", "_line_block").orderBy("line_no")
+    before = block.rowsBetween(Window.unboundedPreceding, -1)
+    # Where the sentence that a line leaves open began, in items since the block's start.
+    opened = F.when(F.col("_ends") > 0, F.col("_seen") - F.col("_open"))
+    local = staged.withColumn(
+        "_seen", F.sum("_items").over(block.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("_opened", opened)
+
+    totals = local.groupBy("book_id", "_line_block").agg(
+        F.sum("_ends").alias("_ends"), F.sum("_items").alias("_items"), F.max("_opened").alias("_opened")
+    )
+    earlier = Window.partitionBy("book_id").orderBy("_line_block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = (
+        totals.withColumn("_items_before", F.coalesce(F.sum("_items").over(earlier), F.lit(0)))
+        .withColumn("_ends_before", F.coalesce(F.sum("_ends").over(earlier), F.lit(0)))
+        .withColumn("_opened", F.col("_opened") + F.col("_items_before"))
+        .select(
+            "book_id",
+            "_line_block",
+            "_items_before",
+            "_ends_before",
+            F.coalesce(F.max("_opened").over(earlier), F.lit(0)).alias("_opened_before"),
+        )
+    )
+    began = F.coalesce(F.col("_last_opened") + F.col("_items_before"), F.col("_opened_before"))
+    return (
+        local.withColumn("_last_opened", F.max("_opened").over(before))
+        .withColumn("_ended", F.coalesce(F.sum("_ends").over(before), F.lit(0)))
+        .join(offsets, ["book_id", "_line_block"])
+        .select(
+            "book_id",
+            "line_no",
+            "_line_block",
+            "parts",
+            (F.col("_ended") + F.col("_ends_before")).alias("sent_no"),
+            (F.col("_seen") - F.col("_items") + F.col("_items_before") - began).alias("carried"),
+        )
+    )
+
+
+def split_sentences(parts: DataFrame) -> DataFrame:
+    """``(book_id, sent_no, sentence)`` from the sentence parts of all lines."""
+    pieces = number_parts(parts).select(
+        "book_id", "line_no", "sent_no", F.posexplode("parts").alias("_i", "words")
     )
-    return tokens.join(starts, ["book_id", "sent_no"], "left").select(
+    return (
+        pieces.where(F.size("words") > 0)
+        .select(
+            "book_id",
+            (F.col("sent_no") + F.col("_i")).alias("sent_no"),
+            "line_no",
+            F.array_join("words", " ").alias("piece"),
+        )
+        .groupBy("book_id", "sent_no")
+        .agg(_ordered_join(["line_no"], "piece").alias("sentence"))
+    )
+
+
+def tokenize_words(parts: DataFrame) -> DataFrame:
+    """``(book_id, sent_no, pos, token, _line_block)``: tokens numbered within their sentence."""
+    tokens = F.transform("parts", lambda words: word_tokens(F.array_join(words, " ")))
+    per_part = number_parts(parts.withColumn("parts", tokens)).select(
+        "book_id", "_line_block", "sent_no", "carried", F.posexplode("parts").alias("_part", "tokens")
+    )
+    carried = F.when(F.col("_part") == 0, F.col("carried")).otherwise(F.lit(0))
+    return per_part.select(
+        "book_id",
+        "_line_block",
+        (F.col("sent_no") + F.col("_part")).alias("sent_no"),
+        carried.alias("_carried"),
+        F.posexplode("tokens").alias("_i", "token"),
+    ).select(
         "book_id",
         "sent_no",
-        (F.col("g") - F.coalesce(F.col("_sent_start"), F.lit(0))).cast("int").alias("pos"),
+        (F.col("_carried") + F.col("_i")).cast("int").alias("pos"),
         "token",
-        "g",
+        "_line_block",
     )
 
 
@@ -195,10 +271,8 @@ def tag_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     No letter or digit: ``.``; only digits: ``CD``; lexicon word (lower-cased): its tag;
     capitalised and seen capitalised at a position after a sentence's first token
     anywhere in the corpus: ``NNP``; suffix ``ing``/``ed``/``ly``: ``VBG``/``VBD``/``RB``;
-    otherwise ``NN``. The tokens are checkpointed first: the capitalisation
-    statistics and the tagging both read them.
+    otherwise ``NN``.
     """
-    tokens = materialize(tokens)
     lex = lexicon.groupBy(F.lower("word").alias("_lw")).agg(F.min("tag").alias("_lt"))
     capitalised = F.col("token").rlike(r"^\p{Lu}")
     seen_inside = (
@@ -232,22 +306,27 @@ def chunk_entities(tagged: DataFrame) -> DataFrame:
     """Maximal runs of ``NNP`` tokens within a sentence, numbered per book.
 
     A proper noun starts a chunk unless the token right before it in the same sentence
-    is a proper noun too; that check is a join on the unique ``(book_id, g)``. Chunk
-    numbers are a running count of starts over the book. The proper nouns, a small
-    share of all tokens, are checkpointed first because three branches read them.
+    is a proper noun too; that check is a join on the unique ``(book_id, sent_no, pos)``.
+    Chunk numbers are a running count of starts over the book. The proper nouns, a small
+    share of all tokens, are stored first because three branches read them.
     """
-    nnp = materialize(
-        tagged.where(F.col("tag") == "NNP").select("book_id", "sent_no", "pos", "token", "g")
+    nnp = store(
+        tagged.where(F.col("tag") == "NNP").select(
+            "book_id", "sent_no", "pos", "token", "_line_block"
+        ),
+        "proper_nouns",
     )
-    followers = nnp.select("book_id", (F.col("g") + 1).alias("g"), F.lit(True).alias("_after"))
-    marked = nnp.join(followers, ["book_id", "g"], "left").withColumn(
-        "_start", (F.col("pos") == 0) | F.col("_after").isNull()
+    followers = nnp.select(
+        "book_id", "sent_no", (F.col("pos") + 1).alias("pos"), F.lit(True).alias("_after")
+    )
+    marked = nnp.join(followers, ["book_id", "sent_no", "pos"], "left").withColumn(
+        "_start", F.col("_after").isNull()
     )
     numbered = running_sum(
         marked,
         ["book_id"],
-        F.shiftright("g", TOKEN_BLOCK_BITS),
-        [F.col("g")],
+        F.col("_line_block"),
+        [F.col("sent_no"), F.col("pos")],
         {"_chunks": F.col("_start").cast("long")},
         inclusive=True,
         freeze_input=False,
@@ -260,7 +339,6 @@ def chunk_entities(tagged: DataFrame) -> DataFrame:
         (F.col("_chunks") - 1).alias("chunk_no"),
         F.when(F.col("_start"), "B").otherwise("I").alias("bio"),
         F.lit("NE").alias("entity_type"),
-        "g",
     )
 
 
@@ -273,7 +351,7 @@ def extract_entities(chunks: DataFrame) -> DataFrame:
 
 def book_mentions(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """All entity mentions of all books, from raw lines and the lexicon."""
-    tokens = tokenize_words(numbered_words(lines, lexicon))
+    tokens = tokenize_words(sentence_parts(lines, lexicon))
     return extract_entities(chunk_entities(tag_tokens(tokens, lexicon)))
 
 

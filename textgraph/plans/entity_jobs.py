@@ -15,7 +15,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, lexicon = _inputs(spark, data_dir)
-    return E.tag_tokens(E.tokenize_words(E.numbered_words(lines, lexicon)), lexicon)
+    return E.tag_tokens(E.tokenize_words(E.sentence_parts(lines, lexicon)), lexicon)
 
 
 def load_book_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +36,12 @@ def reassemble_book_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_sentences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, lexicon = _inputs(spark, data_dir)
-    return E.split_sentences(E.numbered_words(lines, lexicon))
+    return E.split_sentences(E.sentence_parts(lines, lexicon))
 
 
 def tokenize_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, lexicon = _inputs(spark, data_dir)
-    return E.tokenize_words(E.numbered_words(lines, lexicon)).drop("g")
+    return E.tokenize_words(E.sentence_parts(lines, lexicon)).drop("_line_block")
 
 
 def tag_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def tag_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chunk_entities_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.chunk_entities(_tagged(spark, data_dir)).drop("g")
+    return E.chunk_entities(_tagged(spark, data_dir))
 
 
 def extract_entities_job(spark: SparkSession, data_dir: str) -> DataFrame:

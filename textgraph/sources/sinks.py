@@ -64,6 +64,11 @@ def write_table(
     return df.sparkSession.read.parquet(path)
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Keep an intermediate table that several later steps read, as compressed Parquet."""
+    return write_table(df, run_folder(df.sparkSession, name))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the shared folder now and return the frozen copy.
 
