@@ -14,6 +14,7 @@ from textgraph.plans.index_refresh import build_versioned_index, read_index, ref
 from textgraph.sources import tables
 from textgraph.streaming.messages import drain_message_stream
 from textgraph.streaming.queries import drain_query_stream, fixed_index
+from textgraph.streaming.spam_rates import drain_spam_rates
 
 SUMMARIES = [
     (1, "The robot loves the robot dog"),
@@ -66,6 +67,29 @@ def test_message_stream_matches_batch_scoring(spark):
     assert _rows(got) == _rows(expected)
 
 
+def test_late_messages_correct_the_spam_rate_of_their_hour(spark):
+    folder = tempfile.mkdtemp(prefix="textgraph-rates-")
+    # Messages made up for the test.
+    rows = [
+        (1, "win cash now", "2026-03-01 10:59:59"), (2, "lunch today", "2026-03-01 11:00:00"),
+        (3, None, "2026-03-01 11:00:00"), (4, "win cash now", None),
+        (5, "win cash now", "2026-03-01 10:00:00"), (6, "lunch", "2026-03-01 10:30:00"),
+    ]
+    messages = spark.createDataFrame(rows, "msg_id long, message string, t string").select(
+        "msg_id", F.lit("ham").alias("category"), "message", F.to_timestamp("t").alias("received_at")
+    )
+    train = spark.createDataFrame(
+        [(1, 0, ["lunch", "today"]), (2, 1, ["win", "cash"])], "msg_id long, label_idx int, terms array<string>"
+    )
+    labels = spark.createDataFrame([("ham", 0), ("spam", 1)], "label string, label_idx int")
+    model, priors = C.likelihoods(train), C.class_priors(train)
+    for part in (F.col("msg_id") <= 4, F.col("msg_id") > 4):
+        messages.where(part).write.mode("append").parquet(f"{folder}/arrivals")
+        rates = drain_spam_rates(spark, model, priors, labels, f"{folder}/arrivals", folder)
+    got = {r.hour_start.hour: (r.n, r.n_spam, round(r.share, 6)) for r in rates.collect()}
+    assert sorted(got.values()) == [(1, 0, 0.0), (3, 2, 0.666667)]
+
+
 def test_index_refresh_equals_rebuild_and_reruns_cleanly(spark):
     root = tempfile.mkdtemp(prefix="textgraph-index-")
     summaries = spark.createDataFrame(SUMMARIES, "movie_id long, summary string")

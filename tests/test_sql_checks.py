@@ -56,6 +56,10 @@ CHECKS = [
     (ej.extract_entities_job, eq.ENTITY_MENTIONS_SQL),
     (ej.entity_counts_per_book_job, eq.ENTITIES_PER_BOOK_SQL),
     (ej.approx_entity_counts_job, eq.FREQUENT_ENTITIES_SQL),
+    (ej.count_entities_by_type_job, eq.ENTITIES_BY_TYPE_SQL),
+    (ej.entity_cooccurrence_job, eq.ENTITY_PAIRS_SQL),
+    (sj.predict_movie_genres_job, sq.PREDICTED_GENRES_SQL),
+    (sj.suggest_query_corrections_job, sq.QUERY_CORRECTIONS_SQL),
     (gj.recommend_friends_all_job, gq.RECOMMENDATIONS_SQL),
     (gj.recommend_friends_sampled_job, gq.SAMPLED_RECOMMENDATION_LISTS_SQL),
     (gj.recommendation_lists_job, gq.RECOMMENDATION_LISTS_SQL),

@@ -143,26 +143,39 @@ def _cut_after(words: Column, ends: Callable[[Column], Column]) -> Column:
     return _with(words, parts)
 
 
-def sentence_parts(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``(book_id, line_no, _line_block, parts)``: each line's words, cut at sentence ends.
+def abbreviations(lexicon: DataFrame) -> Column:
+    """The lexicon's lower-cased abbreviations, a closed list of the language, as a scalar."""
+    return lexicon.where(F.col("abbreviation")).agg(F.collect_set(F.lower("word"))).scalar()
+
+
+def cut_sentences(text: Column, shortened: Column) -> Column:
+    """The words of a text in one array per sentence; the last one is unfinished or empty.
 
-    A word ends a sentence when it matches ``SENTENCE_END_PATTERN`` unless it is an
-    abbreviation of the lexicon followed by a period (``Mr.``). The last part of a line is the
-    start of a sentence that a later line continues; it may be empty. Lines without words have
-    no row. The abbreviations, a closed list of the language, enter as one scalar.
+    A word ends a sentence when it matches ``SENTENCE_END_PATTERN`` unless it is one of the
+    ``shortened`` words followed by a period (``Mr.``).
     """
-    abbreviations = (
-        lexicon.where(F.col("abbreviation")).agg(F.collect_set(F.lower("word"))).scalar()
-    )
 
     def ends(word: Column) -> Column:
         stem = F.lower(word.substr(F.lit(1), F.length(word) - 1))
-        short = word.endswith(".") & F.array_contains("_abbreviations", stem)
-        return word.rlike(SENTENCE_END_PATTERN) & ~short
+        return word.rlike(SENTENCE_END_PATTERN) & ~(
+            word.endswith(".") & F.array_contains(shortened, stem)
+        )
+
+    return _cut_after(_line_words(text), ends)
+
 
+def sentence_parts(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``(book_id, line_no, _line_block, parts)``: each line's words, cut at sentence ends.
+
+    The last part of a line is the start of a sentence that a later line continues; it may be
+    empty. Lines without words have no row.
+    """
     written = blocked_lines(lines.where(F.col("line").rlike("[^ ]")))
-    return written.withColumn("_abbreviations", abbreviations).select(
-        "book_id", "line_no", "_line_block", _cut_after(_line_words(F.col("line")), ends).alias("parts")
+    return written.withColumn("_shortened", abbreviations(lexicon)).select(
+        "book_id",
+        "line_no",
+        "_line_block",
+        cut_sentences(F.col("line"), F.col("_shortened")).alias("parts"),
     )
 
 
@@ -369,6 +382,47 @@ def rank_entities_per_book(mentions: DataFrame) -> DataFrame:
     return ranked.select("book_id", "entity", "n", "rank")
 
 
+def name_types(gazetteer: DataFrame) -> DataFrame:
+    """``(name, entity_type)``: the type most entries give a name; ties go to the smallest."""
+    votes = (
+        gazetteer.where(F.col("name").isNotNull() & F.col("entity_type").isNotNull())
+        .groupBy("name", "entity_type")
+        .agg(F.count("*").alias("n"))
+    )
+    best = F.min(F.struct((-F.col("n")).alias("n"), "entity_type"))
+    return votes.groupBy("name").agg(best["entity_type"].alias("entity_type"))
+
+
+def rank_entities_by_type(mentions: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """``(entity_type, rank, entity, n)`` with ranks restarting in every type.
+
+    An entity is looked up whole; one that no list types is ``NE``.
+    """
+    counts = mentions.groupBy("entity").agg(F.count("*").alias("n"))
+    types = name_types(gazetteer).withColumnRenamed("name", "entity")
+    typed = counts.join(types, "entity", "left").na.fill("NE", ["entity_type"])
+    ranked = rank_in_order(
+        typed, [F.col("n").desc(), F.col("entity")], partition_by=["entity_type"]
+    )
+    return ranked.select("entity_type", "rank", "entity", "n")
+
+
+def entity_pairs(mentions: DataFrame) -> DataFrame:
+    """``(book_id, entity_a, entity_b, n)``: sentences of a book that name both entities.
+
+    Pairs form inside single sentences only, and a sentence counts once for a pair.
+    """
+    named = store(mentions.select("book_id", "sent_no", "entity").distinct(), "named_in_sentence")
+    first = named.withColumnRenamed("entity", "entity_a")
+    second = named.withColumnRenamed("entity", "entity_b")
+    return (
+        first.join(second, ["book_id", "sent_no"])
+        .where(F.col("entity_a") < F.col("entity_b"))
+        .groupBy("book_id", "entity_a", "entity_b")
+        .agg(F.count("*").alias("n"))
+    )
+
+
 def frequent_entities(
     mentions: DataFrame, threshold: float = 0.00075, tracked: int = 32_768
 ) -> DataFrame:

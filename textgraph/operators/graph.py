@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from textgraph.functions.hashing import unit_hash
 from textgraph.operators.ordering import top_k
-from textgraph.sources.sinks import spread
+from textgraph.sources.sinks import spread, store
 
 DECIMAL_ID = r"^[0-9]+$"
 
@@ -201,3 +201,52 @@ def validate_friend_lists(adj: DataFrame) -> DataFrame:
             F.array_distinct(F.array_compact(F.concat("_issues", F.array(F.col("_unknown")))))
         ).alias("issues"),
     )
+
+
+def user_influence(
+    adj: DataFrame, damping: float = 0.85, tolerance: float = 0.0015, most_steps: int = 100
+) -> DataFrame:
+    """``(user_id, score)``: PageRank of every user and listed id; the scores sum to one.
+
+    A user passes ``damping`` of their score on to those they list, in equal parts; what users
+    without a list hold is spread over everybody. Steps repeat until no score changes by more
+    than ``tolerance`` of itself, which leaves every score within 1% of the exact one. Each
+    step's scores are stored, and only the largest change reaches the driver. Shares add up
+    before they are shuffled, so users listed by very many others need no special care.
+    """
+    edges = explode_edges(parse_friend_lists(adj)).distinct()
+    lists = edges.groupBy("src").agg(F.count("*").alias("listed"))
+    users = adj.select("user_id").unionByName(edges.select(F.col("dst").alias("user_id"))).distinct()
+    users = store(
+        users.where(F.col("user_id").isNotNull()).join(
+            lists.withColumnRenamed("src", "user_id"), "user_id", "left"
+        ),
+        "influence_users",
+    )
+    edges = store(edges.select(F.col("src").alias("user_id"), "dst"), "influence_edges")
+    n = users.count()
+    if not n:
+        return users.select("user_id", F.lit(0.0).alias("score"))
+    scores = users.withColumn("score", F.lit(1.0 / n))
+    for _ in range(most_steps):
+        received = (
+            edges.join(scores.select("user_id", (F.col("score") / F.col("listed")).alias("part")), "user_id")
+            .groupBy(F.col("dst").alias("user_id"))
+            .agg(F.sum("part").alias("received"))
+        )
+        idle = scores.agg(F.coalesce(F.sum(F.when(F.col("listed").isNull(), F.col("score"))), F.lit(0.0)))
+        score = F.lit((1 - damping) / n) + damping * (
+            F.coalesce("received", F.lit(0.0)) + idle.scalar() / n
+        )
+        change = F.abs(F.col("score") / F.col("before") - 1)
+        scores = store(
+            scores.withColumnRenamed("score", "before")
+            .join(received, "user_id", "left")
+            .select("user_id", "listed", "before", score.alias("score"))
+            .select("user_id", "listed", "score", change.alias("change")),
+            "influence_scores",
+        )
+        if scores.agg(F.max("change")).first()[0] <= tolerance:
+            break
+        scores = scores.drop("change")
+    return scores.select("user_id", "score")

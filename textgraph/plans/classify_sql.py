@@ -256,3 +256,11 @@ SELECT f.f AS fold, count(p.fold) AS n,
        CASE WHEN count(p.fold) = 0 THEN NULL
             ELSE count(p.fold) FILTER (WHERE p.prediction = p.label_idx) / count(p.fold) END AS accuracy
 FROM folds f LEFT JOIN cv_preds p ON p.fold = f.f GROUP BY f.f"""
+
+SPAM_RATES_SQL = f"""
+SELECT date_trunc('hour', m.received_at) AS hour_start, count(*) AS n,
+       count(*) FILTER (WHERE p.label = 'spam') AS n_spam,
+       count(*) FILTER (WHERE p.label = 'spam') / count(*) AS share
+FROM sms_messages m JOIN ({SCORED_MESSAGES_SQL}) p USING (msg_id)
+WHERE m.received_at IS NOT NULL
+GROUP BY 1"""

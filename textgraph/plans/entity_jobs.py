@@ -72,3 +72,16 @@ def entity_counts_per_book_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_entity_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, lexicon = _inputs(spark, data_dir)
     return E.frequent_entities(E.book_mentions(lines, lexicon))
+
+
+def count_entities_by_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the entities of all books within their type, as the name lists give it."""
+    lines, lexicon = _inputs(spark, data_dir)
+    gazetteer = tables.entity_gazetteer(spark, data_dir)
+    return E.rank_entities_by_type(E.book_mentions(lines, lexicon), gazetteer)
+
+
+def entity_cooccurrence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is named together: entity pairs by the sentences of a book that hold both."""
+    lines, lexicon = _inputs(spark, data_dir)
+    return E.entity_pairs(E.book_mentions(lines, lexicon))

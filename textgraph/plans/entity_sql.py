@@ -128,3 +128,26 @@ FREQUENT_ENTITIES_SQL = f"""WITH {_TOKENS},
 counts AS (SELECT entity, count(*) AS est_n FROM mentions GROUP BY entity)
 SELECT entity, est_n FROM counts
 WHERE est_n >= 0.00075 * (SELECT count(*) FROM mentions)"""
+
+ENTITIES_BY_TYPE_SQL = f"""WITH {_TOKENS},
+votes AS (
+  SELECT name, entity_type, count(*) AS v FROM entity_gazetteer
+  WHERE entity_type IS NOT NULL GROUP BY name, entity_type
+),
+types AS (
+  SELECT name, entity_type FROM votes
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY v DESC, entity_type) = 1
+),
+typed AS (
+  SELECT coalesce(any_value(t.entity_type), 'NE') AS entity_type, entity, count(*) AS n
+  FROM mentions LEFT JOIN types t ON t.name = entity GROUP BY entity
+)
+SELECT entity_type, row_number() OVER (PARTITION BY entity_type ORDER BY n DESC, entity) AS rank,
+       entity, n
+FROM typed"""
+
+ENTITY_PAIRS_SQL = f"""WITH {_TOKENS},
+named AS (SELECT DISTINCT book_id, sent_no, entity FROM mentions)
+SELECT a.book_id, a.entity AS entity_a, b.entity AS entity_b, count(*) AS n
+FROM named a JOIN named b ON a.book_id = b.book_id AND a.sent_no = b.sent_no AND a.entity < b.entity
+GROUP BY ALL"""

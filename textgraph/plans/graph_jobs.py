@@ -82,3 +82,8 @@ def validate_friend_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
     written = write_table(report, f"{folder}/report")
     write_table(written.where(F.size("issues") > 0), f"{folder}/quarantine")
     return written
+
+
+def rank_influential_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence of every user, to suggest someone to users without recommendations."""
+    return G.user_influence(tables.friend_lists(spark, data_dir))

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textgraph.operators import genres as G
 from textgraph.operators import search as S
+from textgraph.operators import suggest
 from textgraph.sources import tables
 from textgraph.sources.sinks import materialize, run_folder, write_table
 
@@ -234,3 +236,32 @@ def search_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the batch and write one formatted report per query."""
     folder, queries, hits, routes = _answered(spark, data_dir, "search_report")
     return write_table(S.search_report(queries, hits, routes), f"{folder}/report")
+
+
+def suggest_query_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest known term for each query term that no plot holds."""
+    df_table = materialize(
+        S.document_frequency(S.term_frequency(tables.plot_summaries(spark, data_dir)))
+    )
+    return suggest.suggest_corrections(tables.search_queries(spark, data_dir), df_table)
+
+
+def search_snippets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the batch and show the best matching sentence of every hit."""
+    folder, queries, hits, _ = _answered(spark, data_dir, "search_snippets")
+    return suggest.hit_snippets(
+        write_table(hits, f"{folder}/hits"),
+        queries,
+        tables.plot_summaries(spark, data_dir),
+        tables.tag_lexicon(spark, data_dir),
+    )
+
+
+def predict_movie_genres_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a genre model of the labelled plots and apply it to those without a genre."""
+    tf = materialize(S.term_frequency(tables.plot_summaries(spark, data_dir)))
+    genres = G.movie_genres(tables.movie_metadata(spark, data_dir))
+    counts, priors = G.fit_genres(tf, genres)
+    folder = run_folder(spark, "genre_model")
+    counts, priors = write_table(counts, f"{folder}/counts"), write_table(priors, f"{folder}/priors")
+    return G.predict_genres(tf.join(genres, "movie_id", "left_anti"), counts, priors)

@@ -216,3 +216,40 @@ unknown AS (
 SELECT q.query_id, r.route, coalesce(k.terms, []) AS known_terms, coalesce(u.terms, []) AS unknown_terms
 FROM search_queries q JOIN routes r USING (query_id)
 LEFT JOIN known k USING (query_id) LEFT JOIN unknown u USING (query_id)"""
+
+
+PREDICTED_GENRES_SQL = f"""WITH {_CORPUS},
+genres AS (
+  SELECT DISTINCT movie_id, genre FROM (SELECT movie_id, unnest(genres) AS genre FROM movie_metadata)
+  WHERE genre IS NOT NULL
+),
+examples AS (SELECT * FROM tf JOIN genres USING (movie_id)),
+counts AS (SELECT genre, term, sum(tf) AS n FROM examples GROUP BY genre, term),
+seen AS (SELECT DISTINCT term FROM examples),
+sizes AS (
+  SELECT genre, count(DISTINCT movie_id) AS m, sum(tf) AS t FROM examples GROUP BY genre
+),
+scores AS (
+  SELECT d.movie_id, s.genre,
+         any_value(ln(s.m / (SELECT sum(m) FROM sizes))) + coalesce(sum(CASE WHEN k.term IS NOT NULL THEN
+           d.tf * ln((coalesce(c.n, 0) + 1) / (s.t + (SELECT count(*) FROM seen))) END), 0) AS score
+  FROM tf d CROSS JOIN sizes s
+  LEFT JOIN seen k ON k.term = d.term
+  LEFT JOIN counts c ON c.term = d.term AND c.genre = s.genre
+  WHERE d.movie_id NOT IN (SELECT movie_id FROM genres)
+  GROUP BY d.movie_id, s.genre
+)
+SELECT movie_id, genre, score FROM scores
+QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY round(score, 6) DESC, genre) = 1"""
+
+QUERY_CORRECTIONS_SQL = f"""WITH {_QUERIES},
+unknown AS (
+  SELECT DISTINCT query_id, term FROM q_terms WHERE term NOT IN (SELECT term FROM dfs)
+),
+close AS (
+  SELECT u.term, dfs.term AS suggestion, levenshtein(u.term, dfs.term) AS distance, df
+  FROM (SELECT DISTINCT term FROM unknown) u, dfs WHERE levenshtein(u.term, dfs.term) <= 2
+  QUALIFY row_number() OVER (PARTITION BY u.term ORDER BY distance, df DESC, suggestion) = 1
+)
+SELECT query_id, term, suggestion, CAST(distance AS INTEGER) AS distance, df
+FROM unknown LEFT JOIN close USING (term)"""

@@ -78,6 +78,14 @@ PLOT_UPDATES = T.StructType(
     ]
 )
 
+ENTITY_GAZETTEER = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("entity_type", T.StringType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "book_lines": BOOK_LINES,
     "plot_summaries": PLOT_SUMMARIES,
@@ -87,6 +95,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "sms_messages": SMS_MESSAGES,
     "tag_lexicon": TAG_LEXICON,
     "plot_updates": PLOT_UPDATES,
+    "entity_gazetteer": ENTITY_GAZETTEER,
 }
 
 
@@ -125,3 +134,7 @@ def plot_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tag_lexicon")
+
+
+def entity_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "entity_gazetteer")
