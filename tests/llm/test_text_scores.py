@@ -131,6 +131,29 @@ def test_reconciling_unites_pieces_and_resolves_conflicts():
     assert pii.reconcile(text, [pii.Span(0, 5, 8)], pieces) == [pii.Span(0, 5, 8)]
 
 
+def test_the_choice_among_conflicts_covers_most():
+    rng = random.Random(6)
+    for _ in range(200):
+        spans = [pii.Span(rng.randrange(4), a, a + rng.randint(1, 9)) for a in rng.choices(range(30), k=rng.randint(0, 8))]
+        best = 0
+        for mask in range(1 << len(spans)):
+            some = sorted((s for i, s in enumerate(spans) if mask >> i & 1), key=lambda s: s.start)
+            if all(a.end <= b.start for a, b in zip(some, some[1:])):
+                best = max(best, sum(s.end - s.start for s in some))
+        chosen = sorted(pii._most_covering(spans), key=lambda s: s.start)
+        assert all(a.end <= b.start for a, b in zip(chosen, chosen[1:]))
+        assert sum(s.end - s.start for s in chosen) == best
+
+
+def test_a_text_of_very_many_spans_is_reconciled():
+    # Numbers made up for the test: every second one is regular, the others are disguised.
+    one = "+1 (312) 555-0175 or (312) 555-0175 "
+    text = one * 60_000
+    fixed = pii.pattern_spans(text)
+    found = [pii.Span(3, i * len(one) + 21, (i + 1) * len(one) - 1) for i in range(60_000)]
+    assert len(pii.reconcile(text, fixed, fixed + found)) == 120_000
+
+
 def test_license_passages_against_all_pairs(spark, odd_docs):
     rng = random.Random(5)
     index = licenses.LicenseIndex()

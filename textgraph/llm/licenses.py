@@ -9,6 +9,7 @@ rules most templates out before any pairs are compared.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
@@ -97,12 +98,14 @@ class LicenseIndex:
             return []
         taken: list[tuple[int, int, int, float]] = []
         for dice, n, first, end in sorted(found, key=lambda x: (-x[0], -len(self.pairs[x[1]]), x[1], x[2])):
-            if all(end <= a or first >= b for a, b, _, _ in taken):
-                taken.append((first, end, n, dice))
+            place = bisect_left(taken, (first,))
+            free = place == 0 or taken[place - 1][1] <= first
+            if free and (place == len(taken) or end <= taken[place][0]):
+                taken.insert(place, (first, end, n, dice))
         spans = [m.span() for m in _WORD.finditer(text.lower() if len(text.lower()) == len(text) else text)]
         return [
             Match(self.templates[n][0], dice, spans[first][0], spans[end - 1][1])
-            for first, end, n, dice in sorted(taken)
+            for first, end, n, dice in taken
             if end <= len(spans)
         ]
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -235,21 +236,50 @@ def reconcile(text: str, fixed: list[Span], found: list[Span]) -> list[Span]:
         if united and united[-1].kind == span.kind and span.start < united[-1].end:
             span = Span(span.kind, united[-1].start, max(span.end, united.pop().end))
         united.append(span)
+    starts, ends = _cover(fixed)
     trimmed = []
     for kind, start, end in united:
         piece = text[start:end]
         start, end = start + len(piece) - len(piece.lstrip()), end - len(piece) + len(piece.rstrip())
-        clear = all(end <= s.start or start >= s.end for s in fixed)
+        following = bisect_right(ends, start)
+        clear = following == len(ends) or end <= starts[following]
         if clear and _plausible(kind, text[start:end]):
             trimmed.append(Span(kind, start, end))
-    trimmed.sort(key=lambda s: s.end)
-    ends = [s.end for s in trimmed]
-    best: list[tuple[int, list[Span]]] = [(0, [])]
-    for n, span in enumerate(trimmed):
-        free = int(np.searchsorted(ends[:n], span.start, "right"))
-        taken = (best[free][0] + span.end - span.start, [*best[free][1], span])
-        best.append(max(best[-1], taken, key=lambda x: x[0]))
-    return sorted([*fixed, *best[-1][1]])
+    return sorted([*fixed, *_most_covering(trimmed)])
+
+
+def _cover(spans: list[Span]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that ``spans`` cover together, in order."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for _, start, end in sorted(spans, key=lambda s: s.start):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
+def _most_covering(spans: list[Span]) -> list[Span]:
+    """Spans that don't overlap and cover the most characters."""
+    spans = sorted(spans, key=lambda s: s.end)
+    ends = [s.end for s in spans]
+    covered, before = [0], []
+    for n, span in enumerate(spans):
+        free = bisect_right(ends, span.start, 0, n)
+        gain = covered[free] + span.end - span.start
+        before.append(free if gain > covered[-1] else None)
+        covered.append(max(covered[-1], gain))
+    chosen, n = [], len(spans)
+    while n:
+        free = before[n - 1]
+        if free is None:
+            n -= 1
+        else:
+            chosen.append(spans[n - 1])
+            n = free
+    return chosen
 
 
 def find_spans(tagger: Tagger | None, texts: list[str | None]) -> list[tuple[list[Span], list[Span]]]:
