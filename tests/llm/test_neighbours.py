@@ -115,6 +115,18 @@ def test_near_vectors_match_brute_force(spark, monkeypatch, shard, tile):
     assert all(rows[i].n_links == 0 and rows[i].kept for i in range(9001, 9007))
 
 
+def test_links_between_dense_groups_are_found(spark):
+    rng, dims = np.random.default_rng(8), 16
+    axes = np.eye(dims)
+    beside = 0.984 * axes[1] + np.sqrt(1 - 0.984**2) * axes[2]
+    middles = np.repeat([axes[0], axes[1], beside], [300, 60, 60], axis=0)
+    points = middles + rng.normal(scale=1e-4, size=middles.shape)
+    rows = [(i, p.tolist(), 1) for i, p in enumerate(points)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_duplicate_vectors(frame).collect()}
+    assert got == {i: (299, 0) if i < 300 else (119, 300) for i in range(420)}
+
+
 def test_near_vectors_of_an_empty_table(spark):
     _, frame = _vectors(spark, np.random.default_rng(3))
     assert near_vectors.near_duplicate_vectors(frame.limit(0)).count() == 0

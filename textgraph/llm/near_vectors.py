@@ -4,12 +4,14 @@ Vectors of one label are dealt to overlapping shards around cluster centres. Eac
 its members to near ones, leaving out links that a shorter detour replaces (robust pruning).
 The link lists of a vector from all its shards are then united, and every vector is searched
 for from the shard's medoid: a greedy walk with a bounded beam that opens up to everything
-within range once it gets there. What the searches reach is verified with exact cosines.
+within range once it gets there. What the searches reach forms groups. A walk can miss a dense
+group whose links all stay inside it, so the groups are then compared with each other block by
+block, and those with a link between them are united. Links are verified with exact cosines.
 
 Identical vectors are merged first. Inside a dense group links are counted, and only those
 that hold the group together are passed on. A shard with more than ``TILE`` members is
-compared in tiles. A sample of vectors is audited against brute force, and the shards overlap
-more, up to full certainty, if recall is below ``RECALL``.
+compared in tiles. Shards overlap so far that both ends of every link meet in the home shard
+of each, so no link is lost between them.
 """
 
 from __future__ import annotations
@@ -29,8 +31,6 @@ SHARD = 2_048
 TILE = 8_192
 MOST_CENTRES = 32_768
 SAMPLE = 40_000
-AUDITED = 200
-RECALL = 0.995
 CANDIDATES, DEGREE, DETOUR = 48, 24, 1.2
 BEAM, STEPS, AT_ONCE = 16, 40, 1_024
 
@@ -105,8 +105,8 @@ def search_graph(points: np.ndarray, links: np.ndarray, reach: float) -> np.ndar
     return np.hstack([*pairs, np.stack([at[near], other[near]])])
 
 
-def _groups(n: int, pairs: np.ndarray) -> list[np.ndarray]:
-    """Rows connected by ``pairs``, in groups of two or more."""
+def _lowest(n: int, pairs: np.ndarray) -> np.ndarray:
+    """For each of ``n`` rows the smallest row that ``pairs`` connect it with."""
     lowest = np.arange(n)
     while True:
         new = lowest.copy()
@@ -114,8 +114,19 @@ def _groups(n: int, pairs: np.ndarray) -> list[np.ndarray]:
         np.minimum.at(new, pairs[1], lowest[pairs[0]])
         new = new[new]
         if (new == lowest).all():
-            break
+            return lowest
         lowest = new
+
+
+def linked_groups(points: np.ndarray, pairs: np.ndarray) -> list[np.ndarray]:
+    """Rows connected by ``pairs`` or by any link between them, in groups of two or more."""
+    lowest = _lowest(len(points), pairs)
+    for start in range(0, len(points), AT_ONCE):
+        own = lowest[start : start + AT_ONCE]
+        missed = points[start : start + AT_ONCE] @ points.T >= LEAST_COSINE
+        at, other = np.nonzero(missed & (own[:, None] != lowest[None]))
+        if len(at):
+            lowest = _lowest(len(points), np.stack([own[at], lowest[other]]))[lowest]
     order = lowest.argsort(kind="stable")
     cuts = np.flatnonzero(np.diff(lowest[order])) + 1
     return [g for g in np.split(order, cuts) if len(g) > 1]
@@ -141,7 +152,7 @@ def _verify(members: pa.Table) -> pa.Table:
         links[i, : len(near)] = near
     counts = np.zeros(len(ids), np.int64)
     ends: list[tuple[int, int]] = []
-    for group in _groups(len(ids), search_graph(points, links, 2.25 * (2 - 2 * LEAST_COSINE))):
+    for group in linked_groups(points, search_graph(points, links, 2.25 * (2 - 2 * LEAST_COSINE))):
         mine = points[group]
         for start in range(0, len(group), AT_ONCE):
             some = group[start : start + AT_ONCE]
@@ -252,33 +263,6 @@ def _linked(distinct: DataFrame, centres: dict[int, np.ndarray], margin: float)
     )
 
 
-def recall(distinct: DataFrame, counts: DataFrame, total: int) -> float:
-    """Share of the true links that ``counts`` has, for about ``AUDITED`` vectors."""
-    some = hashed_share(distinct, total, AUDITED)
-    queries = some.select("vec_id", "label", "embedding").toArrow()
-    if not len(queries):
-        return 1.0
-    ids, labels = queries["vec_id"].to_numpy(), queries["label"].to_numpy()
-    points = _unit(matrix(queries["embedding"]))
-
-    def compare(batches):
-        for b in batches:
-            if len(b):
-                cosines = points @ _unit(matrix(b["embedding"])).T
-                true = (cosines >= LEAST_COSINE) & (labels[:, None] == b["label"].to_numpy()[None])
-                true &= ids[:, None] != b["vec_id"].to_numpy()[None]
-                n = pa.array(true @ b["copies"].to_numpy())
-                yield pa.RecordBatch.from_arrays([pa.array(ids), n], ["vec_id", "true"])
-
-    truth = distinct.mapInArrow(compare, "vec_id long, true long").groupBy("vec_id").agg(
-        F.sum("true").alias("true")
-    )
-    found = truth.join(counts, "vec_id", "left").agg(
-        F.sum("true").alias("true"), F.sum(F.coalesce(F.least("links", "true"), F.lit(0))).alias("found")
-    ).first()
-    return found["found"] / found["true"] if found["true"] else 1.0
-
-
 def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``LEAST_COSINE``.
 
@@ -300,14 +284,10 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     distinct = materialize(
         first.join(fit.drop("k1", "k2"), F.col("first") == F.col("vec_id")).drop("first", "k1", "k2")
     )
-    total = distinct.count()
-    centres = _centres(distinct)
-    sure = float(np.sqrt(2 - 2 * LEAST_COSINE))  # no link crosses a border from further away
-    for margin in (sure / 2, sure):
-        found = _linked(distinct, centres, margin)
-        counts = found.where("links IS NOT NULL").groupBy("vec_id").agg(F.sum("links").alias("links"))
-        if not centres or margin == sure or recall(distinct, counts, total) >= RECALL:
-            break
+    # no link crosses a border from further away; the rest is room for rounding
+    margin = float(np.sqrt(2 - 2 * LEAST_COSINE)) + 1e-9
+    found = _linked(distinct, _centres(distinct), margin)
+    counts = found.where("links IS NOT NULL").groupBy("vec_id").agg(F.sum("links").alias("links"))
     links = found.where("other IS NOT NULL").select(F.col("vec_id").alias("src"), F.col("other").alias("dst"))
     groups = connected_components(links)
     named = (
