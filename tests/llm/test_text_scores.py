@@ -165,3 +165,9 @@ def test_license_passages_against_all_pairs(spark, odd_docs):
     assert index.scan("the license of the software and the warranty") == []
     rows = licenses.scan_licenses(odd_docs).collect()
     assert len(rows) == 7 and all(r.licenses == [] for r in rows)
+
+
+def test_license_places_after_letters_that_grow_in_lower_case():
+    notice = "Released under the MIT License"
+    text = f"İstanbul İzmir İznik. {notice}"
+    assert [(m.license, text[m.start : m.end]) for m in licenses.LicenseIndex().scan(text)] == [("MIT", notice)]

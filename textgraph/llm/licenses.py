@@ -36,6 +36,11 @@ class Match(NamedTuple):
     end: int
 
 
+def _words(text: str) -> list[str]:
+    """Lower-cased after the split: lower case can be longer, and would then split a word."""
+    return [w.lower() for w in _WORD.findall(text)]
+
+
 class LicenseIndex:
     """Word pairs of all templates, by pair."""
 
@@ -47,7 +52,7 @@ class LicenseIndex:
 
     @cached_property
     def pairs(self) -> list[set[tuple[str, str]]]:
-        words = [_WORD.findall(text.lower()) for _, text in self.templates]
+        words = [_words(text) for _, text in self.templates]
         return [set(zip(w, w[1:])) for w in words]
 
     @cached_property
@@ -90,7 +95,7 @@ class LicenseIndex:
 
     def scan(self, text: str | None) -> list[Match]:
         """Licence passages of a whole text, best first where they overlap, in text order."""
-        words, known = _WORD.findall((text or "").lower()), self.words
+        words, known = _words(text or ""), self.words
         hits = [i for i, w in enumerate(words) if w in known]
         marks = [i for i, j in zip(hits, hits[1:]) if j == i + 1]
         found = self._passages(words, marks)
@@ -102,11 +107,10 @@ class LicenseIndex:
             free = place == 0 or taken[place - 1][1] <= first
             if free and (place == len(taken) or end <= taken[place][0]):
                 taken.insert(place, (first, end, n, dice))
-        spans = [m.span() for m in _WORD.finditer(text.lower() if len(text.lower()) == len(text) else text)]
+        spans = [m.span() for m in _WORD.finditer(text)]
         return [
             Match(self.templates[n][0], dice, spans[first][0], spans[end - 1][1])
             for first, end, n, dice in taken
-            if end <= len(spans)
         ]
 
 
