@@ -171,3 +171,18 @@ def test_license_places_after_letters_that_grow_in_lower_case():
     notice = "Released under the MIT License"
     text = f"İstanbul İzmir İznik. {notice}"
     assert [(m.license, text[m.start : m.end]) for m in licenses.LicenseIndex().scan(text)] == [("MIT", notice)]
+
+
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("Released under the MIT License. See the file under the docs folder.", ["MIT"]),
+        (
+            "Released under the MIT License. Licensed under the Apache License, Version 2.0.",
+            ["MIT", "Apache-2.0"],
+        ),
+        ("Released under the MIT License. Released under the MIT License.", ["MIT", "MIT"]),
+    ],
+)
+def test_short_notices_in_other_prose(text, names):
+    assert [m.license for m in licenses.LicenseIndex().scan(text)] == names

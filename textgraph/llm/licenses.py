@@ -1,9 +1,11 @@
 """Licence scans: passages compared with licence templates by Dice coefficient.
 
 Texts and templates are normalised to lower-case words. An inverted index from word pair to
-template marks where a text shares pairs with a template; marks close together form a passage. A
-passage much shorter or longer than a template can't reach the least coefficient, so its size
-rules most templates out before any pairs are compared.
+template marks where a text shares pairs with a template; marks close together form a run. A run
+that shares too few pairs can't reach the least coefficient, which rules most templates out. In
+the others parts are tried from every place where shared pairs or the template's own words begin,
+up to the size at which the coefficient can't be reached any more, so words around a notice don't
+hide it.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -55,6 +58,10 @@ class LicenseIndex:
         words = [_words(text) for _, text in self.templates]
         return [set(zip(w, w[1:])) for w in words]
 
+    @cached_property
+    def openings(self) -> list[tuple[str, ...]]:
+        return [tuple(_words(text)[:2]) for _, text in self.templates]
+
     @cached_property
     def by_pair(self) -> dict[tuple[str, str], list[int]]:
         index = defaultdict(list)
@@ -67,34 +74,57 @@ class LicenseIndex:
     def words(self) -> set[str]:
         return {w for pair in self.by_pair for w in pair}
 
-    def _passages(self, words: list[str], marks: list[int]) -> list[tuple[float, int, int, int]]:
-        """Passages as (Dice coefficient, template, first word, end word)."""
+    def _passages(self, words: list[str], marks: list[int]) -> list[tuple[int, float, int, int, int]]:
+        """Passages as (shared pairs, Dice coefficient, template, first word, end word)."""
         places = defaultdict(list)
         for i in marks:
             for n in self.by_pair.get((words[i], words[i + 1]), ()):
                 places[n].append(i)
         found = []
         for n, own in places.items():
+            # a passage has at least the pairs it shares
+            least = self.least * len(self.pairs[n]) / (2 - self.least)
             start = 0
             for i in range(1, len(own) + 1):
                 if i < len(own) and own[i] - own[i - 1] <= GAP:
                     continue
-                first, end = own[start], own[i - 1] + 2
+                run = own[start:i]
                 start = i
-                size, least = len(self.pairs[n]), self.least
-                # shared pairs are at most those of the smaller side
-                if 2 * min(end - first - 1, size) < least * size:
-                    continue
-                passage = set(zip(words[first : end - 1], words[first + 1 : end]))
-                if 2 * min(len(passage), size) < least * (len(passage) + size):
-                    continue
-                dice = 2 * len(passage & self.pairs[n]) / (len(passage) + size)
-                if dice >= least:
-                    found.append((dice, n, first, end))
+                if len(run) >= least and len({(words[x], words[x + 1]) for x in run}) >= least:
+                    found += self._parts(words, n, run[0], run[-1])
+        return found
+
+    def _parts(self, words: list[str], n: int, first: int, last: int) -> list[tuple[int, float, int, int, int]]:
+        """The best passage from each beginning between the pairs at ``first`` and ``last``.
+
+        A pair whose predecessor is shared too is no beginning, as the longer passage is at least
+        as good, unless the template opens with it: there a second copy may follow the first.
+        """
+        pairs, found = self.pairs[n], []
+        most = int(len(pairs) * (2 - self.least) / self.least + 1e-9)
+        following: dict[tuple[str, str], int] = {}  # the next place of each pair, the nearest last
+        for i in range(last, first - 1, -1):
+            pair = words[i], words[i + 1]
+            following.pop(pair, None)
+            following[pair] = i
+            inside = i > first and (words[i - 1], words[i]) in pairs
+            if pair not in pairs or (inside and pair != self.openings[n]):
+                continue
+            shared, best = 0, (0.0, 0, 0)
+            for size, other in enumerate(islice(reversed(following), most), 1):
+                if other in pairs:
+                    shared += 1
+                    best = max(best, (2 * shared / (size + len(pairs)), shared, following[other] + 2))
+            if best[0] >= self.least:
+                found.append((best[1], best[0], n, i, best[2]))
         return found
 
     def scan(self, text: str | None) -> list[Match]:
-        """Licence passages of a whole text, best first where they overlap, in text order."""
+        """Licence passages of a whole text, in text order.
+
+        Where passages overlap, the one that shares the most pairs with its template stays, so a
+        short notice inside a longer one doesn't replace it.
+        """
         words, known = _words(text or ""), self.words
         hits = [i for i, w in enumerate(words) if w in known]
         marks = [i for i, j in zip(hits, hits[1:]) if j == i + 1]
@@ -102,7 +132,7 @@ class LicenseIndex:
         if not found:
             return []
         taken: list[tuple[int, int, int, float]] = []
-        for dice, n, first, end in sorted(found, key=lambda x: (-x[0], -len(self.pairs[x[1]]), x[1], x[2])):
+        for _, dice, n, first, end in sorted(found, key=lambda x: (-x[0], -x[1], *x[2:])):
             place = bisect_left(taken, (first,))
             free = place == 0 or taken[place - 1][1] <= first
             if free and (place == len(taken) or end <= taken[place][0]):
