@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from textgraph.llm import near_vectors, simhash
+from textgraph.llm import near_vectors, neighbours, simhash
 from textgraph.llm.components import connected_components
 from textgraph.llm.neighbours import nearest_neighbours
 
@@ -156,3 +156,15 @@ def test_few_candidates_are_all_returned(spark):
     frame = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(4)], "vec_id long, embedding array<double>")
     rows = nearest_neighbours(frame, F.col("vec_id") == 0).collect()
     assert [(r["rank"], r.vec_id, r.score) for r in sorted(rows, key=lambda r: r["rank"])] == [(1, 1, 1.0), (2, 2, 2.0), (3, 3, 3.0)]
+
+
+def test_rare_vectors_beside_large_groups_of_copies_get_all_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "lists_to_probe", lambda *_: 1)
+    rng = np.random.default_rng(9)
+    copies = np.repeat(rng.normal(size=(20, 8)), 100, axis=0)
+    copies += rng.normal(scale=1e-3, size=copies.shape)
+    points = np.vstack([copies, 50 * rng.normal(size=(12, 8))])
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(frame, F.col("vec_id") >= 1990).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(1990, 2012), 10)

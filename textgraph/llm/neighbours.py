@@ -7,8 +7,9 @@ distance with the best results so far: a candidate whose full distance is almost
 large is abandoned. Survivors are measured exactly on the original vectors.
 
 The centres are fitted on a bounded sample, and the number of probed lists is the one that
-finds ``RECALL`` of the true neighbours in it. Every vector is indexed. Lists and their
-queries are split into tiles, so no task holds more than a tile however large a list is.
+finds ``RECALL`` of the true neighbours in it. A query whose lists hold too few vectors probes
+further ones until it has enough candidates. Every vector is indexed. Lists and their queries are
+split into tiles, so no task holds more than a tile however large a list is.
 """
 
 from __future__ import annotations
@@ -73,10 +74,11 @@ def _tile_search(rotation: np.ndarray, k: int):
             ids, rows = vectors["vec_id"].to_numpy(), matrix(vectors["embedding"])
             turned = rows @ rotation
             for query_id, query in zip(queries["query_id"].to_numpy(), matrix(queries["query"])):
-                first = ((rows[: 8 * k] - query) ** 2).sum(1)
-                first = first[ids[: 8 * k] != query_id]
+                lead = np.flatnonzero(ids[: 8 * k] != query_id)
+                first = ((rows[lead] - query) ** 2).sum(1)
                 alive = scan(query @ rotation, turned, k, first)
-                alive = alive[ids[alive] != query_id]
+                # the best of the leading rows stay, so chance never leaves fewer than k
+                alive = np.union1d(alive[ids[alive] != query_id], lead[first.argsort()[:k]])
                 score = np.sqrt(((rows[alive] - query) ** 2).sum(1))
                 best = np.lexsort((ids[alive], score))[:k]
                 found[0].append(np.full(len(best), query_id))
@@ -89,13 +91,20 @@ def _tile_search(rotation: np.ndarray, k: int):
     return search
 
 
-def _nearest_lists(centres: np.ndarray, count: int, embedding: Column) -> Column:
+def _nearest_lists(
+    centres: np.ndarray, count: int, embedding: Column, sizes: np.ndarray | None = None, least: int = 0
+) -> Column:
+    """The ``count`` nearest lists, and further ones until they hold ``least`` vectors by ``sizes``."""
+
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def nearest(rows: pa.Array) -> pa.Array:
         if not len(rows):
             return pa.array([], pa.list_(pa.int32()))
         order = np.argsort(squared_distances(matrix(rows), centres), axis=1, kind="stable")
-        return pa.array(list(order[:, :count].astype(np.int32)), pa.list_(pa.int32()))
+        counts = np.full(len(order), count)
+        if sizes is not None:
+            counts = np.maximum(counts, (sizes[order].cumsum(1) < least).sum(1) + 1)
+        return pa.array([o[:n] for o, n in zip(order.astype(np.int32), counts)], pa.list_(pa.int32()))
 
     return nearest(embedding)
 
@@ -125,8 +134,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
     rotation = np.linalg.qr(np.random.default_rng(11).normal(size=(top["dims"],) * 2))[0]
 
     dealt = rows.withColumn("list", F.element_at(_nearest_lists(centres, 1, F.col("embedding")), 1))
+    sizes = np.zeros(len(centres), np.int64)
+    for r in dealt.groupBy("list").agg(F.count("*").alias("n")).collect():  # MOST_LISTS rows at most
+        sizes[r["list"]] = r["n"]
+    # a query is in a list itself, so k others need one vector more
     probing = rows.where("_query").withColumn(
-        "list", F.explode(_nearest_lists(centres, probes, F.col("embedding")))
+        "list", F.explode(_nearest_lists(centres, probes, F.col("embedding"), sizes, k + 1))
     )
     parts = (
         dealt.groupBy("list").agg(F.ceil(F.count("*") / TILE_VECTORS).cast("int").alias("parts"))
