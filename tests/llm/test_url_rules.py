@@ -55,3 +55,12 @@ def test_rules_match_as_subsets(spark):
     baskets = spark.createDataFrame([(["a"],), (["a", "b", "d"],), (["b"],), (["a", "c"],)], "tokens array<string>")
     got = {tuple(r.tokens): r.verdict for r in url_rules.match_rules(baskets, frame).collect()}
     assert got == {("a",): "allow", ("a", "b", "d"): "block", ("a", "c"): "block"}
+
+
+def test_every_frequent_host_can_make_a_rule(spark):
+    hosts = [(f"{kind}{i}", kind) for i in range(20) for kind in ("good", "bad")]
+    given = tuple(url_rules.HostRule(f"{h}.com", "/", "allow" if k == "good" else "block") for h, k in hosts)
+    urls = [f"http://{h}.com/{n}" for h, _ in hosts for n in range(5)] + [f"http://{h}.org/1" for h, _ in hosts]
+    pages = spark.createDataFrame([(i, u, "own") for i, u in enumerate(urls)], PAGES)
+    rows = {r.page_id: r.verdict for r in url_rules.judge_urls(pages, given).collect()}
+    assert [rows[200 + i] for i in range(40)] == ["allow" if k == "good" else "block" for _, k in hosts]

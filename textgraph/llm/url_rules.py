@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 
 from textgraph.operators.ordering import top_k
 
-#: Tokens that rules may use: the most telling ones. It also bounds the distinct token
-#: combinations (and so every table joined by broadcast) at two to this power.
-MOST_TOKENS = 14
 LEAST_SUPPORT = 0.002
 LEAST_CONFIDENCE = 0.6
 ALLOW, BLOCK = "allow", "block"
@@ -79,17 +76,15 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     return F.filter(tokens, lambda x: ~x.isin("host:", "path:"))
 
 
-def telling_tokens(labelled: DataFrame) -> list[str]:
-    """The ``MOST_TOKENS`` tokens whose pages differ most from the usual share of blocks."""
-    blocked = (F.col("verdict") == BLOCK).cast("double")
-    usual = labelled.agg(F.avg(blocked).alias("usual"), F.count("*").alias("total"))
-    counts = labelled.select(F.explode("tokens").alias("token"), blocked.alias("blocked")).groupBy(
-        "token"
-    ).agg(F.avg("blocked").alias("share"), F.count("*").alias("n"))
-    scored = counts.join(F.broadcast(usual)).where(F.col("n") >= LEAST_SUPPORT * F.col("total"))
-    strength = F.abs(F.col("share") - F.col("usual")) * F.sqrt("n")
-    best = scored.orderBy(F.desc(strength), "token").limit(MOST_TOKENS)
-    return [r["token"] for r in best.select("token").collect()]
+def frequent_tokens(labelled: DataFrame) -> list[str]:
+    """All tokens that reach ``LEAST_SUPPORT``; no rule can hold any other.
+
+    Their number is at most that of the tokens in a usual URL, divided by the support.
+    """
+    total = labelled.agg(F.count("*").alias("total"))
+    counts = labelled.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"))
+    frequent = counts.join(F.broadcast(total)).where(F.col("n") >= LEAST_SUPPORT * F.col("total"))
+    return sorted(r["token"] for r in frequent.select("token").collect())
 
 
 def mine_rules(labelled: DataFrame) -> DataFrame:
@@ -160,14 +155,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[HostRule] = HOST_RULES) -> Data
         given_rule(F.col("host"), F.col("path"), rules).alias("given"),
     )
     labelled = parts.where("given IS NOT NULL").select("tokens", F.col("given.verdict").alias("verdict"))
-    telling = F.array(*[F.lit(t) for t in telling_tokens(labelled)]).cast("array<string>")
-    known = F.array_sort(F.array_intersect("tokens", telling))
+    frequent = F.array(*[F.lit(t) for t in frequent_tokens(labelled)]).cast("array<string>")
+    known = F.array_sort(F.array_intersect("tokens", frequent))
     mined = mine_rules(labelled.select(known.alias("tokens"), "verdict"))
     usual = labelled.groupBy("verdict").count().orderBy(F.desc("count"), "verdict").limit(1)
     usual = usual.agg(F.coalesce(F.first("verdict"), F.lit(ALLOW)).alias("usual"))
     open_parts = parts.select("page_id", "host", "path", "given", known.alias("tokens"))
     baskets = open_parts.where("given IS NULL").select("tokens").distinct()
-    verdicts = F.broadcast(match_rules(baskets, mined).withColumnRenamed("verdict", "mined"))
+    verdicts = match_rules(baskets, mined).withColumnRenamed("verdict", "mined")
     return (
         open_parts.join(verdicts, "tokens", "left")
         .join(F.broadcast(usual))
