@@ -186,3 +186,10 @@ def test_license_places_after_letters_that_grow_in_lower_case():
 )
 def test_short_notices_in_other_prose(text, names):
     assert [m.license for m in licenses.LicenseIndex().scan(text)] == names
+
+
+def test_email_addresses_in_words():
+    # Addresses made up for the test.
+    texts = ["Ask anna at example dot org today", "ANN DOT LEE AT MAIL DOT EXAMPLE DOT COM", "a dot at the end", " " * 100_000]
+    found = [[t[s.start : s.end] for s in spans] for t, (_, spans) in zip(texts, pii.find_spans(None, texts))]
+    assert found == [["anna at example dot org"], [texts[1]], [], []]

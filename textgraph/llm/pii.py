@@ -3,12 +3,13 @@
 Exact patterns find the regular forms. A character-level bidirectional LSTM with CRF
 transitions (``tagger``) adds disguised ones, such as ``name [at] host [dot] org`` or a phone
 number without its plus. It learns from the spans that the patterns find in a sample of texts,
-and from disguised copies of the same spans.
+and from disguised copies of the same spans. Email addresses in words only, such as ``name at
+host dot org``, hold no sign that sets them off from prose, so an exact pattern finds those too.
 
 The tagger reads overlapping windows. What they find in one text is reconciled over the whole
 text: pieces of one kind that overlap are united, and of conflicting spans the longest set wins.
-Every span must hold a digit, an ``@`` or an opening bracket, so windows without any are not
-read: nothing in them could be kept.
+Its other spans all hold a digit, an ``@`` or an opening bracket, so it doesn't read windows
+without any.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ LONGEST_TRAINING_TEXT = 50_000
 _MARKS = re.compile(r"[0-9@\[(]")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_SAID_HOST = re.compile(r"\sat\s[a-z0-9-]+(?:\sdot\s[a-z0-9-]+)*\sdot\s[a-z]{2,}\b", re.IGNORECASE)
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -90,12 +92,29 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
+def said_emails(text: str) -> list[Span]:
+    """Email addresses in words: ``name at host dot org``, also with ``dot`` inside the name."""
+    found, floor = [], 0
+    for m in _SAID_HOST.finditer(text):
+        start = at = m.start()
+        while at > floor and text[at - 1] in _LOCAL:
+            while at > floor and text[at - 1] in _LOCAL:
+                at -= 1
+            start = at
+            if at - 5 > floor and text[at - 5 : at].lower().split() == ["dot"]:
+                at -= 5
+        if start < m.start():
+            found.append(Span(0, start, m.end()))
+            floor = m.end()
+    return found
+
+
 def _plausible(kind: int, piece: str) -> bool:
     """Whether what the tagger found can be of its kind at all."""
     groups = [g for g in _NOT_DIGIT.split(piece) if g]
     digits = "".join(groups)
     if kind == 0:
-        return bool(_MARKS.search(piece) and _AT.search(piece)) and ("." in piece or "dot" in piece.lower())
+        return bool(_AT.search(piece)) and ("." in piece or "dot" in piece.lower())
     if kind == 1:
         return _is_ip(groups) and len(_NOT_DIGIT.sub("", piece)) >= 4
     if kind == 2:
@@ -286,9 +305,9 @@ def find_spans(tagger: Tagger | None, texts: list[str | None]) -> list[tuple[lis
     """For every text its regular spans, and all spans; both by kind, then start."""
     whole = [t or "" for t in texts]
     fixed = [pattern_spans(t) if _MARKS.search(t) else [] for t in whole]
-    if tagger is None:
-        return [(f, f) for f in fixed]
-    more = _window_spans(tagger, whole)
+    more = [said_emails(t) for t in whole]
+    if tagger is not None:
+        more = [said + found for said, found in zip(more, _window_spans(tagger, whole))]
     return [(f, reconcile(t, f, m) if m else f) for t, f, m in zip(whole, fixed, more)]
 
 
