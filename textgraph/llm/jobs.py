@@ -18,9 +18,11 @@ from textgraph.llm import (
     packing,
     pii,
     quality,
+    secrets,
     simhash,
     toxicity,
     url_rules,
+    whitening,
 )
 from textgraph.llm.training import held_out
 
@@ -103,3 +105,13 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence passages of every document: ``(doc_id, licenses, passages)``."""
     return licenses.scan_licenses(table(spark, data_dir, "documents"))
+
+
+def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first whitened components of every vector, one row each."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"))
+
+
+def find_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, digest and places of the secrets in every document."""
+    return secrets.find_secrets(table(spark, data_dir, "documents"), F.col("source"))
