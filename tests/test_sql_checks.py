@@ -32,6 +32,10 @@ CHECKS = [
     (sj.normalize_vectors_job, sq.NORMALIZED_VECTORS_SQL),
     (sj.document_vectors_job, sq.DOCUMENT_VECTORS_SQL),
     (sj.document_keywords_job, sq.DOCUMENT_KEYWORDS_SQL),
+    (sj.similar_plots_job, sq.SIMILAR_DOCUMENTS_SQL),
+    (sj.search_plot_phrases_job, sq.PHRASE_HITS_SQL),
+    (ej.merge_entity_names_job, eq.MERGED_NAMES_SQL),
+    (ej.learn_abbreviations_job, eq.ABBREVIATIONS_SQL),
     (sj.load_plot_corpus_job, sq.PLOT_CORPUS_STATUS_SQL),
     (sj.load_title_lookup_job, sq.TITLE_LOOKUP_SQL),
     (sj.load_query_batch_job, sq.QUERY_TERMS_SQL),

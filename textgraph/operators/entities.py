@@ -304,7 +304,7 @@ def tag_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
     tag = (
         F.when(~F.col("token").rlike(r"[\p{L}\p{N}]"), ".")
-        .when(F.col("token").rlike(r"^[0-9]+$"), "CD")
+        .when(F.col("token").rlike(r"^\p{N}+$"), "CD")
         .when(F.col("_lt").isNotNull(), F.col("_lt"))
         .when(capitalised & F.col("_inside").isNotNull(), "NNP")
         .when(F.col("token").endswith("ing"), "VBG")
@@ -423,6 +423,48 @@ def entity_pairs(mentions: DataFrame) -> DataFrame:
     )
 
 
+def merge_names(mentions: DataFrame) -> DataFrame:
+    """``(book_id, name, n, short_forms)``: each book's names with short mentions added to them.
+
+    An entity is part of another if its words stand there next to each other. One that is part of a
+    single full name of its book (``Elton`` of ``Mr. Elton``) is a short form and counts for it. One
+    that is part of several stays apart, since it may mean either. Full names are those that are
+    part of no other; ``n`` counts their own mentions and those of their short forms.
+
+    Entities meet by equality with the runs of words that a longer name holds, and only runs as
+    long as some entity of the book are formed.
+    """
+    counts = store(mentions.groupBy("book_id", "entity").agg(F.count("*").alias("n")), "book_names")
+    named = counts.withColumn("words", F.split("entity", " ")).withColumn("size", F.size("words"))
+    sizes = named.groupBy("book_id").agg(F.collect_set("size").alias("sizes"))
+    shorter = named.join(sizes, "book_id").select(
+        "book_id", "entity", "words", F.explode(F.filter("sizes", lambda s: s < F.col("size"))).alias("size")
+    )
+    places = F.sequence(F.lit(1), F.size("words") - F.col("size") + 1)
+    runs = F.array_distinct(
+        F.transform(places, lambda at: F.array_join(F.slice("words", at, F.col("size")), " "))
+    )
+    parts = store(
+        shorter.select("book_id", F.col("entity").alias("name"), F.explode(runs).alias("entity")).join(
+            counts.select("book_id", "entity"), ["book_id", "entity"], "left_semi"
+        ),
+        "name_parts",
+    )
+    contained = parts.select("book_id", "entity").distinct()
+    full = parts.join(contained.withColumnRenamed("entity", "name"), ["book_id", "name"], "left_anti")
+    short = (
+        full.groupBy("book_id", "entity")
+        .agg(F.count("*").alias("names"), F.min("name").alias("name"))
+        .where("names = 1")
+        .select("book_id", "entity", F.col("name").alias("full_name"))
+    )
+    owned = counts.join(short, ["book_id", "entity"], "left")
+    return owned.groupBy("book_id", F.coalesce("full_name", "entity").alias("name")).agg(
+        F.sum("n").alias("n"),
+        F.array_sort(F.collect_list(F.when(F.col("full_name").isNotNull(), F.col("entity")))).alias("short_forms"),
+    )
+
+
 def frequent_entities(
     mentions: DataFrame, threshold: float = 0.00075, tracked: int = 32_768
 ) -> DataFrame:

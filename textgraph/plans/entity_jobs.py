@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from textgraph.operators import entities as E
+from textgraph.operators.abbreviations import learn_abbreviations
 from textgraph.sources import tables
 from textgraph.sources.sinks import run_folder, write_table
 
@@ -85,3 +86,14 @@ def entity_cooccurrence_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is named together: entity pairs by the sentences of a book that hold both."""
     lines, lexicon = _inputs(spark, data_dir)
     return E.entity_pairs(E.book_mentions(lines, lexicon))
+
+
+def merge_entity_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who and what each book is about, short mentions counted with the full name."""
+    lines, lexicon = _inputs(spark, data_dir)
+    return E.merge_names(E.book_mentions(lines, lexicon))
+
+
+def learn_abbreviations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the books that carry a period without ending a sentence."""
+    return learn_abbreviations(E.distinct_lines(tables.book_lines(spark, data_dir)))

@@ -58,7 +58,7 @@ lex AS (SELECT lower(word) AS lw, min(tag) AS lt FROM tag_lexicon GROUP BY lower
 tagged AS (
   SELECT t.book_id, t.sent_no, t.pos, t.token, t.g,
          CASE WHEN NOT regexp_matches(t.token, '[\\p{{L}}\\p{{N}}]') THEN '.'
-              WHEN regexp_full_match(t.token, '[0-9]+') THEN 'CD'
+              WHEN regexp_full_match(t.token, '\\p{{N}}+') THEN 'CD'
               WHEN l.lt IS NOT NULL THEN l.lt
               WHEN regexp_matches(t.token, '^\\p{{Lu}}') AND i.token IS NOT NULL THEN 'NNP'
               WHEN suffix(t.token, 'ing') THEN 'VBG'
@@ -151,3 +151,43 @@ named AS (SELECT DISTINCT book_id, sent_no, entity FROM mentions)
 SELECT a.book_id, a.entity AS entity_a, b.entity AS entity_b, count(*) AS n
 FROM named a JOIN named b ON a.book_id = b.book_id AND a.sent_no = b.sent_no AND a.entity < b.entity
 GROUP BY ALL"""
+
+
+MERGED_NAMES_SQL = f"""WITH {_TOKENS},
+names AS (SELECT book_id, entity, count(*) AS n FROM mentions GROUP BY ALL),
+parts AS (
+  SELECT a.book_id, a.entity, b.entity AS name
+  FROM names a JOIN names b ON a.book_id = b.book_id AND a.entity <> b.entity
+    AND contains(' ' || b.entity || ' ', ' ' || a.entity || ' ')
+),
+short AS (
+  SELECT book_id, entity, min(name) AS full_name FROM parts p
+  WHERE NOT EXISTS (FROM parts q WHERE q.book_id = p.book_id AND q.entity = p.name)
+  GROUP BY ALL HAVING count(*) = 1
+)
+SELECT book_id, coalesce(full_name, entity) AS name, CAST(sum(n) AS BIGINT) AS n,
+       coalesce(list(entity ORDER BY entity) FILTER (WHERE full_name IS NOT NULL), []) AS short_forms
+FROM names LEFT JOIN short USING (book_id, entity) GROUP BY 1, 2"""
+
+ABBREVIATIONS_SQL = f"""WITH {_WORDS},
+bare AS (
+  SELECT regexp_replace(lower(word), '^[^\\p{{L}}\\p{{N}}.]+|[^\\p{{L}}\\p{{N}}.]+$', '', 'g') AS w
+  FROM words
+),
+counts AS (
+  SELECT regexp_replace(w, '\\.$', '') AS word, count(*) FILTER (WHERE w LIKE '%.') AS a,
+         count(*) FILTER (WHERE w NOT LIKE '%.') AS b
+  FROM bare WHERE regexp_matches(w, '\\p{{L}}') GROUP BY 1
+),
+likely AS (
+  SELECT *, (SELECT sum(a) / sum(a + b) FROM counts) AS p,
+         length(replace(word, '.', '')) AS l, 1 + length(word) - length(replace(word, '.', '')) AS d
+  FROM counts WHERE a > 0
+),
+scored AS (
+  SELECT word, a AS n_period, b AS n_plain,
+         2 * (a * ln(0.99) - a * ln(p) + CASE WHEN b > 0 THEN b * ln(0.01) - b * ln(1 - p) ELSE 0 END)
+         * d * exp(-l) * pow(l, -b) AS score
+  FROM likely
+)
+SELECT * FROM scored WHERE score >= 0.3"""

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from textgraph.operators import genres as G
 from textgraph.operators import search as S
 from textgraph.operators import suggest
+from textgraph.operators.phrases import as_phrases, phrase_hits
+from textgraph.operators.similar import similar_documents
 from textgraph.sources import tables
 from textgraph.sources.sinks import materialize, run_folder, write_table
 
@@ -115,6 +117,16 @@ def document_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.document_vectors(_index(spark, data_dir))
 
 
+def search_plot_phrases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mention of a listed name in the plots, word for word."""
+    names = as_phrases(tables.entity_gazetteer(spark, data_dir))
+    return phrase_hits(tables.plot_summaries(spark, data_dir), names)
+
+
+def similar_plots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similar_documents(_index(spark, data_dir))
+
+
 def document_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.document_keywords(_index(spark, data_dir))
 

@@ -6,7 +6,7 @@ Each constant is one SELECT over the tables ``plot_summaries``, ``movie_metadata
 
 from __future__ import annotations
 
-from textgraph.plans.sql_common import index_terms_sql
+from textgraph.plans.sql_common import index_terms_sql, word_tokens_sql
 
 def corpus_ctes(source: str) -> str:
     """The index CTEs over any table shaped like ``plot_summaries``."""
@@ -104,6 +104,28 @@ NORMALIZED_VECTORS_SQL = f"WITH {_CORPUS} SELECT movie_id, term, unit_weight FRO
 SEARCH_INDEX_SQL = f"""WITH {_CORPUS}
 SELECT movie_id, term, tf, df, idf, weight, unit_weight FROM idx"""
 
+PHRASE_HITS_SQL = f"""WITH
+phrases AS (
+  SELECT DISTINCT list_transform({word_tokens_sql('name')}, lambda t: lower(t)) AS p FROM entity_gazetteer
+),
+texts AS (SELECT DISTINCT movie_id, summary FROM plot_summaries WHERE summary IS NOT NULL),
+tokens AS (
+  SELECT movie_id, list_transform({word_tokens_sql('summary')}, lambda t: lower(t)) AS t FROM texts
+),
+places AS (SELECT movie_id, t, unnest(range(1, len(t) + 1)) AS i FROM tokens)
+SELECT array_to_string(p, ' ') AS phrase, movie_id, count(*) AS n
+FROM places JOIN phrases ON t[i] = p[1] AND t[i:i + len(p) - 1] = p GROUP BY ALL"""
+
+SIMILAR_DOCUMENTS_SQL = f"""WITH {_CORPUS},
+pairs AS (
+  SELECT a.movie_id, b.movie_id AS similar_id, sum(a.unit_weight * b.unit_weight) AS score
+  FROM idx a JOIN idx b ON a.term = b.term AND a.movie_id <> b.movie_id GROUP BY ALL
+)
+SELECT * FROM (
+  SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id
+           ORDER BY round(score, 9) DESC, similar_id) AS INTEGER) AS rank, similar_id, score
+  FROM pairs) WHERE rank <= 10"""
+
 DOCUMENT_KEYWORDS_SQL = f"""WITH {_CORPUS}
 SELECT * FROM (
   SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id
