@@ -33,6 +33,9 @@ CHECKS = [
     (sj.document_vectors_job, sq.DOCUMENT_VECTORS_SQL),
     (sj.document_keywords_job, sq.DOCUMENT_KEYWORDS_SQL),
     (sj.similar_plots_job, sq.SIMILAR_DOCUMENTS_SQL),
+    (cj.find_mislabelled_messages_job, cq.DOUBTFUL_LABELS_SQL),
+    (cj.spam_cutoff_curve_job, cq.CUTOFF_CURVE_SQL),
+    (gj.evaluate_recommendations_job, gq.RECOMMENDATION_QUALITY_SQL),
     (sj.search_plot_phrases_job, sq.PHRASE_HITS_SQL),
     (ej.merge_entity_names_job, eq.MERGED_NAMES_SQL),
     (ej.learn_abbreviations_job, eq.ABBREVIATIONS_SQL),

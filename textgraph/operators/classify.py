@@ -15,14 +15,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textgraph.functions.hashing import unit_hash
 from textgraph.functions.text import message_terms, message_tokens
-from textgraph.operators.ordering import rank_in_order, top_k
+from textgraph.operators.ordering import rank_in_order, running_sum, top_k
+from textgraph.sources.sinks import materialize
 
 CLASSES = (0, 1)
+CUTOFFS_PER_BLOCK = 65_536
 
 
 def _attach(df: DataFrame, per_model: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -225,6 +227,116 @@ def likelihoods(
     )
 
 
+def left_out_models(folded: DataFrame, n_folds: int) -> tuple[DataFrame, DataFrame]:
+    """One model per fold, trained on the examples of all other folds: ``(likelihoods, priors)``.
+
+    ``folded`` has ``fold`` from 0 to ``n_folds`` - 1. Every example is counted once, in its own
+    fold; a model's counts are those of all folds less its own. Both tables name their model by
+    ``model_fold`` and smooth by one, with the class's documents as denominator. The priors have
+    one row per fold and class.
+    """
+    folds = range(n_folds)
+    counts = (
+        folded.select("fold", "label_idx", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(
+            *[
+                F.count_if((F.col("label_idx") == c) & (F.col("fold") == f)).alias(f"_{c}_{f}")
+                for c in CLASSES
+                for f in folds
+            ]
+        )
+    )
+
+    def others(c: int, f: int) -> Column:
+        return sum((F.col(f"_{c}_{g}") for g in folds if g != f), F.lit(0).cast("long"))
+
+    per_model = F.array(
+        *[F.struct(F.lit(f).alias("model_fold"), *[others(c, f).alias(f"n{c}") for c in CLASSES]) for f in folds]
+    )
+    terms = materialize(
+        counts.select("term", F.explode(per_model).alias("m")).select("term", "m.*").where("n0 + n1 > 0")
+    )
+    sizes = terms.groupBy("model_fold").agg(F.count("*").alias("v"))
+    docs = folded.groupBy("fold", "label_idx").agg(F.count("*").alias("n"))
+    every = F.explode(F.array(*[F.lit(f) for f in folds])).alias("model_fold")
+    priors = (
+        docs.select("*", every)
+        .where("fold <> model_fold")
+        .groupBy("model_fold", "label_idx")
+        .agg(F.sum("n").alias("n_docs"))
+        .withColumn("prior", F.col("n_docs") / F.sum("n_docs").over(Window.partitionBy("model_fold")))
+    )
+    classes = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("label_idx"), F.col(f"n{c}").alias("n")) for c in CLASSES])
+    )
+    model = (
+        terms.select("model_fold", "term", classes.alias("c"))
+        .select("model_fold", "term", "c.*")
+        .join(F.broadcast(sizes), "model_fold")
+        .join(F.broadcast(priors), ["model_fold", "label_idx"], "left")
+    )
+    n_docs = F.coalesce("n_docs", F.lit(0).cast("long"))
+    return (
+        model.select("model_fold", "label_idx", "term", "n", ((F.col("n") + 1) / (n_docs + F.col("v"))).alias("prob")),
+        priors,
+    )
+
+
+def left_out_scores(folded: DataFrame, n_folds: int) -> DataFrame:
+    """``(fold, msg_id, label_idx, label, score_0, score_1)``: each example by its fold's model."""
+    model, priors = left_out_models(folded, n_folds)
+    examples = folded.withColumn("model_fold", F.col("fold"))
+    scores = score(examples, model, priors, keys=["model_fold"])
+    return scores.join(folded.select("fold", "msg_id", "label_idx", "label"), "msg_id").drop("model_fold")
+
+
+def doubtful_labels(folded: DataFrame, n_folds: int) -> DataFrame:
+    """``(msg_id, label, suggested, doubt)``: examples that fit the other label better.
+
+    An example is judged by the model of the folds that it isn't in, so its own label has no say.
+    ``doubt`` is how much better the other label scores. Where the other folds know only one label,
+    nothing can be judged.
+    """
+    names = folded.groupBy("label_idx").agg(F.min("label").alias("suggested"))
+    first = F.col("label_idx") == 0
+    own, other = F.when(first, F.col("score_0")).otherwise(F.col("score_1")), F.when(first, F.col("score_1")).otherwise(F.col("score_0"))
+    known = (F.col("score_0") > float("-inf")) & (F.col("score_1") > float("-inf"))
+    doubts = left_out_scores(folded, n_folds).where(known).withColumn("doubt", F.round(other - own, 6))
+    return (
+        doubts.where("doubt > 0")
+        .withColumn("label_idx", 1 - F.col("label_idx"))
+        .join(F.broadcast(names), "label_idx")  # one row for each class
+        .select("msg_id", "label", "suggested", "doubt")
+    )
+
+
+def cutoff_curve(preds: DataFrame) -> DataFrame:
+    """What each cutoff would catch: ``(cutoff, n_flagged, n_caught, n_blocked, precision, recall)``.
+
+    ``preds`` has ``label_idx``, ``score_0`` and ``score_1``. A message is flagged if class 1 leads by
+    at least the cutoff. There is a row for each lead that occurs. Leads are counted first, and the
+    running totals are taken over ranges of them, so no task orders all messages.
+    """
+    spam = F.col("label_idx") == 1
+    leads = preds.groupBy(F.round(F.col("score_1") - F.col("score_0"), 6).alias("cutoff")).agg(
+        F.count_if(spam).alias("caught"), F.count_if(~spam).alias("blocked")
+    )
+    ranked = rank_in_order(leads, [F.col("cutoff").desc()]).withColumn("_all", F.lit(0))
+    block = F.floor(F.col("rank") / CUTOFFS_PER_BLOCK)
+    sums = {"n_caught": F.col("caught"), "n_blocked": F.col("blocked")}
+    total = running_sum(ranked, ["_all"], block, [F.col("rank")], sums, inclusive=True)
+    flagged = F.col("n_caught") + F.col("n_blocked")
+    return total.select(
+        "cutoff",
+        flagged.alias("n_flagged"),
+        "n_caught",
+        "n_blocked",
+        (F.col("n_caught") / flagged).alias("precision"),
+        F.try_divide("n_caught", preds.agg(F.count_if(spam)).scalar()).alias("recall"),
+    )
+
+
 # ---------------------------------------------------------------- scoring
 
 

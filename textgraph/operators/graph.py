@@ -96,6 +96,39 @@ def recommend(edges: DataFrame, users: DataFrame | None = None, k: int = 10) ->
     return top_recommendations(counts, k)
 
 
+def hide_friendships(edges: DataFrame, share: float = 0.1, seed: int = 1) -> DataFrame:
+    """Add ``hidden`` to each edge: true for about ``share`` of all friendships.
+
+    The choice is a hash of the two ids, so both directions of a friendship are hidden together.
+    """
+    pair = F.concat_ws(":", F.least("src", "dst"), F.greatest("src", "dst"))
+    return edges.withColumn("hidden", unit_hash(pair, seed) < share)
+
+
+def recommendation_quality(recs: DataFrame, hidden: DataFrame, k: int = 10) -> DataFrame:
+    """How many hidden edges are recommended, for list lengths 1 to ``k``.
+
+    Returns ``(k, n_recommended, n_hits, precision, recall)``; a share of nothing is null. Hits are
+    counted by rank first, so the totals over ranks are sums of ``k`` rows.
+    """
+    edges = hidden.select(
+        F.col("src").alias("user_id"), F.col("dst").alias("candidate_id"), F.lit(True).alias("_hit")
+    )
+    by_rank = recs.join(edges, ["user_id", "candidate_id"], "left").groupBy("rank").agg(
+        F.count("*").alias("n"), F.count("_hit").alias("hits")
+    )
+    lengths = recs.sparkSession.range(1, k + 1).select(F.col("id").cast("int").alias("k"))
+    counted = lengths.join(F.broadcast(by_rank), F.col("rank") <= F.col("k"), "left").groupBy("k").agg(
+        F.coalesce(F.sum("n"), F.lit(0).cast("long")).alias("n_recommended"),
+        F.coalesce(F.sum("hits"), F.lit(0).cast("long")).alias("n_hits"),
+    )
+    return counted.select(
+        "*",
+        F.try_divide("n_hits", "n_recommended").alias("precision"),
+        F.try_divide("n_hits", hidden.agg(F.count("*")).scalar()).alias("recall"),
+    )
+
+
 def recommendation_lists(users: DataFrame, recs: DataFrame) -> DataFrame:
     """Every user with candidate ids in rank order; an empty list when there are none."""
     lists = recs.groupBy("user_id").agg(

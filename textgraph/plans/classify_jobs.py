@@ -219,22 +219,24 @@ def nb_alpha_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _folded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(C.assign_folds(C.prepare_examples(tables.sms_messages(spark, data_dir)), N_FOLDS))
+
+
+def find_mislabelled_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled messages that the models of the other folds would label otherwise."""
+    return C.doubtful_labels(_folded(spark, data_dir), N_FOLDS)
+
+
+def spam_cutoff_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much spam and how many good messages every cutoff of the test scores flags."""
+    return C.cutoff_curve(materialize(_predictions(spark, data_dir)))
+
+
 def nb_cross_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold accuracy; every fold's model is trained and scored in the same pass."""
-    examples = materialize(
-        C.assign_folds(C.prepare_examples(tables.sms_messages(spark, data_dir)), N_FOLDS)
-    )
-    folds = F.array(*[F.lit(f) for f in range(N_FOLDS)])
-    train = examples.withColumn(
-        "model_fold", F.explode(F.filter(folds, lambda f: f != F.col("fold")))
-    )
-    test = examples.withColumn("model_fold", F.col("fold"))
-    model = C.likelihoods(train, keys=["model_fold"])
-    scores = C.score(test, model, C.class_priors(train, keys=["model_fold"]), keys=["model_fold"])
-    preds = C.predict(
-        scores.join(test.select("model_fold", "msg_id", "label_idx"), ["model_fold", "msg_id"])
-    )
-    acc = C.accuracy(preds, keys=["model_fold"]).withColumnRenamed("model_fold", "fold")
+    preds = C.predict(C.left_out_scores(_folded(spark, data_dir), N_FOLDS))
+    acc = C.accuracy(preds, keys=["fold"])
     all_folds = spark.range(N_FOLDS).select(F.col("id").cast("int").alias("fold"))
     return all_folds.join(acc, "fold", "left").select(
         "fold",

@@ -213,7 +213,7 @@ SELECT CAST(alpha AS DOUBLE) AS alpha, count(*) AS n,
        count(*) FILTER (WHERE prediction = label_idx) / count(*) AS accuracy
 FROM swept_preds GROUP BY alpha"""
 
-CROSS_VALIDATION_SQL = f"""WITH {_PREP},
+_FOLDED = f"""{_PREP},
 folded AS (SELECT *, CAST(floor(5 * {unit_hash_sql('msg_id')}) AS INTEGER) AS fold FROM examples),
 folds AS (SELECT * FROM (VALUES (0), (1), (2), (3), (4)) f(f)),
 cv_train AS (SELECT f.f, x.* FROM folded x JOIN folds f ON x.fold <> f.f),
@@ -244,12 +244,18 @@ cv_sums AS (
          sum(CASE WHEN m.label_idx = 1 THEN ln(m.prob) END) AS s1
   FROM cv_test_terms t JOIN cv_model m ON m.f = t.f AND m.term = t.term GROUP BY t.f, t.msg_id
 ),
-cv_preds AS (
-  SELECT x.fold, x.label_idx,
-         CASE WHEN round(lp.p0 + coalesce(s.s0, 0.0), 9) > round(lp.p1 + coalesce(s.s1, 0.0), 9)
-              THEN 0 ELSE 1 END AS prediction
+cv_scores AS (
+  SELECT x.fold, x.msg_id, x.label, x.label_idx, lp.p0 + coalesce(s.s0, 0.0) AS score_0,
+         lp.p1 + coalesce(s.s1, 0.0) AS score_1
   FROM folded x JOIN cv_lp lp ON lp.f = x.fold
   LEFT JOIN cv_sums s ON s.f = x.fold AND s.msg_id = x.msg_id
+)"""
+
+CROSS_VALIDATION_SQL = f"""WITH {_FOLDED},
+cv_preds AS (
+  SELECT fold, label_idx,
+         CASE WHEN round(score_0, 9) > coalesce(round(score_1, 9), '-inf') THEN 0 ELSE 1 END AS prediction
+  FROM cv_scores
 )
 SELECT f.f AS fold, count(p.fold) AS n,
        count(p.fold) FILTER (WHERE p.prediction = p.label_idx) AS n_correct,
@@ -257,6 +263,36 @@ SELECT f.f AS fold, count(p.fold) AS n,
             ELSE count(p.fold) FILTER (WHERE p.prediction = p.label_idx) / count(p.fold) END AS accuracy
 FROM folds f LEFT JOIN cv_preds p ON p.fold = f.f GROUP BY f.f"""
 
+DOUBTFUL_LABELS_SQL = f"""WITH {_FOLDED},
+doubts AS (
+  SELECT *, round(CASE label_idx WHEN 0 THEN score_1 - score_0 ELSE score_0 - score_1 END, 6) AS doubt
+  FROM cv_scores
+)
+SELECT msg_id, d.label, l.label AS suggested, doubt
+FROM doubts d JOIN labels l ON l.label_idx = 1 - d.label_idx WHERE doubt > 0"""
+
+CUTOFF_CURVE_SQL = f"""WITH {_PREP},
+leads AS (SELECT label_idx, round(score_1 - score_0, 6) AS cutoff FROM preds),
+cutoffs AS (SELECT DISTINCT cutoff FROM leads),
+flagged AS (
+  SELECT c.cutoff, count(*) AS n_flagged, count(*) FILTER (WHERE label_idx = 1) AS n_caught,
+         count(*) FILTER (WHERE label_idx = 0) AS n_blocked
+  FROM cutoffs c JOIN leads l ON l.cutoff >= c.cutoff GROUP BY c.cutoff
+)
+SELECT *, n_caught / n_flagged AS precision,
+       n_caught / nullif((SELECT count(*) FROM leads WHERE label_idx = 1), 0) AS recall
+FROM flagged"""
+
+LEARNED_MODEL_SQL = f"""WITH {_PREP},
+terms AS (SELECT label_idx, unnest(terms) AS term FROM examples),
+words AS (SELECT DISTINCT term FROM terms),
+classes AS (SELECT label_idx, label, count(*) AS n_docs FROM examples GROUP BY ALL),
+counts AS (SELECT label_idx, term, count(*) AS n FROM terms GROUP BY ALL)
+SELECT label_idx, label, term, coalesce(n, 0) AS n, n_docs,
+       n_docs / (SELECT count(*) FROM examples) AS prior,
+       (coalesce(n, 0) + 1) / (n_docs + (SELECT count(*) FROM words)) AS prob
+FROM classes CROSS JOIN words LEFT JOIN counts USING (label_idx, term)"""
+
 SPAM_RATES_SQL = f"""
 SELECT date_trunc('hour', m.received_at) AS hour_start, count(*) AS n,
        count(*) FILTER (WHERE p.label = 'spam') AS n_spam,

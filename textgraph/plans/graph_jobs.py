@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from textgraph.operators import graph as G
 from textgraph.sources import tables
-from textgraph.sources.sinks import run_folder, write_table
+from textgraph.sources.sinks import run_folder, store, write_table
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +87,10 @@ def validate_friend_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_influential_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Influence of every user, to suggest someone to users without recommendations."""
     return G.user_influence(tables.friend_lists(spark, data_dir))
+
+
+def evaluate_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the recommendations for a tenth of all friendships, hidden from them."""
+    edges = store(G.hide_friendships(_edges(spark, data_dir)), "partly_hidden_edges")
+    recs = store(G.recommend(edges.where("NOT hidden").drop("hidden")), "trial_recommendations")
+    return G.recommendation_quality(recs, edges.where("hidden"))

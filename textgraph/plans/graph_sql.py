@@ -37,6 +37,26 @@ recs AS (
     FROM open_counts) WHERE rank <= 10
 )"""
 
+
+
+def edge_ctes(kept: str) -> str:
+    """The same CTEs over only those friendships (user ``user_id`` lists ``f``) that ``kept`` accepts."""
+    return _EDGES.replace("AS dst FROM firsts)", f"AS dst FROM firsts WHERE {kept})")
+
+
+_PAIR_HASH = unit_hash_sql("least(user_id, f) || ':' || greatest(user_id, f)")
+
+RECOMMENDATION_QUALITY_SQL = f"""WITH {edge_ctes(f"{_PAIR_HASH} >= 0.1")},
+hidden AS (SELECT user_id, f AS candidate_id FROM firsts WHERE {_PAIR_HASH} < 0.1),
+hits AS (SELECT rank, h.user_id IS NOT NULL AS hit FROM recs LEFT JOIN hidden h USING (user_id, candidate_id)),
+counted AS (
+  SELECT CAST(k AS INTEGER) AS k, count(rank) AS n_recommended, count(*) FILTER (WHERE hit) AS n_hits
+  FROM range(1, 11) r(k) LEFT JOIN hits ON rank <= k GROUP BY k
+)
+SELECT *, n_hits / nullif(n_recommended, 0) AS precision,
+       n_hits / nullif((SELECT count(*) FROM hidden), 0) AS recall
+FROM counted"""
+
 PARSED_FRIENDS_SQL = f"""WITH {_EDGES}
 SELECT l.user_id,
        coalesce((SELECT list(f ORDER BY i) FROM firsts x WHERE x.user_id = l.user_id),
