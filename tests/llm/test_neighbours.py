@@ -127,6 +127,44 @@ def test_links_between_dense_groups_are_found(spark):
     assert got == {i: (299, 0) if i < 300 else (119, 300) for i in range(420)}
 
 
+def test_links_come_from_the_graph(monkeypatch):
+    rng = np.random.default_rng(7)
+    points = rng.normal(size=(3000, 24))
+    points[1500:] = points[:1500] + rng.normal(scale=0.02, size=(1500, 24))
+    points = near_vectors._unit(points)
+    assert sorted(map(tuple, near_vectors.near_groups(points))) == [(i, i + 1500) for i in range(1500)]
+    empty = np.full((len(points), 1), -1), np.zeros(1, np.int64)
+    monkeypatch.setattr(near_vectors, "flat_graph", lambda _: empty)
+    monkeypatch.setattr(near_vectors, "WIDEST_BEAM", 0)
+    assert len(near_vectors.near_groups(points)) <= near_vectors.AUDITED
+
+
+def test_a_low_recall_widens_the_search(monkeypatch):
+    rng = np.random.default_rng(7)
+    points = near_vectors._unit(np.repeat(rng.normal(size=(400, 24)), 2, axis=0) + rng.normal(scale=0.01, size=(800, 24)))
+    widths, search = [], near_vectors.search_graph
+
+    def blind_at_first(*args):
+        widths.append(args[-1])
+        return search(*args) if len(widths) > 1 else np.zeros((2, 0), np.int64)
+
+    monkeypatch.setattr(near_vectors, "search_graph", blind_at_first)
+    assert len(near_vectors.near_groups(points)) == 400
+    assert widths == [near_vectors.BEAM, 4 * near_vectors.BEAM]
+
+
+def test_vectors_meet_their_own_length_only(spark):
+    rows = [(1, [1.0, 0.0], 1), (2, [2.0, 0.0], 1), (3, [1.0, 0.0, 0.0], 1), (4, [3.0, 0.0, 0.0], 1), (5, [1.0] * 5, 1)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    groups = {r.vec_id: r.component_id for r in near_vectors.near_duplicate_vectors(frame).collect()}
+    assert groups == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5}
+    assert {tuple(r) for r in nearest_neighbours(frame, F.col("vec_id") < 4).collect()} == {
+        (1, 1, 2, 1.0),
+        (2, 1, 1, 1.0),
+        (3, 1, 4, 2.0),
+    }
+
+
 def test_near_vectors_of_an_empty_table(spark):
     _, frame = _vectors(spark, np.random.default_rng(3))
     assert near_vectors.near_duplicate_vectors(frame.limit(0)).count() == 0

@@ -1,17 +1,16 @@
 """Near-duplicate vectors through a robust-pruned neighbour graph.
 
-Vectors of one label are dealt to overlapping shards around cluster centres. Each shard links
-its members to near ones, leaving out links that a shorter detour replaces (robust pruning).
-The link lists of a vector from all its shards are then united, and every vector is searched
-for from the shard's medoid: a greedy walk with a bounded beam that opens up to everything
-within range once it gets there. What the searches reach forms groups. A walk can miss a dense
-group whose links all stay inside it, so the groups are then compared with each other block by
-block, and those with a link between them are united. Links are verified with exact cosines.
-
-Identical vectors are merged first. Inside a dense group links are counted, and only those
-that hold the group together are passed on. A shard with more than ``TILE`` members is
-compared in tiles. Shards overlap so far that both ends of every link meet in the home shard
-of each, so no link is lost between them.
+Vectors of one label are linked to near ones inside small overlapping clusters, leaving out links
+that a shorter detour replaces (robust pruning). The link lists of a vector from its clusters are
+united into one flat graph. Every vector is then searched for: a greedy walk starts from the
+nearest medoids, and once it gets there, opens up to everything within range. What the searches
+reach forms groups. A sample of vectors audits the recall, and too low a recall widens the search.
+Inside the groups all links are verified with exact cosines, and only verified ones count.
+
+Identical vectors are merged first. Inside a dense group links are counted, and only those that
+hold the group together are passed on. Labels with more than ``SHARD`` distinct vectors are dealt
+to shards around cluster centres. These overlap so far that both ends of every link meet in the
+home shard of each. A shard with more than ``TILE`` members is searched in tiles.
 """
 
 from __future__ import annotations
@@ -23,16 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textgraph.llm.components import connected_components
-from textgraph.llm.vectors import cluster_centres, hashed_share, matrix, usable
+from textgraph.llm.vectors import cluster_centres, hashed_share, matrix, squared_distances, usable
 from textgraph.sources.sinks import materialize
 
 LEAST_COSINE = 0.98
-SHARD = 2_048
-TILE = 8_192
+SHARD = 8_192
+TILE = 16_384
 MOST_CENTRES = 32_768
 SAMPLE = 40_000
-CANDIDATES, DEGREE, DETOUR = 48, 24, 1.2
-BEAM, STEPS, AT_ONCE = 16, 40, 1_024
+CLUSTER, CANDIDATES, LAYER, DEGREE, DETOUR, MOST_LINKS = 256, 16, 8, 12, 1.2, 48
+ENTRIES, BEAM, WIDEST_BEAM, STEPS, AT_ONCE = 3, 8, 128, 40, 1_024
+AUDITED, LEAST_RECALL = 128, 0.99
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -40,65 +40,114 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def pruned_graph(points: np.ndarray) -> np.ndarray:
-    """Out-links of unit vectors, ``DEGREE`` at most, padded with -1.
+def _thinned(apart: np.ndarray) -> np.ndarray:
+    """Candidates for every row: the nearest of all columns, of every eighth, and so on.
 
-    From a vector's nearest candidates the nearest is linked, then those drop out that are
-    closer to it than to the vector, allowing a detour of ``DETOUR``; and so on.
+    In a dense group the nearest are all alike; the thinner layers hold what lies beyond it.
     """
-    n, width = len(points), min(CANDIDATES, len(points) - 1)
-    links = np.full((n, DEGREE), -1, np.int64)
-    if width < 1:
-        return links
-    for start in range(0, n, 256):
-        own = np.arange(start, min(n, start + 256))
+    chosen, every, width = [], 1, CANDIDATES
+    while every == 1 or apart.shape[1] > width * every:
+        layer = apart[:, ::every]
+        count = min(width, layer.shape[1])
+        chosen.append(np.argpartition(layer, count - 1, axis=1)[:, :count] * every)
+        every, width = every * LAYER, CANDIDATES // 2
+    return np.hstack(chosen)
+
+
+def pruned_links(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links between unit vectors, ``DEGREE`` at most from each: rows and their targets.
+
+    From a vector's candidates the nearest is linked, then those drop out that are closer to it
+    than to the vector, allowing a detour of ``DETOUR``; and so on.
+    """
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+    for start in range(0, len(points) if len(points) > 1 else 0, 256):
+        own = np.arange(start, min(len(points), start + 256))
         apart = 2 - 2 * points[own] @ points.T
         apart[np.arange(len(own)), own] = np.inf
-        near = np.argpartition(apart, width - 1, axis=1)[:, :width]
+        near = _thinned(apart)
         to_own = np.take_along_axis(apart, near, 1)
         order = to_own.argsort(1)
         near, to_own = np.take_along_axis(near, order, 1), np.take_along_axis(to_own, order, 1)
-        between = 2 - 2 * np.einsum("nid,njd->nij", points[near], points[near])
-        left, row = np.ones(near.shape, bool), np.arange(len(own))
-        for place in range(DEGREE):
+        between = 2 - 2 * points[near] @ points[near].transpose(0, 2, 1)
+        left, row = np.isfinite(to_own), np.arange(len(own))
+        for _ in range(DEGREE):
             pick, more = left.argmax(1), left.any(1)
             if not more.any():
                 break
-            links[own, place] = np.where(more, near[row, pick], -1)
+            found.append((own[more], near[row, pick][more]))
             left &= DETOUR**2 * between[row, pick] > to_own
             left[row, pick] = False
-    return links
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return tuple(np.concatenate(side) for side in zip(*found))
+
 
+def flat_graph(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Adjacency lists of unit vectors, padded with -1, and the medoids of their clusters.
 
-def search_graph(points: np.ndarray, links: np.ndarray, reach: float) -> np.ndarray:
-    """Pairs of rows within squared distance ``reach`` met when searching for every row."""
-    medoid = int((points @ points.mean(0)).argmax())
+    Small clusters overlap: every vector is linked inside those of its two nearest centres. Its
+    lists are united, and links lead back as well.
+    """
+    rng = np.random.default_rng(5)
+    count = max(1, round(len(points) / CLUSTER))
+    centres = cluster_centres(points[rng.permutation(len(points))[: 16 * count]], count, 3)
+    apart = squared_distances(points, centres)
+    nearest = apart.argsort(1)[:, :2]
+    links: list[tuple[np.ndarray, np.ndarray]] = []
+    for cluster in range(len(centres)):
+        members = np.flatnonzero((nearest == cluster).any(1))
+        rows, targets = pruned_links(points[members])
+        links.append((members[rows], members[targets]))
+    rows, targets = (np.concatenate(side) for side in zip(*links))
+    # own links come before links back, which a much-linked vector can't all keep
+    rows, targets = np.concatenate([rows, targets]), np.concatenate([targets, rows])
+    _, first = np.unique(rows * len(points) + targets, return_index=True)
+    first = first[np.lexsort((first, rows[first]))]
+    rows, targets = rows[first], targets[first]
+    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    kept = place < MOST_LINKS
+    lists = np.full((len(points), min(MOST_LINKS, place.max(initial=0) + 1)), -1)
+    lists[rows[kept], place[kept]] = targets[kept]
+    return lists, np.unique(apart.argmin(0))
+
+
+def search_graph(points: np.ndarray, links: np.ndarray, medoids: np.ndarray, reach: float, beam_width: int) -> np.ndarray:
+    """Pairs of rows within squared distance ``reach`` met when searching for every row.
+
+    Each search starts at the nearest medoids and walks on to the neighbours of the best vector it
+    knows. It ends when all in its beam have been visited. The range then opens through the links of
+    everything that lies within it.
+    """
     pairs = []
     for start in range(0, len(points), AT_ONCE):
         own = np.arange(start, min(len(points), start + AT_ONCE))
         row, target = np.arange(len(own)), points[own]
-        beam = np.full((len(own), BEAM), -1)
-        apart = np.full((len(own), BEAM), np.inf)
-        beam[:, 0], apart[:, 0] = medoid, 2 - 2 * target @ points[medoid]
+        beam = np.full((len(own), beam_width), -1)
+        apart = np.full((len(own), beam_width), np.inf)
+        to_medoids = 2 - 2 * target @ points[medoids].T
+        entries = to_medoids.argsort(1)[:, : min(ENTRIES, beam_width)]
+        beam[:, : entries.shape[1]] = medoids[entries]
+        apart[:, : entries.shape[1]] = np.take_along_axis(to_medoids, entries, 1)
         closed = np.zeros(beam.shape, bool)
         for _ in range(STEPS):
             waiting = np.where(closed, np.inf, apart)
             pick = waiting.argmin(1)
-            if np.isinf(waiting[row, pick]).all():
+            idle = np.isinf(waiting[row, pick])
+            if idle.all():
                 break
             closed[row, pick] = True
-            nearby = np.where(np.isinf(waiting[row, pick])[:, None], -1, links[beam[row, pick]])
+            nearby = np.where(idle[:, None], -1, links[beam[row, pick]])
             known = (nearby[:, :, None] == beam[:, None, :]).any(2) | (nearby < 0)
-            distance = 2 - 2 * np.einsum("nd,nkd->nk", target, points[nearby])
+            distance = 2 - 2 * (points[nearby] @ target[:, :, None])[:, :, 0]
             distance[known] = np.inf
             beam = np.hstack([beam, nearby])
             apart = np.hstack([apart, distance])
             closed = np.hstack([closed, np.zeros(nearby.shape, bool)])
-            best = apart.argsort(1)[:, :BEAM]
+            best = np.argpartition(apart, beam_width - 1, axis=1)[:, :beam_width]
             beam, apart, closed = (np.take_along_axis(x, best, 1) for x in (beam, apart, closed))
         at, place = np.nonzero(apart <= reach)
         pairs.append(np.stack([own[at], beam[at, place]]))
-    # the range opens through the links of everything that lies within it
     at, place = np.nonzero(links >= 0)
     other = links[at, place]
     near = np.einsum("nd,nd->n", points[at], points[other]) >= 1 - reach / 2
@@ -118,41 +167,45 @@ def _lowest(n: int, pairs: np.ndarray) -> np.ndarray:
         lowest = new
 
 
-def linked_groups(points: np.ndarray, pairs: np.ndarray) -> list[np.ndarray]:
-    """Rows connected by ``pairs`` or by any link between them, in groups of two or more."""
-    lowest = _lowest(len(points), pairs)
-    for start in range(0, len(points), AT_ONCE):
-        own = lowest[start : start + AT_ONCE]
-        missed = points[start : start + AT_ONCE] @ points.T >= LEAST_COSINE
-        at, other = np.nonzero(missed & (own[:, None] != lowest[None]))
-        if len(at):
-            lowest = _lowest(len(points), np.stack([own[at], lowest[other]]))[lowest]
+def missed_links(points: np.ndarray, lowest: np.ndarray) -> tuple[np.ndarray, float]:
+    """Links of some rows that lead out of their group, and the share of links that don't."""
+    some = np.random.default_rng(6).permutation(len(points))[:AUDITED]
+    linked = points[some] @ points.T >= LEAST_COSINE
+    at, other = np.nonzero(linked & (lowest[some][:, None] != lowest))
+    return np.stack([some[at], other]), 1 - len(at) / max(1, linked.sum() - len(some))
+
+
+def near_groups(points: np.ndarray) -> list[np.ndarray]:
+    """Rows that searches of the graph connect, in groups of two or more.
+
+    A sample of rows is compared with all others to audit the recall. As long as it is too low, the
+    search is repeated with a wider beam. Links that the audit itself finds are used as well.
+    """
+    links, medoids = flat_graph(points)
+    pairs, width = np.zeros((2, 0), np.int64), BEAM
+    while True:
+        found = search_graph(points, links, medoids, 2.25 * (2 - 2 * LEAST_COSINE), width)
+        pairs = np.hstack([pairs, found])
+        lowest = _lowest(len(points), pairs)
+        missed, recall = missed_links(points, lowest)
+        if recall >= LEAST_RECALL or width >= WIDEST_BEAM:
+            break
+        pairs, width = np.hstack([pairs, missed]), 4 * width
+    if missed.size:
+        lowest = _lowest(len(points), np.hstack([pairs, missed]))
     order = lowest.argsort(kind="stable")
     cuts = np.flatnonzero(np.diff(lowest[order])) + 1
     return [g for g in np.split(order, cuts) if len(g) > 1]
 
 
-def _build(members: pa.Table) -> pa.Table:
-    ids, points = members["vec_id"].to_numpy(), _unit(matrix(members["embedding"]))
-    near = [ids[row[row >= 0]] for row in pruned_graph(points)]
-    return pa.table([members["vec_id"], pa.array(near, pa.list_(pa.int64()))], names=["vec_id", "near"])
-
-
 def _verify(members: pa.Table) -> pa.Table:
-    """Search one tile's united graph; return link counts and the links that connect."""
+    """Search one tile's graph, verify what it finds, and return link counts and connecting links."""
     ids, points = members["vec_id"].to_numpy(), _unit(matrix(members["embedding"]))
     home, part = members["home"].to_numpy(zero_copy_only=False), members["part"].to_numpy()
     copies, across = members["copies"].to_numpy(), len(np.unique(part)) > 1
-    place = {v: i for i, v in enumerate(ids.tolist())}
-    lists = [
-        [place[v] for v in near if v in place] for near in members["near"].to_pylist()
-    ]
-    links = np.full((len(ids), max(1, max(map(len, lists)))), -1)
-    for i, near in enumerate(lists):
-        links[i, : len(near)] = near
     counts = np.zeros(len(ids), np.int64)
     ends: list[tuple[int, int]] = []
-    for group in linked_groups(points, search_graph(points, links, 2.25 * (2 - 2 * LEAST_COSINE))):
+    for group in near_groups(points):
         mine = points[group]
         for start in range(0, len(group), AT_ONCE):
             some = group[start : start + AT_ONCE]
@@ -212,13 +265,15 @@ def _centres(distinct: DataFrame) -> dict[int, np.ndarray]:
     total = sum(r["n"] for r in rows)
     if not total:
         return {}
-    labels = F.broadcast(distinct.sparkSession.createDataFrame(rows, "label int, n long"))
+    labels = F.broadcast(distinct.sparkSession.createDataFrame(rows, "label string, n long"))
     sample = hashed_share(distinct.join(labels, "label"), total, SAMPLE).select("label", "embedding")
     table = sample.toArrow()
-    owner, points = table["label"].to_numpy(), _unit(matrix(table["embedding"]))
+    owner = table["label"].to_numpy()
     per_centre = max(SHARD, total / MOST_CENTRES * 2)
     return {
-        r["label"]: cluster_centres(points[owner == r["label"]], int(np.ceil(r["n"] / per_centre)))
+        r["label"]: cluster_centres(
+            _unit(matrix(table["embedding"].filter(pa.array(owner == r["label"])))), int(np.ceil(r["n"] / per_centre))
+        )
         for r in rows
         if (owner == r["label"]).any()
     }
@@ -250,35 +305,28 @@ def _linked(distinct: DataFrame, centres: dict[int, np.ndarray], margin: float)
         )
     )
     tile = ["label", "shard", "low", "high"]
-    graph = (
-        tiles.groupBy(*tile)
-        .applyInArrow(_build, "vec_id long, near array<long>")
-        .groupBy("vec_id")
-        .agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    )
-    return materialize(
-        tiles.join(graph, "vec_id")
-        .groupBy(*tile)
-        .applyInArrow(_verify, "vec_id long, links long, other long")
-    )
+    return materialize(tiles.groupBy(*tile).applyInArrow(_verify, "vec_id long, links long, other long"))
 
 
 def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``LEAST_COSINE``.
 
     ``vectors`` has unique ``vec_id``, ``embedding`` and integer ``label``; further columns are
-    ignored. Returns ``(vec_id, n_links, component_id, kept)`` for every row. Vectors without
-    label, null, zero, with null or non-finite components, or longer or shorter than most,
-    link with nothing and are kept.
+    ignored. Returns ``(vec_id, n_links, component_id, kept)`` for every row. Only vectors of equal
+    length meet. Vectors without label, null, zero, or with null or non-finite components link with
+    nothing and are kept.
     """
     rows = vectors.select("vec_id", "embedding", "label")
-    fit = rows.where(usable(F.col("embedding")) & F.col("label").isNotNull())
-    lengths = fit.groupBy(F.size("embedding").alias("dims")).agg(F.count("*").alias("n"))
-    top = lengths.orderBy(F.desc("n"), "dims").first()
-    fit = fit.where(F.size("embedding") == (top["dims"] if top else 0)).select(
-        "*",
-        F.xxhash64("label", "embedding").alias("k1"),
-        F.xxhash64(F.lit(1), "embedding", "label").alias("k2"),
+    # vectors of one label and length are compared, so both make up the label from here on
+    label = F.concat_ws(":", "label", F.size("embedding"))
+    fit = (
+        rows.where(usable(F.col("embedding")) & F.col("label").isNotNull())
+        .withColumn("label", label)
+        .select(
+            "*",
+            F.xxhash64("label", "embedding").alias("k1"),
+            F.xxhash64(F.lit(1), "embedding", "label").alias("k2"),
+        )
     )
     first = fit.groupBy("k1", "k2").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     distinct = materialize(

@@ -114,24 +114,28 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
 
     ``vectors`` has unique ``vec_id`` and ``embedding``; ``is_query`` marks the queries among
     its rows. The score is the Euclidean distance; ties go to the smaller ``vec_id``. Vectors
-    that are null, zero, hold null or non-finite components, or have another length than
-    most, take no part. A query with fewer than ``k`` candidates gets all of them.
+    that are null, zero, or hold null or non-finite components take no part. Only vectors of
+    equal length are compared; each length is searched by itself. A query with fewer than ``k``
+    candidates gets all of them.
     """
-    spark = vectors.sparkSession
     rows = vectors.withColumn("_query", F.coalesce(is_query, F.lit(False))).select(
         "vec_id", "embedding", "_query"
     ).where(usable(F.col("embedding")))
-    lengths = rows.groupBy(F.size("embedding").alias("dims")).agg(F.count("*").alias("n"))
-    top = lengths.orderBy(F.desc("n"), "dims").first()
-    if top is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.where(F.size("embedding") == top["dims"])
-    sample = matrix(hashed_share(rows, top["n"], SAMPLE).select("embedding").toArrow()["embedding"])
+    found = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    lengths = rows.groupBy(F.size("embedding").alias("dims")).agg(F.count("*").alias("n"), F.max("_query").alias("asked"))
+    for r in lengths.where("asked").collect():
+        found = found.unionByName(_neighbours(rows.where(F.size("embedding") == r["dims"]), r["dims"], r["n"], k))
+    return found
+
+
+def _neighbours(rows: DataFrame, dims: int, total: int, k: int) -> DataFrame:
+    """``nearest_neighbours`` of usable vectors of one length, ``total`` in number."""
+    sample = matrix(hashed_share(rows, total, SAMPLE).select("embedding").toArrow()["embedding"])
     if not len(sample):
-        sample = np.zeros((1, top["dims"]))
-    centres = cluster_centres(sample, min(MOST_LISTS, max(1, round(top["n"] ** 0.5 / 2))))
+        sample = np.zeros((1, dims))
+    centres = cluster_centres(sample, min(MOST_LISTS, max(1, round(total ** 0.5 / 2))))
     probes = lists_to_probe(sample, centres, k)
-    rotation = np.linalg.qr(np.random.default_rng(11).normal(size=(top["dims"],) * 2))[0]
+    rotation = np.linalg.qr(np.random.default_rng(11).normal(size=(dims,) * 2))[0]
 
     dealt = rows.withColumn("list", F.element_at(_nearest_lists(centres, 1, F.col("embedding")), 1))
     sizes = np.zeros(len(centres), np.int64)
