@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textgraph.operators import graph as G
+from textgraph.operators.communities import find_communities, friend_pairs
 from textgraph.sources import tables
 from textgraph.sources.sinks import run_folder, store, write_table
 
@@ -94,3 +95,10 @@ def evaluate_recommendations_job(spark: SparkSession, data_dir: str) -> DataFram
     edges = store(G.hide_friendships(_edges(spark, data_dir)), "partly_hidden_edges")
     recs = store(G.recommend(edges.where("NOT hidden").drop("hidden")), "trial_recommendations")
     return G.recommendation_quality(recs, edges.where("hidden"))
+
+
+def find_friend_communities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The community of every user and listed id."""
+    edges = _edges(spark, data_dir)
+    users = tables.friend_lists(spark, data_dir).select("user_id").union(edges.select("dst")).distinct()
+    return find_communities(friend_pairs(edges), users)
