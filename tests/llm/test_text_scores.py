@@ -82,6 +82,9 @@ def test_toxic_stems_are_learned_and_copies_are_not():
         ("\u0456d\u0456ot", True),  # Cyrillic letters in a Latin word
         ("put it in the trash can", False),
         ("trash", True),
+        ("put it in the trash \n  can", False),
+        ("trash can trash trash can", True),
+        ("1d10t!!! 100!!", True),
         ("bidiot 2024 0.5", False),
         ("", False),
         (None, False),
@@ -91,6 +94,13 @@ def test_folding_and_exception_phrases(text, found):
     assert (toxicity.ToxicityModel({"idiot": 1.0, "trash": 1.0}).weight(text) > 0) is found
 
 
+def test_long_runs_and_very_many_exceptions_take_linear_time():
+    model = toxicity.ToxicityModel({"idiot": 1.0, "trash": 1.0})
+    assert model.weight("!" * 1_000_000 + " 0" + "@$" * 500_000) == 0
+    assert model.weight("trash can " * 100_000) == 0
+    assert toxicity.fold("b4d!! !4ever 100!!! 2nd $$$").split() == ["bad", "i4ever".replace("4", "a"), "100", "2nd"]
+
+
 # addresses and numbers below are made up for the test
 def test_regular_spans_by_hand():
     text = "é me@x.org, +1 (499) 555-6503; 10.0.0.255 10.0.0.256; 4111 1111 1111 1111, 4111111111111112"
@@ -167,6 +177,39 @@ def test_license_passages_against_all_pairs(spark, odd_docs):
     assert len(rows) == 7 and all(r.licenses == [] for r in rows)
 
 
+def _best_coefficients(index, text):
+    """The highest coefficient of any passage for every licence, by trying them all."""
+    words, best = licenses._words(text), {}
+    for start in range(len(words) - 1):
+        seen: set = set()
+        for pair in zip(words[start:], words[start + 1 :]):
+            seen.add(pair)
+            for (name, _), pairs in zip(index.templates, index.pairs):
+                shared = 2 * len(seen & pairs) / (len(seen) + len(pairs))
+                best[name] = max(best.get(name, 0), shared)
+    return {name: dice for name, dice in best.items() if dice >= index.least}
+
+
+def test_interrupted_licenses_are_found_as_by_trying_every_passage():
+    rng = random.Random(12)
+    body = "permission is granted to use copy and share this work free of charge if this notice stays in every copy"
+    index = licenses.LicenseIndex([("short", "under the own license"), ("long", body + " and no warranty is given at all")])
+    outcomes = set()
+    for _ in range(250):
+        words = index.templates[rng.randrange(2)][1].split()
+        for _ in range(rng.randint(0, 2)):
+            at = rng.randint(0, len(words))
+            filling = rng.choice([["so"] * rng.randint(0, 40), _prose(rng, rng.randint(0, 20)).split()])
+            words[at:at] = filling
+        text = " ".join(words)
+        want = _best_coefficients(index, text)
+        found = {m.license: m.dice for m in index.scan(text)}
+        # of several passages the one that shares the most pairs is reported, not the densest
+        assert found.keys() == want.keys() and all(index.least - 1e-9 <= found[n] <= want[n] + 1e-9 for n in found), text
+        outcomes.add(bool(found))
+    assert outcomes == {True, False}
+
+
 def test_license_places_after_letters_that_grow_in_lower_case():
     notice = "Released under the MIT License"
     text = f"İstanbul İzmir İznik. {notice}"
@@ -190,6 +233,6 @@ def test_short_notices_in_other_prose(text, names):
 
 def test_email_addresses_in_words():
     # Addresses made up for the test.
-    texts = ["Ask anna at example dot org today", "ANN DOT LEE AT MAIL DOT EXAMPLE DOT COM", "a dot at the end", " " * 100_000]
+    texts = ["Ask anna at example dot org today", "ANN DOT LEE AT MAIL DOT EXAMPLE DOT COM", "look at polka dot dresses", " " * 100_000]
     found = [[t[s.start : s.end] for s in spans] for t, (_, spans) in zip(texts, pii.find_spans(None, texts))]
     assert found == [["anna at example dot org"], [texts[1]], [], []]

@@ -64,3 +64,13 @@ def test_every_frequent_host_can_make_a_rule(spark):
     pages = spark.createDataFrame([(i, u, "own") for i, u in enumerate(urls)], PAGES)
     rows = {r.page_id: r.verdict for r in url_rules.judge_urls(pages, given).collect()}
     assert [rows[200 + i] for i in range(40)] == ["allow" if k == "good" else "block" for _, k in hosts]
+
+
+def test_a_repeated_url_of_very_many_segments_is_one_item(spark):
+    long_path = "/".join(f"part{chr(97 + i % 26)}{'x' * (i // 26)}" for i in range(40))
+    urls = [f"http://bad.com/{long_path}"] * 300 + [f"http://good.com/news/{i}" for i in range(300)]
+    urls += ["http://other.org/parta/partc", "http://other.org/news/7"]
+    given = (url_rules.HostRule("good.com", "/", "allow"), url_rules.HostRule("bad.com", "/", "block"))
+    pages = spark.createDataFrame([(i, u, "own") for i, u in enumerate(urls)], PAGES)
+    rows = {r.page_id: r.verdict for r in url_rules.judge_urls(pages, given).collect()}
+    assert (rows[600], rows[601]) == ("block", "allow")

@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 from textgraph.llm.license_texts import TEMPLATES
 
 LEAST_DICE = 0.8
-GAP = 8
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -83,10 +82,12 @@ class LicenseIndex:
         found = []
         for n, own in places.items():
             # a passage has at least the pairs it shares
-            least = self.least * len(self.pairs[n]) / (2 - self.least)
+            least = self.least * len(self.pairs[n]) / (2 - self.least) - 1e-9
+            if len(own) < least:
+                continue
             start = 0
             for i in range(1, len(own) + 1):
-                if i < len(own) and own[i] - own[i - 1] <= GAP:
+                if i < len(own) and not self._parted(words, n, own[i - 1], own[i]):
                     continue
                 run = own[start:i]
                 start = i
@@ -94,6 +95,15 @@ class LicenseIndex:
                     found += self._parts(words, n, run[0], run[-1])
         return found
 
+    def _longest(self, n: int) -> int:
+        """The number of different pairs up to which a passage can still reach the coefficient."""
+        return int(len(self.pairs[n]) * (2 - self.least) / self.least + 1e-9)
+
+    def _parted(self, words: list[str], n: int, one: int, other: int) -> bool:
+        """True if so many pairs lie between two shared ones that no passage holds both."""
+        most = self._longest(n)
+        return other - one > most and len(set(zip(words[one + 1 : other], words[one + 2 : other + 1]))) > most
+
     def _parts(self, words: list[str], n: int, first: int, last: int) -> list[tuple[int, float, int, int, int]]:
         """The best passage from each beginning between the pairs at ``first`` and ``last``.
 
@@ -101,7 +111,7 @@ class LicenseIndex:
         as good, unless the template opens with it: there a second copy may follow the first.
         """
         pairs, found = self.pairs[n], []
-        most = int(len(pairs) * (2 - self.least) / self.least + 1e-9)
+        most = self._longest(n)
         following: dict[tuple[str, str], int] = {}  # the next place of each pair, the nearest last
         for i in range(last, first - 1, -1):
             pair = words[i], words[i + 1]
@@ -115,7 +125,7 @@ class LicenseIndex:
                 if other in pairs:
                     shared += 1
                     best = max(best, (2 * shared / (size + len(pairs)), shared, following[other] + 2))
-            if best[0] >= self.least:
+            if best[0] >= self.least - 1e-12:
                 found.append((best[1], best[0], n, i, best[2]))
         return found
 

@@ -35,7 +35,11 @@ LONGEST_TRAINING_TEXT = 50_000
 _MARKS = re.compile(r"[0-9@\[(]")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_SAID_HOST = re.compile(r"\sat\s[a-z0-9-]+(?:\sdot\s[a-z0-9-]+)*\sdot\s[a-z]{2,}\b", re.IGNORECASE)
+#: Endings that tell an address in words from prose about dots. Other spoken addresses aren't found.
+SAID_ENDINGS = ("com", "org", "net", "edu", "gov", "info", "io", "ai", "de", "fr", "es", "it", "nl", "uk", "eu", "ch", "at")
+_SAID_HOST = re.compile(
+    rf"\sat\s[a-z0-9-]+(?:\sdot\s[a-z0-9-]+)*\sdot\s(?:{'|'.join(SAID_ENDINGS)})\b", re.IGNORECASE
+)
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")

@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -44,7 +46,11 @@ EXCEPTIONS = (
     "circus clown", "idiot proof", "scum line", "pond scum", "stupid simple", "loser bracket",
 )
 
-_MIXED = re.compile(r"(?<![^\W_])(?=[0-9@$!]*[^\W\d_])[^\W_@$!]*[0134578@$!][^\s]*")
+# A word with digits or signs among its letters. Digits and signs without a letter after them match
+# as a whole and stay as they are, so a long run of them is read once.
+_MIXED = re.compile(
+    r"(?<![^\W_])(?:[0-9@$!]++(?![^\W\d_])|(?=[0-9@$!]*[^\W\d_])([^\W_@$!]*[0134578@$!][^\s]*))"
+)
 
 
 class _Folding(dict):
@@ -62,14 +68,16 @@ _DIGITS = str.maketrans(SUBSTITUTES)
 
 
 def _letters(word: re.Match) -> str:
+    if word[1] is None:
+        return word[0]
     body = word[0].rstrip("!")
     return body.translate(_DIGITS) + word[0][len(body) :]
 
 
 def fold(text: str | None) -> str:
-    """Lower-case letters and single-purpose spaces, with a space before the first word."""
+    """Lower-case words with single spaces between, before and after them."""
     text = _MIXED.sub(_letters, text or "")
-    return f" {text.translate(_FOLDING)} "
+    return f" {' '.join(text.translate(_FOLDING).split())} "
 
 
 @dataclass(frozen=True)
@@ -107,11 +115,14 @@ class ToxicityModel:
                 excused.append((start, end))
             else:
                 hits[start] = max(weight, hits.get(start, 0.0))
-        if excused:
-            for start, end in excused:
-                for at in [h for h in hits if start <= h <= end]:
-                    del hits[at]
-        return float(sum(hits.values()) / (1 + np.log10(1 + len(folded) / 1000)))
+        excused.sort()
+        starts, reached = [start for start, _ in excused], list(accumulate((end for _, end in excused), max))
+
+        def counts(at: int) -> bool:
+            before = bisect_right(starts, at)
+            return not before or reached[before - 1] < at
+
+        return float(sum(weight for at, weight in hits.items() if counts(at)) / (1 + np.log10(1 + len(folded) / 1000)))
 
     def score(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.weight(text) + self.offset, -30, 30))))

@@ -76,15 +76,22 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     return F.filter(tokens, lambda x: ~x.isin("host:", "path:"))
 
 
-def frequent_tokens(labelled: DataFrame) -> list[str]:
-    """All tokens that reach ``LEAST_SUPPORT``; no rule can hold any other.
+def frequent_tokens(labelled: DataFrame) -> dict[str, str]:
+    """All tokens that reach ``LEAST_SUPPORT``, each with the one that stands for it.
 
-    Their number is at most that of the tokens in a usual URL, divided by the support.
+    No rule can hold any other token. Tokens that always occur together make the same rules, and
+    together every combination of them, so the first of them stands for all. Which pages hold a
+    token is told by their number and the sum of their hashes. The number of frequent tokens is at
+    most that of the tokens in a usual URL, divided by the support.
     """
     total = labelled.agg(F.count("*").alias("total"))
-    counts = labelled.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"))
+    page = F.xxhash64("tokens").cast("decimal(20,0)")
+    counts = labelled.select(F.explode("tokens").alias("token"), page.alias("page")).groupBy("token").agg(
+        F.count("*").alias("n"), F.sum("page").alias("pages")
+    )
     frequent = counts.join(F.broadcast(total)).where(F.col("n") >= LEAST_SUPPORT * F.col("total"))
-    return sorted(r["token"] for r in frequent.select("token").collect())
+    together = frequent.groupBy("n", "pages").agg(F.collect_list("token").alias("tokens")).collect()
+    return {token: min(r["tokens"]) for r in together for token in r["tokens"]}
 
 
 def mine_rules(labelled: DataFrame) -> DataFrame:
@@ -155,8 +162,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[HostRule] = HOST_RULES) -> Data
         given_rule(F.col("host"), F.col("path"), rules).alias("given"),
     )
     labelled = parts.where("given IS NOT NULL").select("tokens", F.col("given.verdict").alias("verdict"))
-    frequent = F.array(*[F.lit(t) for t in frequent_tokens(labelled)]).cast("array<string>")
-    known = F.array_sort(F.array_intersect("tokens", frequent))
+    first = frequent_tokens(labelled)
+    standing = F.create_map(*[F.lit(t) for pair in sorted(first.items()) for t in pair]).cast("map<string,string>")
+    known = F.array_sort(F.array_distinct(F.array_compact(F.transform("tokens", lambda t: F.try_element_at(standing, t)))))
     mined = mine_rules(labelled.select(known.alias("tokens"), "verdict"))
     usual = labelled.groupBy("verdict").count().orderBy(F.desc("count"), "verdict").limit(1)
     usual = usual.agg(F.coalesce(F.first("verdict"), F.lit(ALLOW)).alias("usual"))
