@@ -1,23 +1,25 @@
 """Personal data in texts: email addresses, IP addresses, card and phone numbers.
 
 Exact patterns find the regular forms. A character-level bidirectional LSTM with CRF
-transitions (``tagger``) adds disguised ones, such as ``name [at] host [dot] org`` or a phone
-number without its plus. It learns from the spans that the patterns find in a sample of texts,
-and from disguised copies of the same spans. Email addresses in words only, such as ``name at
-host dot org``, hold no sign that sets them off from prose, so an exact pattern finds those too.
+transitions (``tagger``) adds disguised ones, such as ``name [at] host [dot] org``, ``name at
+host dot org`` or a phone number without its plus. It learns from the spans that the patterns
+find in a sample of texts, from disguised copies of the same spans, and from prose that looks
+alike, such as ``look at polka dot dresses``.
 
 The tagger reads overlapping windows. What they find in one text is reconciled over the whole
 text: pieces of one kind that overlap are united, and of conflicting spans the longest set wins.
-Its other spans all hold a digit, an ``@`` or an opening bracket, so it doesn't read windows
-without any.
+Every span it may add holds a digit, an ``@``, an opening bracket or the word ``at``, so it
+doesn't read windows without any.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from bisect import bisect_right
 from collections.abc import Callable
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -30,29 +32,32 @@ from textgraph.llm.tagger import Tagger
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 64, 32
-TRAINING_TEXTS, TRAINING_SPANS = 10_000, 1_200
-LONGEST_TRAINING_TEXT = 50_000
+TRAINING_TEXTS, EXAMPLES_PER_TEXT, SAID_EXAMPLES = 10_000, 24, 3_000
+HIDDEN, TRAINING_STEPS = 16, 500
 _MARKS = re.compile(r"[0-9@\[(]")
+_SAID_AT = re.compile(r"\s[aA][tT]\s")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-#: Endings that tell an address in words from prose about dots. Other spoken addresses aren't found.
-SAID_ENDINGS = ("com", "org", "net", "edu", "gov", "info", "io", "ai", "de", "fr", "es", "it", "nl", "uk", "eu", "ch", "at")
-_SAID_HOST = re.compile(
-    rf"\sat\s[a-z0-9-]+(?:\sdot\s[a-z0-9-]+)*\sdot\s(?:{'|'.join(SAID_ENDINGS)})\b", re.IGNORECASE
+#: Common last parts of host names. Addresses in words are taught with these and the sample's own.
+ENDINGS = ("com", "org", "net", "edu", "gov", "info", "io", "ai", "de", "fr", "es", "it", "nl", "uk", "eu", "ch")
+#: The shape of an address in words. Whether one is meant is up to the tagger.
+_SAID_EMAIL = re.compile(
+    r"[a-z0-9._%+-]+(?:\sdot\s[a-z0-9._%+-]+)*\sat\s(?:[a-z0-9-]+\sdot\s)+[a-z]{2,}", re.IGNORECASE
 )
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _AT = re.compile(r"@|\bat\b", re.IGNORECASE)
+_WORD = re.compile(r"[A-Za-z]{2,}")
 _CLASSED = " \n.@+-()_%:/,='\"[]"
 _CLASSES = np.zeros(128, np.int64)
-_CLASSES[[ord(c) for c in "abcdefghijklmnopqrstuvwxyz"]] = 1
-_CLASSES[[ord(c) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]] = 2
-_CLASSES[[ord(c) for c in "0123456789"]] = 3
-_CLASSES[[ord(c) for c in "at"]] = 4, 5
-_CLASSES[[ord(c) for c in _CLASSED]] = range(6, 6 + len(_CLASSED))
-N_CLASSES, N_LABELS = 6 + len(_CLASSED), 1 + 2 * len(KINDS)
+_CLASSES[[ord(c) for c in "abcdefghijklmnopqrstuvwxyz"]] = range(1, 27)
+_CLASSES[[ord(c) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]] = range(1, 27)
+_CLASSES[[ord(c) for c in "0123456789"]] = 27
+_CLASSES[[ord(c) for c in _CLASSED]] = range(28, 28 + len(_CLASSED))
+_SIGN_WORD = re.compile(r"\b(?:(at)|dot)\b", re.IGNORECASE)
+N_CLASSES, N_LABELS = 30 + len(_CLASSED), 1 + 2 * len(KINDS)
 
 
 class Span(NamedTuple):
@@ -96,28 +101,13 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
-def said_emails(text: str) -> list[Span]:
-    """Email addresses in words: ``name at host dot org``, also with ``dot`` inside the name."""
-    found, floor = [], 0
-    for m in _SAID_HOST.finditer(text):
-        start = at = m.start()
-        while at > floor and text[at - 1] in _LOCAL:
-            while at > floor and text[at - 1] in _LOCAL:
-                at -= 1
-            start = at
-            if at - 5 > floor and text[at - 5 : at].lower().split() == ["dot"]:
-                at -= 5
-        if start < m.start():
-            found.append(Span(0, start, m.end()))
-            floor = m.end()
-    return found
-
-
 def _plausible(kind: int, piece: str) -> bool:
     """Whether what the tagger found can be of its kind at all."""
     groups = [g for g in _NOT_DIGIT.split(piece) if g]
     digits = "".join(groups)
     if kind == 0:
+        if not any(c in piece for c in "@[("):
+            return bool(_SAID_EMAIL.fullmatch(piece))
         return bool(_AT.search(piece)) and ("." in piece or "dot" in piece.lower())
     if kind == 1:
         return _is_ip(groups) and len(_NOT_DIGIT.sub("", piece)) >= 4
@@ -127,8 +117,12 @@ def _plausible(kind: int, piece: str) -> bool:
 
 
 def character_classes(text: str) -> np.ndarray:
+    """The tagger's input: letters without case, digits as one, the words ``at`` and ``dot`` apart."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    return np.where(codes < 128, _CLASSES[np.minimum(codes, 127)], 0)
+    classes = np.where(codes < 128, _CLASSES[np.minimum(codes, 127)], 0)
+    for m in _SIGN_WORD.finditer(text):
+        classes[m.start() : m.end()] = N_CLASSES - 1 if m[1] else N_CLASSES - 2
+    return classes
 
 
 def _disguise(kind: int, piece: str, way: int) -> str:
@@ -146,45 +140,76 @@ def _disguise(kind: int, piece: str, way: int) -> str:
     return rest.partition(" ")[2] or rest if way % 2 else rest
 
 
-def training_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Windows of character classes and labels around the spans of ``texts``.
+def training_examples(text: str) -> list[tuple[str, bytes]]:
+    """Up to ``EXAMPLES_PER_TEXT`` lines of ``WINDOW`` characters, each with its labels.
 
-    Each span gives a window as it is and a disguised one; digits outside spans and plain
-    text give windows without labels.
+    Each span gives a line as it is and a disguised one. Digits outside spans, the word ``at``
+    and plain text give lines without labels.
     """
-    rng, rows, labels = np.random.default_rng(1), [], []
+    rng, examples = np.random.default_rng(zlib.crc32(text.encode("utf-8", "replace"))), []
 
     def add(before: str, kind: int | None, piece: str, after: str) -> None:
         room = int(rng.integers(4, WINDOW - 8))
         before = (" " * WINDOW + before)[-room:]
-        line = (before + piece + after + " " * WINDOW)[:WINDOW]
-        tags = np.zeros(WINDOW, np.int64)
-        if kind is not None and room < WINDOW:
+        tags = np.zeros(WINDOW, np.uint8)
+        if kind is not None:
             tags[room : room + len(piece)] = 2 * kind + 2
             tags[room] = 2 * kind + 1
-        rows.append(character_classes(line))
-        labels.append(tags)
+        examples.append(((before + piece + after + " " * WINDOW)[:WINDOW], tags.tobytes()))
 
-    for text in texts:
-        if len(rows) >= 3 * TRAINING_SPANS:
+    spans = sorted(pattern_spans(text), key=lambda s: s.start) if _MARKS.search(text) else []
+    clear, taken = _blank(text, spans), 0
+    for n, (kind, start, end) in enumerate(spans):
+        if len(examples) >= EXAMPLES_PER_TEXT // 2:
             break
-        spans = sorted(pattern_spans(text), key=lambda s: s.start)
-        taken = 0
-        for n, (kind, start, end) in enumerate(spans):
-            if start < taken:
-                continue
-            following = spans[n + 1].start if n + 1 < len(spans) else len(text)
-            before, after = text[max(taken, start - WINDOW) : start], text[end : min(following, end + WINDOW)]
-            add(before, kind, text[start:end], after)
-            add(before, kind, _disguise(kind, text[start:end], int(rng.integers(12))), after)
-            taken = end
-        clear = _blank(text, spans)
-        marks = [m.start() for m in _MARKS.finditer(clear)][:4]
-        for at in [*marks, int(rng.integers(max(1, len(clear))))]:
-            add(clear[max(0, at - WINDOW) : at], None, clear[at : at + WINDOW], "")
-    if not rows:
-        return np.zeros((0, WINDOW), np.int64), np.zeros((0, WINDOW), np.int64)
-    return np.stack(rows), np.stack(labels)
+        if start < taken:
+            continue
+        following = spans[n + 1].start if n + 1 < len(spans) else len(text)
+        before, after = text[max(taken, start - WINDOW) : start], text[end : min(following, end + WINDOW)]
+        piece, taken = text[start:end], end
+        add(before, kind, piece, after)
+        add(before, kind, _disguise(kind, piece, int(rng.integers(12))), after)
+    marks = [m.start() for m in islice(_MARKS.finditer(clear), 4)]
+    marks += [m.start() for m in islice(_SAID_AT.finditer(clear), 3)]
+    for at in [*marks, int(rng.integers(max(1, len(clear))))]:
+        add(clear[max(0, at - WINDOW) : at], None, clear[at : at + WINDOW], "")
+    return examples[:EXAMPLES_PER_TEXT]
+
+
+def said_examples(examples: list[tuple[str, bytes]]) -> list[tuple[str, bytes]]:
+    """Lines with email addresses in words, and as many with prose of the same shape.
+
+    Both are made of words from ``examples``. Some addresses have brackets. Otherwise only the
+    ending tells ``anna at example dot org`` from ``look at polka dot dresses``.
+    """
+    rng, words, endings = np.random.default_rng(2), set(), set(ENDINGS)
+    for line, tags in examples:
+        if not any(tags):
+            words.update(_WORD.findall(line))
+        endings.update(m[0].rpartition(".")[2] for m in _DOMAIN.finditer(line) if tags[m.start()] == 2)
+    endings = sorted(e for e in endings if e.isalpha())
+    words = sorted(words - set(endings))
+    if not words:
+        return []
+    some = lambda of, n=1: " ".join(of[i] for i in rng.integers(len(of), size=n))
+    # two words run together, or a few letters: the sample's words alone would be learnt by heart
+    letters = lambda: "".join(chr(97 + i) for i in rng.integers(26, size=rng.integers(3, 9)))
+    coined = lambda: (some(words) + some(words), letters(), some(words))[int(rng.integers(3))]
+    lines = []
+    for n in range(SAID_EXAMPLES):
+        before = some(words, 12)[-int(rng.integers(1, WINDOW - 20)) :] + " "
+        name = " dot ".join(coined() for _ in range(1 + (rng.random() < 0.3)))
+        host = " dot ".join(coined() for _ in range(1 + (rng.random() < 0.2)))
+        piece = f"{name} at {host} dot {coined() if n % 2 else some(endings)}"
+        if n % 8 == 0:
+            opening, closing = ("[]", "()")[n % 16 // 8]
+            piece = _SIGN_WORD.sub(lambda m: f"{opening}{m[0]}{closing}", piece)
+        tags = np.zeros(WINDOW + len(before) + len(piece), np.uint8)
+        if n % 2 == 0:
+            tags[len(before) : len(before) + len(piece)] = 2
+            tags[len(before)] = 1
+        lines.append(((before + piece + " " + some(words, 12) + " " * WINDOW)[:WINDOW], tags[:WINDOW].tobytes()))
+    return lines
 
 
 def _blank(text: str, spans: list[Span]) -> str:
@@ -197,19 +222,28 @@ def _blank(text: str, spans: list[Span]) -> str:
 
 
 def train_tagger(docs: DataFrame) -> Tagger | None:
-    """Fit the tagger on spans from about ``TRAINING_TEXTS`` documents; None without any.
+    """Fit the tagger on examples from about ``TRAINING_TEXTS`` documents; None without any.
 
+    The examples are cut out where the texts are, so that only short lines reach the driver.
     This bound is for learning only: every document is searched whole.
     """
     share = 1_000_000 * TRAINING_TEXTS // max(TRAINING_TEXTS, docs.count())
     sample = docs.where(
-        (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
-        & (F.length("text") <= LONGEST_TRAINING_TEXT)
-        & F.col("text").rlike("[0-9@]")
+        (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share) & F.col("text").rlike("[0-9@]")
     )
-    rows = sorted(sample.select(F.xxhash64("doc_id").alias("place"), "text").collect())
-    windows, labels = training_windows([r["text"] for r in rows])
-    return Tagger(N_CLASSES, N_LABELS).fit(windows, labels) if labels.any() else None
+    kind = T._parse_datatype_string("array<struct<line: string, tags: binary>>")
+    arrow = pa.list_(pa.struct([("line", pa.string()), ("tags", pa.binary())]))
+    cut = lambda texts: [[{"line": i, "tags": t} for i, t in training_examples(text)] for text in texts]
+    examples = sample.select(F.explode(_text_column(kind, arrow, cut)(F.col("text"))).alias("e"))
+    rows = sorted((r["line"], bytes(r["tags"])) for r in examples.select("e.*").collect())
+    if not any(any(tags) for _, tags in rows):
+        return None
+    # as many of the found examples as of those in words, so that neither crowds the other out
+    said = said_examples(rows)
+    rows = rows * max(1, len(said) // len(rows)) + said
+    windows = np.stack([character_classes(line) for line, _ in rows])
+    labels = np.stack([np.frombuffer(tags, np.uint8) for _, tags in rows]).astype(np.int64)
+    return Tagger(N_CLASSES, N_LABELS, HIDDEN).fit(windows, labels, steps=TRAINING_STEPS)
 
 
 def _window_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
@@ -232,7 +266,7 @@ def _window_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
         places.clear()
 
     for n, text in enumerate(texts):
-        marks = {m.start() // STRIDE for m in _MARKS.finditer(text)}
+        marks = {m.start() // STRIDE for clue in (_MARKS, _SAID_AT) for m in clue.finditer(text)}
         if not marks:
             continue
         for block in sorted(marks | {b - 1 for b in marks if b}):
@@ -264,6 +298,8 @@ def reconcile(text: str, fixed: list[Span], found: list[Span]) -> list[Span]:
     for kind, start, end in united:
         piece = text[start:end]
         start, end = start + len(piece) - len(piece.lstrip()), end - len(piece) + len(piece.rstrip())
+        if kind == 0:
+            start, end = _whole_words(text, start, end)
         following = bisect_right(ends, start)
         clear = following == len(ends) or end <= starts[following]
         if clear and _plausible(kind, text[start:end]):
@@ -271,6 +307,16 @@ def reconcile(text: str, fixed: list[Span], found: list[Span]) -> list[Span]:
     return sorted([*fixed, *_most_covering(trimmed)])
 
 
+def _whole_words(text: str, start: int, end: int) -> tuple[int, int]:
+    """An address widened to the words that its ends cut, by up to a window on either side."""
+    first, last = max(0, start - WINDOW), min(len(text), end + WINDOW)
+    while start > first and text[start] in _LOCAL and text[start - 1] in _LOCAL:
+        start -= 1
+    while end < last and text[end - 1].isalnum() and text[end].isalnum():
+        end += 1
+    return start, end
+
+
 def _cover(spans: list[Span]) -> tuple[list[int], list[int]]:
     """Starts and ends of the stretches that ``spans`` cover together, in order."""
     starts: list[int] = []
@@ -309,9 +355,7 @@ def find_spans(tagger: Tagger | None, texts: list[str | None]) -> list[tuple[lis
     """For every text its regular spans, and all spans; both by kind, then start."""
     whole = [t or "" for t in texts]
     fixed = [pattern_spans(t) if _MARKS.search(t) else [] for t in whole]
-    more = [said_emails(t) for t in whole]
-    if tagger is not None:
-        more = [said + found for said, found in zip(more, _window_spans(tagger, whole))]
+    more = _window_spans(tagger, whole) if tagger else [[] for _ in whole]
     return [(f, reconcile(t, f, m) if m else f) for t, f, m in zip(whole, fixed, more)]
 
 
