@@ -21,6 +21,7 @@ CHECKS = [
     (ss.search_stored_index_job, ss.CHANGED_CORPUS_HITS_SQL),
     (sj.query_term_coverage_job, sq.QUERY_TERM_COVERAGE_SQL),
     (sj.search_movie_plots_job, sq.SEARCH_HITS_SQL),
+    (sj.search_block_index_job, sq.SEARCH_HITS_SQL),
     (sj.build_search_index_job, sq.SEARCH_INDEX_SQL),
     (sj.search_report_job, sq.SEARCH_REPORT_SQL),
     (sj.index_terms_job, sq.INDEX_TERMS_SQL),

@@ -310,42 +310,37 @@ def term_statistics(index: DataFrame) -> DataFrame:
     return index.select("term", "df", "idf").distinct()
 
 
-def answer_queries(
-    index: DataFrame,
-    queries: DataFrame,
-    titles: DataFrame,
-    k: int = 10,
-    term_stats: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Route and answer a query batch against an index.
-
-    Both routes are answered in one pass over the postings: each matched query term
-    meets its postings once, and one aggregate per (query, document) yields both the
-    raw weight (single-term queries have one term) and the cosine sum. ``term_stats``,
-    when the index was persisted with them, spares a scan of all postings for the idf.
-
-    Returns ``(hits, routes)`` where hits are
-    ``(query_id, query, route, rank, movie_id, title, score)``.
-    """
-    stats = term_stats if term_stats is not None else index.select("term", "idf").distinct()
-    qvec = query_vectors(queries, stats)
-    routes = route_queries(queries, qvec)
-    per_query = Window.partitionBy("query_id")
-    matched = qvec.select(
+def matched_terms(qvec: DataFrame) -> DataFrame:
+    """``(query_id, term, q_unit, route)``: the known terms of each query and how it is answered."""
+    several = F.count("*").over(Window.partitionBy("query_id")) > 1
+    return qvec.select(
         "query_id",
         "term",
-        F.col("unit_weight").alias("_q_unit"),
-        F.when(F.count("*").over(per_query) == 1, "single").otherwise("multi").alias("route"),
+        F.col("unit_weight").alias("q_unit"),
+        F.when(several, "multi").otherwise("single").alias("route"),
     )
-    postings = index.select("movie_id", "term", "weight", "unit_weight").join(matched, "term")
-    scored = postings.groupBy("query_id", "route", "movie_id").agg(
-        F.max("weight").alias("_weight"),
-        F.sum(F.col("_q_unit") * F.col("unit_weight")).alias("_cosine"),
+
+
+def score_postings(postings: DataFrame) -> DataFrame:
+    """``(query_id, route, movie_id, score)`` from the postings that each query's terms met.
+
+    One aggregate per query and document yields both the raw weight (single-term queries have
+    one term) and the cosine sum.
+    """
+    score = F.when(F.col("route") == "single", F.col("_weight")).otherwise(F.col("_cosine"))
+    return (
+        postings.groupBy("query_id", "route", "movie_id")
+        .agg(
+            F.max("weight").alias("_weight"),
+            F.sum(F.col("q_unit") * F.col("unit_weight")).alias("_cosine"),
+        )
+        .select("query_id", "route", "movie_id", score.alias("score"))
     )
+
+
+def rank_hits(scored: DataFrame, queries: DataFrame, titles: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best documents of each query, with its text and their titles."""
     single = F.col("route") == "single"
-    scored = scored.withColumn(
-        "score", F.when(single, F.col("_weight")).otherwise(F.col("_cosine"))
-    )
     ranked = top_k(
         scored,
         ["query_id"],
@@ -359,10 +354,29 @@ def answer_queries(
     hits = ranked.join(titles.select("movie_id", "title"), "movie_id", "left").join(
         queries.select("query_id", "query"), "query_id", "left"
     )
-    return (
-        hits.select("query_id", "query", "route", "rank", "movie_id", "title", "score"),
-        routes,
-    )
+    return hits.select("query_id", "query", "route", "rank", "movie_id", "title", "score")
+
+
+def answer_queries(
+    index: DataFrame,
+    queries: DataFrame,
+    titles: DataFrame,
+    k: int = 10,
+    term_stats: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Route and answer a query batch against an index.
+
+    Both routes are answered in one pass over the postings: each matched query term meets its
+    postings once. ``term_stats``, when the index was persisted with them, spares a scan of all
+    postings for the idf.
+
+    Returns ``(hits, routes)`` where hits are
+    ``(query_id, query, route, rank, movie_id, title, score)``.
+    """
+    stats = term_stats if term_stats is not None else index.select("term", "idf").distinct()
+    qvec = query_vectors(queries, stats)
+    postings = index.select("movie_id", "term", "weight", "unit_weight").join(matched_terms(qvec), "term")
+    return rank_hits(score_postings(postings), queries, titles, k), route_queries(queries, qvec)
 
 
 def search_report(queries: DataFrame, hits: DataFrame, routes: DataFrame) -> DataFrame:

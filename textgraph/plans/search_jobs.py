@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from textgraph.operators import genres as G
 from textgraph.operators import search as S
 from textgraph.operators import suggest
+from textgraph.operators.blocks import answer_from_blocks, block_index
 from textgraph.operators.phrases import as_phrases, phrase_hits
 from textgraph.operators.similar import similar_documents
 from textgraph.sources import tables
@@ -244,6 +245,21 @@ def search_movie_plots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(hits, f"{folder}/hits")
 
 
+def search_block_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the index in blocks with their highest weights, and unpack only those that can matter.
+
+    Rows are sorted by term, so that Parquet statistics narrow a lookup to few row groups.
+    """
+    summaries = tables.plot_summaries(spark, data_dir)
+    folder = run_folder(spark, "block_index")
+    index = materialize(S.build_index(summaries))
+    laid_out = block_index(index).repartitionByRange("term", "block").sortWithinPartitions("term", "block")
+    blocks = write_table(laid_out, f"{folder}/blocks")
+    stats = write_table(S.term_statistics(index), f"{folder}/term_stats")
+    titles = S.title_lookup(tables.movie_metadata(spark, data_dir))
+    return answer_from_blocks(blocks, tables.search_queries(spark, data_dir), titles, stats)
+
+
 def search_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the batch and write one formatted report per query."""
     folder, queries, hits, routes = _answered(spark, data_dir, "search_report")
