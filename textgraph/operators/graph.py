@@ -1,10 +1,10 @@
 """Mutual-friend recommendation over a directed friendship graph.
 
-Edges are directed and never symmetrised. The expensive step is the two-hop
-expansion, whose size is the sum over users ``v`` of in-degree times out-degree.
-It is a plain equi-join on ``v``; adaptive execution splits the partitions of hub
-users, and the mutual counts are aggregated partially right after the join, so no
-task ever holds all paths through a hub. Degrees are never capped.
+Edges are directed and never symmetrised. The two-hop expansion has as many rows as the
+sum over users ``v`` of in-degree times out-degree, which grows with the square of a hub's
+friends. It is an equi-join on ``v`` in which hubs are split into shares, so that no task makes
+all paths through one. Recommendations don't need these rows: they are the best matches of a user
+by common friends. Degrees are never capped.
 """
 
 from __future__ import annotations
@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textgraph.functions.hashing import unit_hash
+from textgraph.operators.matches import best_matches
 from textgraph.operators.ordering import top_k
 from textgraph.sources.sinks import spread, store
 
 DECIMAL_ID = r"^[0-9]+$"
+#: Paths through one user that a task may have to make at once.
+PATHS_PER_SHARE = 20_000_000
 
 
 def _pieces(friends: Column) -> Column:
@@ -67,11 +70,22 @@ def two_hop_paths(edges: DataFrame, users: DataFrame | None = None) -> DataFrame
     # then stay spread over many tasks whichever join Spark picks.
     a = spread(first, "src").select(F.col("src").alias("user_id"), F.col("dst").alias("via_id"))
     b = edges.select(F.col("src").alias("via_id"), F.col("dst").alias("candidate_id"))
-    return a.join(b, "via_id").where(F.col("user_id") != F.col("candidate_id")).select(
+    shares, one = _hub_shares(edges), F.coalesce("shares", F.lit(1))
+    a = a.join(shares, "via_id", "left").withColumn("share", F.pmod(F.xxhash64("user_id"), one)).drop("shares")
+    b = b.join(shares, "via_id", "left").withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), one - 1)))
+    return a.join(b, ["via_id", "share"]).where(F.col("user_id") != F.col("candidate_id")).select(
         "user_id", "via_id", "candidate_id"
     )
 
 
+def _hub_shares(edges: DataFrame) -> DataFrame:
+    """``(via_id, shares)`` of users with too many paths through them for one task."""
+    into = edges.groupBy(F.col("dst").alias("via_id")).agg(F.count("*").alias("n_in"))
+    out = edges.groupBy(F.col("src").alias("via_id")).agg(F.count("*").alias("n_out"))
+    shares = F.ceil(F.col("n_in") * F.col("n_out") / PATHS_PER_SHARE)
+    return store(into.join(out, "via_id").select("via_id", shares.alias("shares")).where("shares > 1"), "hub_shares")
+
+
 def mutual_counts(paths: DataFrame) -> DataFrame:
     """``(user_id, candidate_id, mutual_count)``; paths are distinct, so count = distinct vias."""
     return paths.groupBy("user_id", "candidate_id").agg(F.count("*").alias("mutual_count"))
@@ -92,7 +106,19 @@ def top_recommendations(counts: DataFrame, k: int = 10) -> DataFrame:
 
 def recommend(edges: DataFrame, users: DataFrame | None = None, k: int = 10) -> DataFrame:
     """Recommendations ``(user_id, rank, candidate_id, mutual_count)``; all users if none given."""
-    counts = exclude_friends(mutual_counts(two_hop_paths(edges, users)), edges)
+    one = F.lit(1.0).alias("weight")
+    users_friends = edges.select(F.col("src").alias("key"), F.col("dst").alias("item"), one)
+    listed = edges.select(F.col("dst").alias("match"), F.col("src").alias("item"), one)
+    if users is not None:
+        users_friends = users_friends.join(users.select(F.col("user_id").alias("key")), "key", "left_semi")
+        listed = listed.join(users_friends.select("item").distinct(), "item", "left_semi")
+        listed = listed.select("match", "item", "weight")
+    found = best_matches(users_friends, listed, k, strangers=True)
+    counts = found.select(
+        F.col("key").alias("user_id"),
+        F.col("match").alias("candidate_id"),
+        F.col("score").cast("long").alias("mutual_count"),
+    )
     return top_recommendations(counts, k)
 
 
