@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from textgraph.operators import classify as C
 from textgraph.sources.tables import SMS_MESSAGES
+from textgraph.streaming import BATCH_BYTES
 
 
 def start_message_stream(
@@ -26,11 +27,14 @@ def start_message_stream(
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start scoring the message files arriving in ``source_dir``."""
     reader = spark.readStream.schema(SMS_MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     arriving = reader.parquet(source_dir).dropDuplicates(["msg_id"])
 
     def score(batch: DataFrame, batch_id: int) -> None:
@@ -63,7 +67,7 @@ def drain_message_stream(
     """
     query = start_message_stream(
         spark, model, priors, labels, source_dir, f"{folder}/predictions",
-        f"{folder}/checkpoint", max_files_per_trigger=1,
+        f"{folder}/checkpoint", max_bytes_per_trigger=BATCH_BYTES,
     )
     query.awaitTermination()
     return read_predictions(spark, f"{folder}/predictions")

@@ -25,6 +25,7 @@ from textgraph.plans.search_jobs import (
     read_term_stats,
 )
 from textgraph.sources.tables import SEARCH_QUERIES
+from textgraph.streaming import BATCH_BYTES
 
 
 def start_query_stream(
@@ -37,6 +38,7 @@ def start_query_stream(
     k: int = 10,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     term_stats: DataFrame | None = None,
     buckets: int = INDEX_BUCKETS,
 ) -> StreamingQuery:
@@ -48,6 +50,8 @@ def start_query_stream(
     reader = spark.readStream.schema(SEARCH_QUERIES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     arriving = reader.parquet(source_dir).dropDuplicates(["query_id"])
 
     def answer(batch: DataFrame, batch_id: int) -> None:
@@ -104,7 +108,7 @@ def drain_query_stream(
     """
     query = start_query_stream(
         spark, index, titles, source_dir, f"{folder}/answers", f"{folder}/checkpoint",
-        max_files_per_trigger=1, term_stats=term_stats,
+        max_bytes_per_trigger=BATCH_BYTES, term_stats=term_stats,
     )
     query.awaitTermination()
     return read_answers(spark, f"{folder}/answers")

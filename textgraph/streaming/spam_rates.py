@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from textgraph.functions.text import message_terms
 from textgraph.operators import classify as C
 from textgraph.sources.tables import SMS_MESSAGES
+from textgraph.streaming import BATCH_BYTES
 
 _HOUR = 3600
 
@@ -60,7 +61,7 @@ def drain_spam_rates(
         counts = hourly_counts(batch, model, priors, labels)
         counts.write.mode("overwrite").parquet(f"{folder}/hours/batch={batch_id}")
 
-    arriving = spark.readStream.schema(SMS_MESSAGES).option("maxFilesPerTrigger", 2).parquet(source_dir)
+    arriving = spark.readStream.schema(SMS_MESSAGES).option("maxBytesPerTrigger", BATCH_BYTES).parquet(source_dir)
     writer = arriving.writeStream.foreachBatch(count).option("checkpointLocation", f"{folder}/checkpoint")
     writer.trigger(availableNow=True).start().awaitTermination()
     return read_spam_rates(spark, f"{folder}/hours")

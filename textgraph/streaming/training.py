@@ -16,6 +16,7 @@ from textgraph.functions.text import message_terms
 from textgraph.operators.classify import CLASSES, usable_messages
 from textgraph.operators.ordering import top_k
 from textgraph.sources.tables import SMS_MESSAGES
+from textgraph.streaming import BATCH_BYTES
 
 _COUNTS = "label string, term string, n long, n_docs long, n_messages long"
 
@@ -83,7 +84,7 @@ def drain_training_stream(spark: SparkSession, source_dir: str, folder: str) ->
     def learn(batch: DataFrame, batch_id: int) -> None:
         label_counts(batch).write.mode("overwrite").parquet(f"{folder}/counts/batch={batch_id}")
 
-    arriving = spark.readStream.schema(SMS_MESSAGES).option("maxFilesPerTrigger", 2).parquet(source_dir)
+    arriving = spark.readStream.schema(SMS_MESSAGES).option("maxBytesPerTrigger", BATCH_BYTES).parquet(source_dir)
     writer = arriving.dropDuplicates(["msg_id"]).writeStream.foreachBatch(learn)
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
     writer.trigger(availableNow=True).start().awaitTermination()
