@@ -13,7 +13,7 @@ from textgraph.operators import search as S
 from textgraph.plans.index_refresh import build_versioned_index, read_index, refresh_index
 from textgraph.sources import tables
 from textgraph.streaming.messages import drain_message_stream
-from textgraph.streaming.queries import drain_query_stream, fixed_index
+from textgraph.streaming.queries import drain_query_stream, fixed_index, start_query_stream
 from textgraph.streaming.spam_rates import drain_spam_rates
 
 SUMMARIES = [
@@ -48,6 +48,27 @@ def test_query_stream_resumes_without_repeats(spark):
     assert answers.groupBy("query_id", "rank").count().where("count > 1").count() == 0
 
 
+def test_arriving_queries_are_stored_before_they_are_answered(spark, tmp_path, monkeypatch):
+    summaries = spark.createDataFrame(SUMMARIES, "movie_id long, summary string")
+    metadata = spark.createDataFrame([(1, "Tin Heart")], "movie_id long, title string")
+    index, titles, stats = fixed_index(spark, summaries, metadata, str(tmp_path / "index"))
+    queries = [(0, "robot", None), (1, "robot dog", None), (2, "space", None)]
+    files, answer = [], S.answer_queries
+
+    def watched(postings, batch, *args, **options):
+        files.append(batch.inputFiles())
+        return answer(postings, batch, *args, **options)
+
+    monkeypatch.setattr(S, "answer_queries", watched)
+    source = str(tmp_path / "arrivals")
+    spark.createDataFrame(queries, "query_id long, query string, submitted_at timestamp").write.parquet(source)
+    stream = start_query_stream(
+        spark, index, titles, source, str(tmp_path / "answers"), str(tmp_path / "checkpoint"), term_stats=stats
+    )
+    stream.awaitTermination()
+    assert len(files) == 1 and files[0] and all("query_batch" in f for f in files[0])
+
+
 def test_message_stream_matches_batch_scoring(spark):
     folder = tempfile.mkdtemp(prefix="textgraph-sms-")
     messages = tables.sms_messages(spark, data_dir("sf0.001"))

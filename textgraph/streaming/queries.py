@@ -24,6 +24,7 @@ from textgraph.plans.search_jobs import (
     read_bucketed_index,
     read_term_stats,
 )
+from textgraph.sources.sinks import store
 from textgraph.sources.tables import SEARCH_QUERIES
 from textgraph.streaming import BATCH_BYTES
 
@@ -55,7 +56,8 @@ def start_query_stream(
     arriving = reader.parquet(source_dir).dropDuplicates(["query_id"])
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        postings = index
+        # every use of the arriving rows would read them and go through the state of seen ids again
+        batch, postings = store(batch, "query_batch"), index
         if "term_bucket" in index.columns:
             # At most one value per bucket reaches the driver; the scan then reads only
             # the buckets that hold this batch's terms.
