@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from textgraph.streaming import training
 from textgraph.streaming.training import drain_training_stream
 
 SCHEMA = "msg_id long, category string, message string, received_at timestamp"
@@ -27,3 +28,16 @@ def test_a_late_leader_brings_its_earlier_messages(spark, tmp_path):
     assert rows["spam", "cash"] == (3, 3, 3 / 5, 4 / 7)
     assert rows["ham", "lunch"] == (2, 2, 2 / 5, 3 / 6)
     assert rows["ham", "cash"] == (0, 2, 2 / 5, 1 / 6)
+
+
+def test_arriving_messages_are_stored_before_they_are_counted(spark, tmp_path, monkeypatch):
+    source, files, count = str(tmp_path / "arrivals"), [], training.label_counts
+
+    def watched(messages):
+        files.append(messages.inputFiles())
+        return count(messages)
+
+    monkeypatch.setattr(training, "label_counts", watched)
+    _arrive(spark, source, [(1, "ham", "lunch"), (2, "spam", "prize")])
+    drain_training_stream(spark, source, str(tmp_path / "model"))
+    assert len(files) == 1 and files[0] and all("message_batch" in f for f in files[0])

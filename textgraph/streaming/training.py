@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from textgraph.functions.text import message_terms
 from textgraph.operators.classify import CLASSES, usable_messages
 from textgraph.operators.ordering import top_k
+from textgraph.sources.sinks import store
 from textgraph.sources.tables import SMS_MESSAGES
 from textgraph.streaming import BATCH_BYTES
 
@@ -82,7 +83,8 @@ def drain_training_stream(spark: SparkSession, source_dir: str, folder: str) ->
     """
 
     def learn(batch: DataFrame, batch_id: int) -> None:
-        label_counts(batch).write.mode("overwrite").parquet(f"{folder}/counts/batch={batch_id}")
+        # terms and labels are counted apart, and each count would go through the state of seen ids again
+        label_counts(store(batch, "message_batch")).write.mode("overwrite").parquet(f"{folder}/counts/batch={batch_id}")
 
     arriving = spark.readStream.schema(SMS_MESSAGES).option("maxBytesPerTrigger", BATCH_BYTES).parquet(source_dir)
     writer = arriving.dropDuplicates(["msg_id"]).writeStream.foreachBatch(learn)
