@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from textgraph.functions.hashing import unit_hash
 from textgraph.operators.matches import best_matches
 from textgraph.operators.ordering import top_k
-from textgraph.sources.sinks import spread, store
+from textgraph.sources.sinks import store
 
 DECIMAL_ID = r"^[0-9]+$"
-#: Paths through one user that a task may have to make at once.
+#: Paths that a task may have to make, those through one user as well as all together.
 PATHS_PER_SHARE = 20_000_000
 
 
@@ -57,33 +57,49 @@ def reverse_adjacency(edges: DataFrame) -> DataFrame:
     )
 
 
-def two_hop_paths(edges: DataFrame, users: DataFrame | None = None) -> DataFrame:
+def _paths_through(edges: DataFrame) -> DataFrame:
+    """``(via_id, paths)``: how many paths lead over each user."""
+    into = edges.groupBy(F.col("dst").alias("via_id")).agg(F.count("*").alias("n_in"))
+    out = edges.groupBy(F.col("src").alias("via_id")).agg(F.count("*").alias("n_out"))
+    return into.join(out, "via_id").select("via_id", (F.col("n_in") * F.col("n_out")).alias("paths"))
+
+
+def path_tasks(edges: DataFrame) -> int:
+    """Into how many tasks all paths are dealt: more where there are more paths, never longer tasks."""
+    paths = _paths_through(edges).agg(F.sum("paths")).first()[0] or 0
+    return max(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-paths // PATHS_PER_SHARE))
+
+
+def two_hop_paths(edges: DataFrame, users: DataFrame | None = None, user_tasks: int | None = None) -> DataFrame:
     """``(user_id, via_id, candidate_id)`` for every path u -> v -> w with w != u.
 
     With ``users``, only paths starting at those users are built; the filter is
-    applied to the first hop before the expansion.
+    applied to the first hop before the expansion. With ``user_tasks``, all paths of a user lie in
+    one of so many partitions, and counting them by user needs no further shuffle. Friends
+    travel as lists, and become a row each only in the last step.
     """
     first = edges
     if users is not None:
         first = edges.join(users.select(F.col("user_id").alias("src")), "src", "left_semi")
-    # Spread the first hop by its source, not by the middle user: the edges into a hub
-    # then stay spread over many tasks whichever join Spark picks.
-    a = spread(first, "src").select(F.col("src").alias("user_id"), F.col("dst").alias("via_id"))
-    b = edges.select(F.col("src").alias("via_id"), F.col("dst").alias("candidate_id"))
+    a = first.select(F.col("src").alias("user_id"), F.col("dst").alias("via_id"))
+    b = edges.groupBy(F.col("src").alias("via_id")).agg(F.collect_list("dst").alias("candidates"))
     shares, one = _hub_shares(edges), F.coalesce("shares", F.lit(1))
     a = a.join(shares, "via_id", "left").withColumn("share", F.pmod(F.xxhash64("user_id"), one)).drop("shares")
     b = b.join(shares, "via_id", "left").withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), one - 1)))
-    return a.join(b, ["via_id", "share"]).where(F.col("user_id") != F.col("candidate_id")).select(
-        "user_id", "via_id", "candidate_id"
+    # Both sides are dealt by middle user and share, so that a hub stays spread whichever join Spark picks.
+    tasks, keys = user_tasks or path_tasks(edges), ["via_id", "share"]
+    met = a.repartition(tasks, *keys).join(b.drop("shares").repartition(tasks, *keys), keys)
+    if user_tasks is not None:
+        met = met.repartition(user_tasks, "user_id")
+    return met.select("user_id", "via_id", F.explode("candidates").alias("candidate_id")).where(
+        F.col("user_id") != F.col("candidate_id")
     )
 
 
 def _hub_shares(edges: DataFrame) -> DataFrame:
     """``(via_id, shares)`` of users with too many paths through them for one task."""
-    into = edges.groupBy(F.col("dst").alias("via_id")).agg(F.count("*").alias("n_in"))
-    out = edges.groupBy(F.col("src").alias("via_id")).agg(F.count("*").alias("n_out"))
-    shares = F.ceil(F.col("n_in") * F.col("n_out") / PATHS_PER_SHARE)
-    return store(into.join(out, "via_id").select("via_id", shares.alias("shares")).where("shares > 1"), "hub_shares")
+    shares = F.ceil(F.col("paths") / PATHS_PER_SHARE)
+    return store(_paths_through(edges).select("via_id", shares.alias("shares")).where("shares > 1"), "hub_shares")
 
 
 def mutual_counts(paths: DataFrame) -> DataFrame:
