@@ -32,7 +32,8 @@ def two_hop_paths_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mutual_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.mutual_counts(G.two_hop_paths(_edges(spark, data_dir)))
+    edges = _edges(spark, data_dir)
+    return G.mutual_counts(G.two_hop_paths(edges, user_tasks=G.path_tasks(edges)))
 
 
 def exclude_friends_job(spark: SparkSession, data_dir: str) -> DataFrame:
