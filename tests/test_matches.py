@@ -59,6 +59,21 @@ def test_paths_through_a_hub_are_split(spark, monkeypatch):
     assert len(split) == len(whole) and {tuple(r) for r in split} == whole
 
 
+def test_more_paths_make_more_tasks_and_are_counted_where_they_lie(spark, monkeypatch):
+    pairs = [(i, j) for i in range(30) for j in (0, (i * 7 + 3) % 30, (i * 11 + 5) % 30) if i != j] + [(0, i) for i in range(1, 30)]
+    edges = spark.createDataFrame(sorted(set(pairs)), "src long, dst long")
+    want = {tuple(r) for r in graph.exclude_friends(graph.mutual_counts(graph.two_hop_paths(edges)), edges).collect()}
+    monkeypatch.setattr(graph, "PATHS_PER_SHARE", 50)
+    tasks = graph.path_tasks(edges)
+    assert tasks > 20
+    counts = graph.mutual_counts(graph.two_hop_paths(edges, user_tasks=tasks))
+    open_pairs = graph.exclude_friends(counts, edges, tasks)
+    assert {tuple(r) for r in open_pairs.collect()} == want and want
+    plan = open_pairs._jdf.queryExecution().executedPlan().toString()
+    by_pair = [line for line in plan.splitlines() if "Exchange hashpartitioning(user_id" in line and "candidate_id" in line]
+    assert not by_pair, by_pair
+
+
 def test_many_small_files_are_learned_in_one_batch(spark, tmp_path):
     source, folder = str(tmp_path / "arrivals"), str(tmp_path / "model")
     # messages made up for the test

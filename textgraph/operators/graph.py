@@ -107,10 +107,20 @@ def mutual_counts(paths: DataFrame) -> DataFrame:
     return paths.groupBy("user_id", "candidate_id").agg(F.count("*").alias("mutual_count"))
 
 
-def exclude_friends(counts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Drop pairs where the user already lists the candidate (exact id match)."""
+def exclude_friends(counts: DataFrame, edges: DataFrame, user_tasks: int | None = None) -> DataFrame:
+    """Drop pairs where the user already lists the candidate (exact id match).
+
+    If the counts lie in ``user_tasks`` partitions by user, the edges are brought to them.
+    """
     listed = edges.select(F.col("src").alias("user_id"), F.col("dst").alias("candidate_id"))
-    return counts.join(listed, ["user_id", "candidate_id"], "left_anti")
+    if user_tasks is None:
+        return counts.join(listed, ["user_id", "candidate_id"], "left_anti")
+    listed = listed.repartition(user_tasks, "user_id").withColumn("mutual_count", F.lit(None).cast("long"))
+    both = counts.withColumn("listed", F.lit(0)).unionByName(listed.withColumn("listed", F.lit(1)))
+    pairs = both.groupBy("user_id", "candidate_id").agg(
+        F.max("mutual_count").alias("mutual_count"), F.max("listed").alias("listed")
+    )
+    return pairs.where("listed = 0").drop("listed")
 
 
 def top_recommendations(counts: DataFrame, k: int = 10) -> DataFrame:

@@ -38,7 +38,8 @@ def mutual_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exclude_friends_job(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = _edges(spark, data_dir)
-    return G.exclude_friends(G.mutual_counts(G.two_hop_paths(edges)), edges)
+    tasks = G.path_tasks(edges)
+    return G.exclude_friends(G.mutual_counts(G.two_hop_paths(edges, user_tasks=tasks)), edges, tasks)
 
 
 def recommend_friends_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
