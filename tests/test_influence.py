@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from textgraph.operators import graph
 from textgraph.operators.graph import user_influence
 
 
@@ -28,3 +29,11 @@ def test_scores_are_within_one_percent_of_the_solution(spark):
 
 def test_no_users_no_scores(spark):
     assert user_influence(spark.createDataFrame([], "user_id long, friends string")).count() == 0
+
+
+def test_no_step_shuffles_a_row_for_each_friendship(spark, monkeypatch):
+    stored, store = [], graph.store
+    monkeypatch.setattr(graph, "store", lambda df, name: stored.append(store(df, name)) or stored[-1])
+    friends = [(i, ",".join(str(j) for j in range(20) if j != i)) for i in range(20)]
+    assert user_influence(spark.createDataFrame(friends, "user_id long, friends string")).count() == 20
+    assert max(table.count() for table in stored) == 20

@@ -296,27 +296,28 @@ def user_influence(
     A user passes ``damping`` of their score on to those they list, in equal parts; what users
     without a list hold is spread over everybody. Steps repeat until no score changes by more
     than ``tolerance`` of itself, which leaves every score within 1% of the exact one. Each
-    step's scores are stored, and only the largest change reaches the driver. Shares add up
-    before they are shuffled, so users listed by very many others need no special care.
+    step's scores are stored, and only the largest change reaches the driver. A user's friends meet
+    their score as one list, since every step shuffles them again. Shares add up before they are
+    shuffled, so users listed by very many others need no special care.
     """
     edges = explode_edges(parse_friend_lists(adj)).distinct()
-    lists = edges.groupBy("src").agg(F.count("*").alias("listed"))
+    lists = store(edges.groupBy(F.col("src").alias("user_id")).agg(F.collect_list("dst").alias("friends")), "influence_lists")
     users = adj.select("user_id").unionByName(edges.select(F.col("dst").alias("user_id"))).distinct()
     users = store(
         users.where(F.col("user_id").isNotNull()).join(
-            lists.withColumnRenamed("src", "user_id"), "user_id", "left"
+            lists.select("user_id", F.size("friends").alias("listed")), "user_id", "left"
         ),
         "influence_users",
     )
-    edges = store(edges.select(F.col("src").alias("user_id"), "dst"), "influence_edges")
     n = users.count()
     if not n:
         return users.select("user_id", F.lit(0.0).alias("score"))
     scores = users.withColumn("score", F.lit(1.0 / n))
     for _ in range(most_steps):
         received = (
-            edges.join(scores.select("user_id", (F.col("score") / F.col("listed")).alias("part")), "user_id")
-            .groupBy(F.col("dst").alias("user_id"))
+            lists.join(scores.select("user_id", (F.col("score") / F.col("listed")).alias("part")), "user_id")
+            .select(F.explode("friends").alias("user_id"), "part")
+            .groupBy("user_id")
             .agg(F.sum("part").alias("received"))
         )
         idle = scores.agg(F.coalesce(F.sum(F.when(F.col("listed").isNull(), F.col("score"))), F.lit(0.0)))
