@@ -36,6 +36,15 @@ def test_refreshes_equal_a_rebuild_and_can_be_repeated(spark, tmp_path):
     assert stored.build_recommendations(spark, _edges(spark, graph), root).count() == len(want)
 
 
+def test_no_table_holds_the_counts_of_all_pairs(spark, tmp_path):
+    root = str(tmp_path / "store")
+    star = {(0, i) for i in range(1, 60)} | {(i, 0) for i in range(1, 60)}  # all but the hub have 58 candidates
+    stored.build_recommendations(spark, _edges(spark, star), root)
+    stored.refresh_recommendations(spark, _edges(spark, {(0, 60)}), _edges(spark, {(0, 1)}), root)
+    tables = [p for p in tmp_path.glob("store/v=*/*") if p.is_dir()]
+    assert len(tables) >= 5 and max(spark.read.parquet(str(p)).count() for p in tables) <= 600
+
+
 def test_an_interrupted_refresh_leaves_the_stored_version(spark, tmp_path, monkeypatch):
     root = str(tmp_path / "store")
     stored.build_recommendations(spark, _edges(spark, {(1, 2), (2, 3)}), root)

@@ -3,15 +3,14 @@
 Layout under the root:
 
 - ``v=<n>/edges``: the friendships of version n
-- ``v=<n>/counts``: what version n changed in the mutual-friend counts of user pairs
+- ``v=<n>/counts``: the best mutual-friend counts that the refresh to version n worked out anew
 - ``v=<n>/recommendations``: the ranked recommendations of version n
 - ``manifest/v=<n>``: one row written last; a version exists once its manifest does
 
 A changed friendship u -> v changes only the paths through it: those from u over v to v's friends,
-and those from users who list u over u to v. A refresh finds these paths alone, and stores their
-sum as a layer on top of the counts it finds. Only users whose counts or friends changed are ranked
-again. The first version's counts, by far the largest table, are never rewritten. ``build`` starts
-afresh from one layer, which is worth it once many refreshes have piled up.
+and those from users who list u over u to v. So a refresh ranks only u and the users who list u
+again. Counts are stored for recommended pairs alone: the counts of all pairs grow with the square
+of a hub's friends.
 
 A refresh that fails before its manifest is written leaves the current version as it was, and
 running it again overwrites the partial folder.
@@ -26,16 +25,9 @@ from textgraph.operators import graph as G
 from textgraph.plans.index_refresh import current_version
 from textgraph.sources.sinks import store, write_table
 
-_PAIR = ["user_id", "candidate_id"]
 
-
-def _first_layer(spark: SparkSession, root: str, version: int) -> int:
-    manifest = spark.read.schema("version int, first_layer int").parquet(f"{root}/manifest/v={version}")
-    return manifest.first()["first_layer"]
-
-
-def _commit(spark: SparkSession, root: str, version: int, first_layer: int) -> DataFrame:
-    row = spark.createDataFrame([(version, first_layer)], "version int, first_layer int")
+def _commit(spark: SparkSession, root: str, version: int) -> DataFrame:
+    row = spark.createDataFrame([(version,)], "version int")
     row.write.mode("overwrite").parquet(f"{root}/manifest/v={version}")
     return read_recommendations(spark, root)
 
@@ -54,30 +46,8 @@ def build_recommendations(spark: SparkSession, edges: DataFrame, root: str) -> D
     version = 0 if current is None else current + 1
     folder = f"{root}/v={version}"
     edges = write_table(edges.select("src", "dst").distinct(), f"{folder}/edges")
-    counts = write_table(G.mutual_counts(G.two_hop_paths(edges)), f"{folder}/counts")
-    write_table(G.top_recommendations(G.exclude_friends(counts, edges)), f"{folder}/recommendations")
-    return _commit(spark, root, version, version)
-
-
-def _count_changes(changes: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """How the mutual counts change: paths through changed edges, removed ones negative.
-
-    The first hop changed meets the second hop as it is now, and the second hop changed meets the
-    first as it was, so a path whose hops both changed counts once.
-    """
-    first = changes.select(F.col("src").alias("user_id"), F.col("dst").alias("via"), "change").join(
-        after.select(F.col("src").alias("via"), F.col("dst").alias("candidate_id")), "via"
-    )
-    second = changes.select(F.col("src").alias("via"), F.col("dst").alias("candidate_id"), "change").join(
-        before.select(F.col("src").alias("user_id"), F.col("dst").alias("via")), "via"
-    )
-    return (
-        first.unionByName(second)
-        .where("user_id <> candidate_id")
-        .groupBy(*_PAIR)
-        .agg(F.sum("change").alias("mutual_count"))
-        .where("mutual_count <> 0")
-    )
+    write_table(G.recommend(edges), f"{folder}/recommendations")
+    return _commit(spark, root, version)
 
 
 def refresh_recommendations(
@@ -92,7 +62,7 @@ def refresh_recommendations(
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no stored recommendations under {root}")
-    edge, first_layer = ["src", "dst"], _first_layer(spark, root, version)
+    edge = ["src", "dst"]
     old, new = f"{root}/v={version}", f"{root}/v={version + 1}"
     before = spark.read.parquet(f"{old}/edges")
     wanted = added.select(*edge).where("src <> dst").distinct()
@@ -103,18 +73,10 @@ def refresh_recommendations(
     )
     kept = before.join(changes.where("change < 0"), edge, "left_anti")
     after = write_table(kept.unionByName(changes.where("change > 0").select(*edge)), f"{new}/edges")
-    layer = write_table(_count_changes(changes, before, after), f"{new}/counts")
-    affected = store(
-        changes.select(F.col("src").alias("user_id")).union(layer.select("user_id")).distinct(), "affected_users"
-    )
-    layers = spark.read.parquet(*[f"{root}/v={v}/counts" for v in range(first_layer, version + 2)])
-    counts = (
-        layers.join(affected, "user_id", "left_semi")
-        .groupBy(*_PAIR)
-        .agg(F.sum("mutual_count").alias("mutual_count"))
-        .where("mutual_count > 0")
-    )
-    ranked = G.top_recommendations(G.exclude_friends(counts, after))
+    changed = changes.select("src").distinct()
+    listing = after.join(changed.withColumnRenamed("src", "dst"), "dst", "left_semi").select("src")
+    affected = store(changed.union(listing).distinct().withColumnRenamed("src", "user_id"), "affected_users")
+    ranked = write_table(G.recommend(after, affected), f"{new}/counts")
     same = spark.read.parquet(f"{old}/recommendations").join(affected, "user_id", "left_anti")
     write_table(same.unionByName(ranked), f"{new}/recommendations")
-    return _commit(spark, root, version + 1, first_layer)
+    return _commit(spark, root, version + 1)
